@@ -7,3 +7,10 @@ class SettingError(ValueError):
 
 class SourceError(ValueError):
     """A source table is missing or differs from its declared schema."""
+
+
+def require_settings(**settings: object) -> None:
+    """Raise ``SettingError`` with the name of every setting that is missing or blank."""
+    missing = [name for name, value in settings.items() if value is None or value == ""]
+    if missing:
+        raise SettingError(f"missing setting: {', '.join(missing)}")

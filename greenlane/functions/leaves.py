@@ -14,6 +14,11 @@ def is_adverse() -> Column:
     return F.col("decision_code").isin(*codes.ADVERSE_DECISIONS)
 
 
+def adverse_rate() -> Column:
+    """The aggregate share of rejected or reduced leaves among the decided ones, if there are any."""
+    return F.avg(is_adverse().cast("int"))
+
+
 def is_granted() -> Column:
     """Whether the leave has a decision other than rejection; null while it is undecided."""
     return F.col("decision_code") != codes.REJECTED

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenlane.operators.layout import cluster_by
 from greenlane.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 50_000
@@ -15,18 +16,19 @@ def tally(rows: DataFrame, *columns: Column | str, name: str = "copies") -> Data
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
-def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
-    """Undo ``tally``: give each row as many times as its positive count says.
+def repeat_rows(rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
+    """Undo ``tally``: give each row as many times as its positive ``copies`` says.
 
     A large count is first cut into chunks that are dealt out to all tasks, so no task writes out
-    a huge group of copies alone.
+    a huge group of copies alone. ``clustered_by`` deals them out to suit a partitioned write.
     """
-    columns = [column for column in rows.columns if column != copies]
-    offsets = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK))
-    chunk_size = F.least(F.col(copies) - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    return (
-        rows.withColumn("_offset", F.explode(offsets))
-        .repartition(shuffle_partitions(rows.sparkSession))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
-        .select(*columns)
-    )
+    copies = F.col("copies")
+    offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_offset", F.explode(offsets))
+    if clustered_by:
+        chunks = cluster_by(chunks, clustered_by)
+    else:
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession))
+    chunk_size = F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
+    repeated = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
+    return repeated.drop("copies", "_offset", "_copy")

@@ -48,6 +48,16 @@ def merge_intervals(
     )
 
 
+def steps_of(start: str, end: str) -> Column:
+    """Generate two rows of ``day`` and ``step``: 1 on the first day, and -1 after the last.
+
+    The running sum of the steps is the number of intervals open on a day.
+    """
+    up = F.struct(F.col(start).alias("day"), F.lit(1).alias("step"))
+    down = F.struct(F.date_add(end, 1).alias("day"), F.lit(-1).alias("step"))
+    return F.inline(F.array(up, down))
+
+
 def gaps_between(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Return the uncovered stretches between each key's intervals: ``gap_start`` to ``gap_end``."""
     next_start = F.lead(start).over(Window.partitionBy(*keys).orderBy(start))

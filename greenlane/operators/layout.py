@@ -1,0 +1,19 @@
+"""Arranging rows before a write that is divided into folders."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from greenlane.session import shuffle_partitions
+
+
+def cluster_by(rows: DataFrame, column: str) -> DataFrame:
+    """Give each task an even share of the rows and few different values of ``column``.
+
+    A partitioned write then makes about one file per value and task, not their product, and a
+    value that holds many of the rows is written by many tasks. Sampling the ranges reads ``rows``
+    once more, so they should come from a scan, a checkpoint or a shuffle.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionByRange(partitions, column, F.xxhash64(*rows.columns))

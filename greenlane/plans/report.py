@@ -25,17 +25,6 @@ from greenlane.plans.members import blocking_actions, cover_origins
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
-from greenlane.sources.schemas import BIGINT, INT, TEXT, schema_of
-
-REPORT_SCHEMA = schema_of(
-    member_id=BIGINT,
-    folio=TEXT,
-    operator_name=TEXT,
-    first_leave_id=BIGINT,
-    form_code=INT,
-    final_signal=TEXT,
-)
-REPORT_COLUMNS = tuple(REPORT_SCHEMA.names)
 
 
 def clear_claims(claims: DataFrame, inputs: Inputs, run_date: Column, policy: Policy) -> DataFrame:

@@ -20,10 +20,12 @@ class Layout:
     Attributes:
         table: The table's full name there.
         columns: The name there of each column that is called differently.
+        split_column: In a database, the column there by which to divide the reading.
     """
 
     table: str
     columns: Mapping[str, str] = field(default_factory=dict)
+    split_column: str | None = None
 
     def adapt(self, name: str, rows: DataFrame) -> DataFrame:
         """Rename and cast the columns of ``rows`` to those declared for the source ``name``."""

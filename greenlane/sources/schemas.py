@@ -1,4 +1,4 @@
-"""The declared schemas of the eight source tables.
+"""The declared schemas of the eight source tables, and of the report.
 
 Only ``leaves.leave_id`` is trusted to be present and unique. Any other value may be null, any
 other row may come twice, and any link between tables may lead nowhere.
@@ -26,6 +26,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """Return a schema with further columns at its end."""
+    return T.StructType([*schema, *schema_of(**columns)])
+
+
 SCHEMAS = {
     "leaves": schema_of(
         leave_id=BIGINT,
@@ -71,6 +76,15 @@ SCHEMAS = {
     "actions": schema_of(member_id=BIGINT, action_code=INT, recorded_at=TIME),
 }
 
+REPORT_SCHEMA = schema_of(
+    member_id=BIGINT,
+    folio=TEXT,
+    operator_name=TEXT,
+    first_leave_id=BIGINT,
+    form_code=INT,
+    final_signal=TEXT,
+)
+
 
 def conform(table: str, rows: DataFrame) -> DataFrame:
     """Return the declared columns of a source table, or name each one that is missing or mistyped.
