@@ -11,6 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from greenlane.functions.logic import as_column
+
 MONDAY = 0
 FRIDAY = 4
 
@@ -50,9 +52,9 @@ def days_spanned(first: Column | str, last: Column | str) -> Column:
     return F.datediff(last, first) + 1
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from ``start`` to ``end`` as a decimal, exact to the microsecond."""
-    return (F.col(end) - F.col(start)).cast("decimal(18,6)")
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
 def as_hours(seconds: Column) -> Column:

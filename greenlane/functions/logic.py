@@ -10,9 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    """The column of that name, or the expression itself."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def all_of(conditions: Iterable[Column | str]) -> Column:
     """The three-valued conjunction of conditions or boolean columns; true if there are none."""
-    columns = [F.col(c) if isinstance(c, str) else c for c in conditions]
+    columns = [as_column(condition) for condition in conditions]
     return reduce(operator.and_, columns) if columns else F.lit(True)
 
 
@@ -33,8 +38,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The sum over the rows that meet ``where``, and 0 if there is nothing to add."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+    counted = amount if where is None else F.when(where, as_column(amount))
+    return F.coalesce(F.sum(counted), F.lit(0))
 
 
 def nulls_last(*columns: str) -> Column:

@@ -56,6 +56,10 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._write(rows, number, whole=True)
 
+    def has_load(self, number: int) -> bool:
+        """Whether the load ``number`` is complete."""
+        return number in self._loads()
+
     def unused_folders(self) -> list[str]:
         """Name the superseded and unfinished loads, for a retention job to clear between runs."""
         live = {load.folder.path for load in self._live_loads()}
