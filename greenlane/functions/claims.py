@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from greenlane import codes
+from greenlane.functions.logic import constant
 
 CLAIM_KEY = ("folio_no", "member_id")
 
@@ -40,12 +40,5 @@ def has_usable_score() -> Column:
 
 
 def diagnosis_cap(caps: Mapping[str, int]) -> Column:
-    """The most days allowed for ``dx_code``, or null if it has no cap.
-
-    One set lookup per different cap is evaluated in the scan, so the caps need no join.
-    """
-    diagnoses_by_cap = defaultdict(list)
-    for code, days in caps.items():
-        diagnoses_by_cap[days].append(code)
-    lookups = [F.when(F.col("dx_code").isin(dx), days) for days, dx in diagnoses_by_cap.items()]
-    return F.coalesce(*lookups, F.lit(None)).cast("int")
+    """The most days allowed for ``dx_code``, or null. The caps are a literal and need no join."""
+    return F.try_element_at(constant(dict(caps), "map<string, int>"), "dx_code")

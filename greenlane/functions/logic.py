@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def as_column(value: Column | str) -> Column:
@@ -15,6 +17,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: object, data_type: T.DataType | str) -> Column:
+    """A literal of nested lists and dictionaries, which Spark parses once while it plans."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
 def all_of(conditions: Iterable[Column | str]) -> Column:
     """The three-valued conjunction of conditions or boolean columns; true if there are none."""
     columns = [as_column(condition) for condition in conditions]
@@ -23,7 +30,7 @@ def all_of(conditions: Iterable[Column | str]) -> Column:
 
 def known(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
-    return all_of(F.isnotnull(column) for column in columns)
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns) or "true")
 
 
 def is_true(condition: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from greenlane.functions.dates import is_working_day, wall_clock
 from greenlane.operators.copies import repeat_rows
-from greenlane.plans.report import clear_claims, keep_green, multiply_by_causes, report_columns
+from greenlane.plans.report import Screening, report_rows
 from greenlane.plans.rules import recently_received
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.sources.inputs import Inputs, Source, load_inputs
@@ -57,9 +57,8 @@ def tallied_history(
         claims = claims.where((run_date >= first) & (F.col("received_at") >= earliest))
     if last:
         claims = claims.where(run_date <= last)
-    cleared = multiply_by_causes(clear_claims(claims, inputs, run_date, policy), inputs.causes)
-    green = keep_green(cleared, inputs.predictions, policy)
-    return green.select("run_date", *report_columns(), "copies")
+    eligible = Screening(claims, inputs, run_date, policy).eligible()
+    return report_rows(eligible, inputs.causes, "run_date")
 
 
 def run_backfill(

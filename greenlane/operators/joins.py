@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenlane.functions.logic import all_of, known
+from greenlane.functions.logic import known
 from greenlane.operators.skew import has_hot_key
 
 
@@ -36,10 +36,9 @@ def spread_join(
     right = right.where(known(*keys)).withColumnsRenamed(theirs)
     if how in ("inner", "left_semi"):
         left = left.where(known(*keys))
-    conditions = [F.greatest(key, key) == F.greatest(other, other) for key, other in theirs.items()]
-    if also is not None:
-        conditions.append(also)
-    return left.join(right, all_of(conditions), how).drop(*theirs.values())
+    pairs = (f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in theirs.items())
+    same_key = F.expr(" AND ".join(pairs))
+    return left.join(right, same_key if also is None else same_key & also, how).drop(*theirs.values())
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,8 +5,9 @@ an end contains nothing, yet its known ends may lie within a sound one.
 
 The calendar is divided into blocks, and each period is cut into one piece per block that it
 touches. A block has room for only so many different pieces (560 in 32 days), and of the periods
-that share a piece only the earliest can decide anything. So a piece is compared with a bounded
-number of others, whether its key has ten periods or a billion.
+that share a piece only the two earliest can decide anything: one of them is not the period that is
+being judged. So a piece is compared with a bounded number of others, whether its key has ten
+periods or a billion.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.joins import spread_join
+from greenlane.operators.ordering import top_per_group
 
 BLOCK_DAYS = 32
 
@@ -36,7 +38,7 @@ class Periods:
 
     Attributes:
         keys: Only periods with equal, non-null keys are compared.
-        identifier: A unique integer; a period never overlaps itself.
+        identifier: A unique value; a period never overlaps itself.
         rank: A period is blocked only by those of the same or a lower rank, such as an issue date.
         start: The first day.
         end: The last day.
@@ -75,29 +77,19 @@ def cut_into_pieces(rows: DataFrame, periods: Periods) -> DataFrame:
 
 def overlapped_pieces(pieces: DataFrame, blockers: DataFrame, periods: Periods) -> DataFrame:
     """Keep the pieces that overlap a piece of another blocker of the same or a lower rank."""
-    identifier, rank = F.col(periods.identifier), F.col(periods.rank)
-    # The lowest and the highest identifier of the lowest rank: unless both are the piece's own,
-    # somebody else holds that rank. The complement reverses the order without overflowing.
-    lowest = F.min(F.struct(rank, identifier.alias("id")))
-    highest = F.min(F.struct(rank, F.bitwise_not(identifier).alias("id")))
-    earliest = blockers.groupBy(
-        *periods.keys,
-        "block",
-        F.col("first_day").alias("_first_day"),
-        F.col("last_day").alias("_last_day"),
-        F.col("solid").alias("_solid"),
-    ).agg(
-        lowest[periods.rank].alias("_rank"),
-        F.when(lowest["id"] == F.bitwise_not(highest["id"]), lowest["id"]).alias("_sole_holder"),
-    )
+    place, shape = [*periods.keys, "block"], ["first_day", "last_day", "solid"]
+    order = [periods.rank, periods.identifier]
+    earliest = top_per_group(blockers, place + shape, order, 2, "_place")
+    other = {column: F.col(f"_{column}") for column in shape + order}
+    earliest = earliest.select(*place, *(F.col(column).alias(f"_{column}") for column in other))
     conflict = (
-        (F.col("_first_day") <= F.col("last_day"))
-        & (F.col("first_day") <= F.col("_last_day"))
-        & (F.col("solid") | F.col("_solid"))
-        & (F.col("_rank") <= rank)
-        & ~identifier.eqNullSafe(F.col("_sole_holder"))
+        (other["first_day"] <= F.col("last_day"))
+        & (other["last_day"] >= F.col("first_day"))
+        & (other["solid"] | F.col("solid"))
+        & (other[periods.rank] <= F.col(periods.rank))
+        & (other[periods.identifier] != F.col(periods.identifier))
     )
-    return spread_join(pieces, earliest, [*periods.keys, "block"], "left_semi", conflict)
+    return spread_join(pieces, earliest, place, "left_semi", conflict)
 
 
 def find_overlapped(
@@ -105,11 +97,11 @@ def find_overlapped(
 ) -> DataFrame:
     """Return, once each, the rows that a blocker of the same or a lower rank overlaps.
 
-    The result has the identifier, the keys and the columns in ``keep``.
+    The result has the identifier and the columns in ``keep``.
     """
     pieces = cut_into_pieces(rows, periods)
     overlapped = overlapped_pieces(pieces, cut_into_pieces(blockers, periods), periods)
-    return overlapped.select(periods.identifier, *periods.keys, *keep).distinct()
+    return overlapped.select(periods.identifier, *keep).distinct()
 
 
 def _block_of(day: Column) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from greenlane.functions.logic import constant
+
 
 def summarise_scenarios(
     rows: DataFrame, scenarios: Sequence[tuple], schema: str, *measures: Column
@@ -25,8 +26,8 @@ def summarise_scenarios(
         measures: Aggregates over the columns of ``rows`` and of the scenario.
     """
     kind = T.StructType.fromDDL(schema)
-    records = json.dumps([dict(zip(kind.names, values, strict=True)) for values in scenarios])
-    each_scenario = F.inline(F.from_json(F.lit(records), T.ArrayType(kind)))
+    records = [dict(zip(kind.names, values, strict=True)) for values in scenarios]
+    each_scenario = F.inline(constant(records, T.ArrayType(kind)))
     blank = rows.sparkSession.range(1, numPartitions=1).select()
     padded = rows.unionByName(blank, allowMissingColumns=True)
     return padded.select("*", each_scenario).groupBy(*kind.names).agg(*measures)

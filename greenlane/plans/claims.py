@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from greenlane.functions.claims import diagnosis_cap, display_folio, final_signal, joined_key
 from greenlane.functions.logic import known
 from greenlane.operators.copies import tally
-from greenlane.operators.joins import fan_out_join, spread_join
+from greenlane.operators.joins import fan_out_join, keep_keys, spread_join
 from greenlane.plans import rules
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
@@ -34,6 +34,12 @@ def match_key(policy: Policy) -> Column:
     return joined_key("/" if policy.corrections.exact_claim_key else "").alias("match_key")
 
 
+def predictions_of(claims: DataFrame, predictions: DataFrame, policy: Policy) -> DataFrame:
+    """Keep the predictions that match one of the claims."""
+    key = match_key(policy)
+    return keep_keys(predictions.select("*", key), claims.select(key), ["match_key"])
+
+
 def judge_predictions(predictions: DataFrame, policy: Policy) -> DataFrame:
     """Reduce each prediction to its ``match_key``, its member and what the rules need of it."""
     flags = (rule.alias(name) for name, rule in rules.prediction_rules(policy).items())

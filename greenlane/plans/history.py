@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from greenlane import codes
 from greenlane.functions.leaves import is_adverse, is_standing, remark_opens_with
-from greenlane.functions.logic import is_true
 from greenlane.operators.intervals import mark_adjacent_successors, mark_within_any_interval
 from greenlane.operators.joins import spread_join
 from greenlane.operators.overlaps import Periods, find_overlapped
@@ -66,29 +65,53 @@ def running_for_ever(contracts: DataFrame) -> DataFrame:
     return contracts.withColumn("valid_to", F.coalesce("valid_to", F.lit(date.max)))
 
 
-def judge_leaves(subjects: DataFrame, inputs: Inputs, policy: Policy) -> DataFrame:
-    """Judge some leaves against the history in ``inputs``.
+def as_leaves(claims: DataFrame, leaves: DataFrame, policy: Policy, how: str) -> DataFrame:
+    """Give claims the columns of their leave, with ``employer_accepted`` in place of the remark.
 
-    Returns one row per subject: ``first_leave_id``, its decision and cause, and ``LEAVE_RULES``.
+    The leave may be another member's, so the claim's own member becomes ``claimant_id``.
+    """
+    records = leaves.withColumn("employer_accepted", employer_accepted(policy)).drop("remark")
+    renamed = claims.withColumnsRenamed({"member_id": "claimant_id", "first_leave_id": "leave_id"})
+    return spread_join(renamed, records, ["leave_id"], how)
+
+
+def as_claims(leaves: DataFrame) -> DataFrame:
+    """Give the rows of ``as_leaves`` their names from intake again."""
+    names = {"claimant_id": "member_id", "leave_id": "first_leave_id"}
+    return leaves.drop("member_id").withColumnsRenamed(names)
+
+
+def history_around(subjects: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Keep the leaves near enough to one of their member's subjects to precede or overlap it."""
+    ends = ("approved_from", "approved_to")
+    days = (*ends, F.date_sub("start_date", 1))
+    reach = subjects.groupBy("member_id").agg(
+        F.min(F.least(*days)).alias("since"), F.max(F.greatest(*days)).alias("until")
+    )
+    is_near = (F.greatest(*ends) >= F.col("since")) & (F.least(*ends) <= F.col("until"))
+    return spread_join(leaves, reach, ["member_id"], "left_semi", is_near)
+
+
+def judge_leaves(
+    subjects: DataFrame, among: DataFrame, inputs: Inputs, policy: Policy
+) -> DataFrame:
+    """Add the three rules on history and contracts to rows that have the columns of a leave.
+
+    A missing leave has no history to fail on, and no contract to cover it. Overlaps are looked for
+    ``among`` a table that has all the subjects and is cheap to read, so that ``subjects`` are
+    computed only once.
     """
     contracts = inputs.contracts
     if policy.corrections.honour_open_contracts:
         contracts = running_for_ever(contracts)
-    overlapped = find_overlapped(
-        subjects, inputs.leaves.where(is_standing()), compared_periods(policy)
-    ).select("leave_id", F.lit(True).alias("overlapped"))
+    standing = inputs.leaves.where(is_standing())
+    overlapped = find_overlapped(among, standing, compared_periods(policy))
+    overlapped = overlapped.withColumn("overlapped", F.lit(True))
 
-    judged = subjects.withColumn("employer_accepted", employer_accepted(policy))
-    judged = mark_adverse_successors(judged, inputs.leaves)
+    judged = mark_adverse_successors(subjects, inputs.leaves)
     judged = mark_covered(judged, contracts, "contract_in_force")
-    return judged.join(overlapped, "leave_id", "left").select(
-        F.col("leave_id").alias("first_leave_id"),
-        "decision_code",
-        "cause_code",
-        (~F.col("follows_adverse")).alias("no_adverse_predecessor"),
-        "employer_accepted",
-        "contract_in_force",
-        F.isnull("overlapped").alias("no_overlap"),
+    return spread_join(judged, overlapped, ["leave_id"], "left").withColumns(
+        {"no_adverse_predecessor": ~F.col("follows_adverse"), "no_overlap": F.isnull("overlapped")}
     )
 
 
@@ -110,18 +133,17 @@ def overlapping_leaves(spark: SparkSession, source: Source) -> DataFrame:
     issued on one day block each other.
     """
     leaves = load_inputs(spark, source).leaves
-    return find_overlapped(leaves, leaves.where(is_standing()), MEMBER_PERIODS)
+    return find_overlapped(leaves, leaves.where(is_standing()), MEMBER_PERIODS, keep=["member_id"])
 
 
 def same_employer_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """Tell overlaps at one employer from those of a member who holds several jobs."""
     leaves = load_inputs(spark, source).leaves
     standing = leaves.where(is_standing())
-    anywhere = find_overlapped(leaves, standing, MEMBER_PERIODS, keep=["employer_id"])
+    anywhere = find_overlapped(leaves, standing, MEMBER_PERIODS, keep=["member_id", "employer_id"])
     at_one_employer = find_overlapped(leaves, standing, EMPLOYMENT_PERIODS)
-    flags = at_one_employer.select("leave_id", F.lit(True).alias("same_employer"))
-    flagged = spread_join(anywhere, flags, ["leave_id"], "left")
-    return flagged.withColumn("same_employer", is_true("same_employer"))
+    flags = at_one_employer.withColumn("same_employer", F.lit(True))
+    return anywhere.join(flags, "leave_id", "left").fillna({"same_employer": False})
 
 
 def contract_cover(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,8 +1,13 @@
 """The report: recently received, green-scored claims that pass all sixteen rules.
 
-A claim is on it once for every combination of a passing prediction, a listing of its leave's cause,
-and a (beneficiary, contract) pair with enough tenure. Those tables are reduced to counts before
-they are joined, the counts are multiplied into ``copies``, and the repeats are written out last.
+A day's claims are a sliver of the history that they are judged against. So they are shortlisted
+first, every other table is cut down to the rows that concern the shortlist, and only those rows are
+sorted and aggregated.
+
+A claim is on the report once for every combination of a passing prediction, a listing of its
+leave's cause, and a (beneficiary, contract) pair with enough tenure. Those tables are reduced to
+counts before they are joined, the counts are multiplied into ``copies``, and the repeats are
+written out last.
 """
 
 from __future__ import annotations
@@ -19,73 +24,107 @@ from greenlane.functions.logic import all_of
 from greenlane.operators.copies import repeat_rows, tally
 from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.plans import rules
-from greenlane.plans.claims import judge_predictions, match_predictions, tally_predictions
-from greenlane.plans.history import LEAVE_RULES, judge_leaves
+from greenlane.plans.claims import (
+    judge_predictions,
+    match_predictions,
+    predictions_of,
+    tally_predictions,
+)
+from greenlane.plans.history import LEAVE_RULES, as_claims, as_leaves, history_around, judge_leaves
 from greenlane.plans.members import blocking_actions, cover_origins
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
+from greenlane.sources.scratch import materialise
 
+RULE_TABLES = ("predictions", "intake", "leaves", "beneficiaries", "contracts", "actions")
 
-def clear_claims(claims: DataFrame, inputs: Inputs, run_date: Column, policy: Policy) -> DataFrame:
-    """Keep the intake rows that pass every rule on their merits that needs no prediction.
 
-    ``run_date`` is a literal or a column of ``claims``. In the result, ``copies`` counts the
-    (beneficiary, contract) pairs that a row stands for.
-    """
-    claims = rules.apply_rules(claims, rules.intake_rules(policy)).where(~is_auto_reviewed())
-    named = claims.select(F.col("first_leave_id").alias("leave_id"))
-    sound_leaves = (
-        judge_leaves(keep_keys(inputs.leaves, named, ["leave_id"]), inputs, policy)
-        .where(all_of(LEAVE_RULES))
-        .select("first_leave_id", "cause_code")
-    )
-    tenured = rules.enough_tenure(month_number(run_date) - F.col("origin_month"), policy)
-
-    claims = exclude_keys(claims, blocking_actions(inputs.actions, policy), ["member_id"])
-    claims = spread_join(claims, cover_origins(inputs), ["member_id"], also=tenured)
-    claims = spread_join(claims, sound_leaves, ["first_leave_id"])
-    return claims.withColumnRenamed("combinations", "copies")
+class Screening:
+    """The fifteen rules on merit, applied to some intake rows. Creating it computes the shortlist.
 
+    Args:
+        claims: The intake rows to consider.
+        inputs: The tables to judge them against.
+        run_date: The day to which tenure is counted: a literal, or a column of ``claims``.
+        policy: The limits and options of the rules.
+    """
 
-def clear_recent_claims(inputs: Inputs, run_date: date, policy: Policy) -> DataFrame:
-    """Apply ``clear_claims`` to the claims that a run on ``run_date`` considers."""
-    day = F.lit(run_date)
-    recent = inputs.intake.where(rules.recently_received(day, policy))
-    return clear_claims(recent, inputs, day, policy)
-
-
-def multiply_by_causes(cleared: DataFrame, causes: DataFrame) -> DataFrame:
-    """Multiply ``copies`` by the number of times that the leave's cause is listed, if it is."""
-    listings = tally(causes, "cause_code", name="listings")
-    joined = spread_join(cleared, listings, ["cause_code"], "left")
-    return joined.withColumn("copies", F.col("copies") * F.coalesce("listings", F.lit(1)))
+    def __init__(self, claims: DataFrame, inputs: Inputs, run_date: Column, policy: Policy) -> None:
+        inputs.require(*RULE_TABLES)
+        self.inputs = inputs
+        self.run_date = run_date
+        self.policy = policy
+        admitted = rules.apply_rules(claims, rules.intake_rules(policy)).where(~is_auto_reviewed())
+        with_leaves = as_leaves(materialise(admitted), inputs.leaves, policy, "inner")
+        self.shortlist = materialise(with_leaves).where("employer_accepted")
+
+    @classmethod
+    def for_run(cls, inputs: Inputs, run_date: date, policy: Policy) -> Screening:
+        """Screen the claims that a run on ``run_date`` counts as recently received."""
+        day = F.lit(run_date)
+        return cls(inputs.intake.where(rules.recently_received(day, policy)), inputs, day, policy)
+
+    def cleared(self) -> DataFrame:
+        """Return the claims that pass every rule that needs no prediction.
+
+        ``copies`` counts the (beneficiary, contract) pairs that a row stands for.
+        """
+        nearby = self._concerning_shortlist()
+        judged = judge_leaves(self.shortlist, self.shortlist, nearby, self.policy)
+        claims = as_claims(judged.where(all_of(LEAVE_RULES)))
+        claims = exclude_keys(claims, blocking_actions(nearby.actions, self.policy), ["member_id"])
+        months = month_number(self.run_date) - F.col("origin_month")
+        tenured = rules.enough_tenure(months, self.policy)
+        claims = spread_join(claims, cover_origins(nearby), ["member_id"], also=tenured)
+        return claims.withColumnRenamed("combinations", "copies")
+
+    def eligible(self) -> DataFrame:
+        """Return the cleared claims that have passing predictions, with ``copies``."""
+        scored = predictions_of(as_claims(self.shortlist), self.inputs.predictions, self.policy)
+        return keep_green(self.cleared(), scored, self.policy)
+
+    def _concerning_shortlist(self) -> Inputs:
+        either_member = F.explode(F.array("member_id", "claimant_id")).alias("member_id")
+        members = self.shortlist.select(either_member)
+        return self.inputs.replace(
+            leaves=history_around(self.shortlist, self.inputs.leaves),
+            contracts=keep_keys(self.inputs.contracts, members, ["member_id"]),
+            beneficiaries=keep_keys(self.inputs.beneficiaries, members, ["member_id"]),
+        )
 
 
 def keep_green(cleared: DataFrame, predictions: DataFrame, policy: Policy) -> DataFrame:
     """Keep the claims that have passing predictions, and multiply ``copies`` by their number."""
     passing = rules.apply_rules(predictions, rules.prediction_rules(policy))
-    pairs = match_predictions(cleared, tally_predictions(judge_predictions(passing, policy)), policy)
-    green = pairs.where(all_of(rules.pair_rules().keys()))
+    tallied = tally_predictions(judge_predictions(passing, policy))
+    green = match_predictions(cleared, tallied, policy).where("green_signal AND not_self_issued")
     return green.withColumn("copies", F.col("copies") * F.col("predictions"))
 
 
-def report_columns() -> list[Column]:
-    """The six columns of the report. The member is the prediction's; the rest is intake's."""
-    return [
+def report_rows(eligible: DataFrame, causes: DataFrame, *keep: str) -> DataFrame:
+    """Return the columns in ``keep``, the six of the report and the final ``copies``.
+
+    The member is the prediction's and the rest is intake's. A cause that is listed twice doubles
+    the copies, though none of its columns is shown.
+    """
+    listings = tally(causes, "cause_code", name="listings")
+    return spread_join(eligible, listings, ["cause_code"], "left").select(
+        *keep,
         F.col("scored_member_id").alias("member_id"),
         display_folio().alias("folio"),
-        F.col("operator_name"),
-        F.col("first_leave_id"),
-        F.col("form_code"),
+        "operator_name",
+        "first_leave_id",
+        "form_code",
         F.lit(codes.GREEN).alias("final_signal"),
-    ]
+        (F.col("copies") * F.coalesce("listings", F.lit(1))).alias("copies"),
+    )
 
 
 def tallied_report(inputs: Inputs, run_date: date, policy: Policy) -> DataFrame:
     """Return the report with ``copies`` in place of most of its repeats."""
-    cleared = multiply_by_causes(clear_recent_claims(inputs, run_date, policy), inputs.causes)
-    return keep_green(cleared, inputs.predictions, policy).select(*report_columns(), "copies")
+    inputs.require(*RULE_TABLES, "causes")
+    return report_rows(Screening.for_run(inputs, run_date, policy).eligible(), inputs.causes)
 
 
 def eligible_claims(

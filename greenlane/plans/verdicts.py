@@ -15,7 +15,7 @@ from greenlane.plans.claims import (
     match_predictions,
     tally_predictions,
 )
-from greenlane.plans.history import judge_leaves
+from greenlane.plans.history import as_claims, as_leaves, judge_leaves
 from greenlane.plans.members import judge_members
 from greenlane.plans.rules import RULE_NAMES
 from greenlane.policy import STANDARD_POLICY, Policy
@@ -33,17 +33,11 @@ def judge_claims(
     repeated in both feeds does not cost the product of its repeats.
     """
     claims = judge_intake(inputs.intake, run_date, policy)
-    leaves = judge_leaves(inputs.leaves, inputs, policy)
+    leaves = as_leaves(claims, inputs.leaves, policy, "left")
+    claims = as_claims(judge_leaves(leaves, inputs.leaves, inputs, policy))
     claims = spread_join(claims, judge_members(inputs, run_date, policy), ["member_id"], "left")
-    claims = spread_join(claims, leaves, ["first_leave_id"], "left").withColumns(
-        {
-            "no_blocking_action": ~is_true("blocked"),
-            "enough_tenure": is_true("tenured"),
-            # A missing leave has no history to fail on, and no contract to cover it.
-            "no_adverse_predecessor": F.coalesce("no_adverse_predecessor", F.lit(True)),
-            "no_overlap": F.coalesce("no_overlap", F.lit(True)),
-            "contract_in_force": is_true("contract_in_force"),
-        }
+    claims = claims.withColumns(
+        {"no_blocking_action": ~is_true("blocked"), "enough_tenure": is_true("tenured")}
     )
     judged = judge_predictions(inputs.predictions, policy)
     return match_predictions(claims, tally_predictions(judged) if tallied else judged, policy)

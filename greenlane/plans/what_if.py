@@ -14,7 +14,7 @@ from greenlane.functions.claims import CLAIM_KEY, diagnosis_cap
 from greenlane.functions.leaves import is_adverse
 from greenlane.functions.logic import all_of, known, total
 from greenlane.operators.scenarios import summarise_scenarios
-from greenlane.plans.report import clear_recent_claims, keep_green
+from greenlane.plans.report import Screening
 from greenlane.plans.rules import MERIT_RULES, short_duration, within_cap
 from greenlane.plans.verdicts import judge_claims
 from greenlane.policy import ALL_CORRECTIONS, STANDARD_POLICY, Corrections, Policy
@@ -62,9 +62,8 @@ def compare_policies(inputs: Inputs, run_date: date, current: Policy, proposed:
     """Tell for each claim on either policy's report whether it is kept, gained or lost."""
 
     def reported(policy: Policy, is_proposed: bool) -> DataFrame:
-        cleared = clear_recent_claims(inputs, run_date, policy)
-        green = keep_green(cleared, inputs.predictions, policy)
-        return green.select(*CLAIM_KEY, F.lit(is_proposed).alias("is_proposed"))
+        eligible = Screening.for_run(inputs, run_date, policy).eligible()
+        return eligible.select(*CLAIM_KEY, F.lit(is_proposed).alias("is_proposed"))
 
     outcome = (
         F.when(F.every("is_proposed"), "gained")

@@ -47,3 +47,7 @@ class Folder:
         """Give the folder another, unused name."""
         if not self._store.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the session's JVM ends. Only for folders made in this run."""
+        self._store.deleteOnExit(self._location)

@@ -94,6 +94,11 @@ class Inputs:
                 raise SourceError(f"table {name} cannot be read: {error.getMessage()}") from error
         return self._opened[name]
 
+    def require(self, *names: str) -> None:
+        """Open and check the tables now, so that a fault shows before any work is done."""
+        for name in names:
+            self.table(name)
+
     def replace(self, **frames: DataFrame) -> Inputs:
         """Return the same inputs with some tables exchanged."""
         return Inputs(lambda name: frames[name] if name in frames else self.table(name))

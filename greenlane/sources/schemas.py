@@ -102,7 +102,8 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
             faults.append(f"column {table}.{field.name} is {found[field.name]}, not {declared}")
     if faults:
         raise SourceError("; ".join(faults))
-    return rows.selectExpr(*SCHEMAS[table].names)
+    names = SCHEMAS[table].names
+    return rows if rows.columns == names else rows.select(*names)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

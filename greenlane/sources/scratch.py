@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from greenlane.errors import SettingError
+from greenlane.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,3 +42,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, which lasts for this run.
+
+    Unlike a checkpoint, that tells Spark their true size before it plans the next join. If they
+    turn out to be small enough to broadcast, the other side is not shuffled at all.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "interim")
+    rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)

@@ -7,17 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from greenlane.operators.copies import repeat_rows
-from greenlane.plans.report import (
-    clear_recent_claims,
-    keep_green,
-    multiply_by_causes,
-    report_columns,
-)
+from greenlane.plans.report import Screening, keep_green, report_rows
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.schemas import REPORT_SCHEMA
-from greenlane.sources.scratch import checkpoint, scratch_folder
+from greenlane.sources.scratch import materialise, scratch_folder
 from greenlane.sources.stored import StoredTable
 from greenlane.streaming.feeds import replay
 from greenlane.streaming.job import StreamJob
@@ -26,7 +21,7 @@ from greenlane.streaming.job import StreamJob
 class LiveReport(StreamJob):
     """Appends the report rows of each batch of predictions to a table.
 
-    The other tables stand still, so the rules on them are applied once, when the stream starts.
+    The other tables stand still, so the rules on them are applied once, when the job is created.
     A batch then costs one join with the claims that passed, and no scan of any history.
     """
 
@@ -41,16 +36,12 @@ class LiveReport(StreamJob):
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/report", REPORT_SCHEMA)
         self.policy = policy
-        cleared = clear_recent_claims(inputs, run_date, policy)
-        self.cleared = multiply_by_causes(cleared, inputs.causes)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        self.cleared = checkpoint(self.cleared)
-        return feed
+        self.causes = inputs.causes
+        self.cleared = materialise(Screening.for_run(inputs, run_date, policy).cleared())
 
     def process(self, batch: DataFrame, number: int) -> None:
-        green = keep_green(self.cleared, batch, self.policy).select(*report_columns(), "copies")
-        self.table.append(repeat_rows(green), number)
+        eligible = keep_green(self.cleared, batch, self.policy)
+        self.table.append(repeat_rows(report_rows(eligible, self.causes)), number)
 
 
 def stream_eligible_claims(
