@@ -101,7 +101,8 @@ def member_records(leaves: DataFrame, lookback_days: int = 365) -> DataFrame:
         ),
         F.datediff("issue_date", F.lag("issue_date").over(in_order)).alias("days_since_previous"),
     )
-    return spread_join(dated.select("leave_id", *member_day), records, member_day).drop("issue_date")
+    recorded = spread_join(dated.select("leave_id", *member_day), records, member_day)
+    return recorded.drop("issue_date")
 
 
 def member_leave_history(spark: SparkSession, source: Source) -> DataFrame:

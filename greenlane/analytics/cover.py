@@ -33,7 +33,7 @@ def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def contract_at_issue(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach to each leave the contract that its member had most recently started when it was issued.
+    """Attach to each leave its member's most recently started contract as of the day of issue.
 
     The contract may have ``lapsed`` by then. Of those started on one day the longest is taken.
     """

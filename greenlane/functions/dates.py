@@ -52,6 +52,11 @@ def days_spanned(first: Column | str, last: Column | str) -> Column:
     return F.datediff(last, first) + 1
 
 
+def seconds(count: float) -> Column:
+    """A length of time that can be added to a wall-clock time."""
+    return F.make_dt_interval(secs=F.lit(count))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from ``start`` to ``end`` as a decimal, exact to the microsecond."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")

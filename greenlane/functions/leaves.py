@@ -14,9 +14,10 @@ def is_adverse() -> Column:
     return F.col("decision_code").isin(*codes.ADVERSE_DECISIONS)
 
 
-def adverse_rate() -> Column:
-    """The aggregate share of rejected or reduced leaves among the decided ones, if there are any."""
-    return F.avg(is_adverse().cast("int"))
+def adverse_rate(among: Column | None = None) -> Column:
+    """The aggregate share of the decided leaves that are adverse; null if none is decided."""
+    adverse = is_adverse().cast("int")
+    return F.avg(adverse if among is None else F.when(among, adverse))
 
 
 def is_granted() -> Column:

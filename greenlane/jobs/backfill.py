@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from greenlane.functions.dates import is_working_day, wall_clock
+from greenlane.functions.dates import wall_clock
 from greenlane.operators.copies import repeat_rows
 from greenlane.plans.report import Screening, report_rows
-from greenlane.plans.rules import recently_received
+from greenlane.plans.rules import runs_considering
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.schemas import DATE, REPORT_SCHEMA, schema_of
@@ -45,15 +45,12 @@ def tallied_history(
     Each claim is offered to the few run dates whose window it falls in, so one pass over the
     sources serves all dates. Unlike the daily report, a date ignores claims received after it.
     """
-    run_date, received = F.col("run_date"), F.to_date("received_at")
-    longest_lookback = max(policy.lookback_days, policy.monday_lookback_days)
-    following_days = F.array(*(F.date_add(received, days) for days in range(longest_lookback + 1)))
-    claims = inputs.intake.withColumn("run_date", F.explode(following_days)).where(
-        is_working_day(run_date) & recently_received(run_date, policy) & ~run_date.isin(list(skip))
-    )
+    run_date = F.col("run_date")
+    claims = inputs.intake.withColumn("run_date", F.explode(runs_considering(policy)))
+    claims = claims.where(~run_date.isin(list(skip)))
     if first:
         # The bound on the stored time adds nothing to the result, but lets the scan skip files.
-        earliest = wall_clock(first - timedelta(longest_lookback))
+        earliest = wall_clock(first - timedelta(policy.longest_lookback))
         claims = claims.where((run_date >= first) & (F.col("received_at") >= earliest))
     if last:
         claims = claims.where(run_date <= last)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.errors import SettingError, require_settings
-from greenlane.plans.report import eligible_claims
+from greenlane.plans.report import REPORT_TABLES, eligible_claims
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE, SNAPSHOT_TIME
 from greenlane.sources.files import Folder
@@ -78,7 +78,8 @@ def run_daily_report(
     require_settings(source=source, output=output, run_date=run_date, run_time=run_time)
     if file_format not in FORMAT_OPTIONS:
         raise SettingError(f"the report format must be one of: {', '.join(FORMAT_OPTIONS)}")
-    report = eligible_claims(spark, source, run_date, policy)
+    inputs = load_inputs(spark, source)
+    inputs.require(*REPORT_TABLES)
 
     stamp = run_stamp(run_time)
     name = REPORT_PREFIX + stamp
@@ -87,7 +88,7 @@ def run_daily_report(
     if not folder.is_complete():
         if folder.exists():
             folder.rename(root / f"_unfinished_{stamp}_{uuid.uuid4().hex[:12]}")
-        write_report(report, folder.path, file_format)
+        write_report(eligible_claims(spark, inputs, run_date, policy), folder.path, file_format)
 
     # Counting what was published, and not what was computed, also serves a resumed run.
     run = Run(stamp, name, folder.path, read_report(spark, folder.path, file_format).count())

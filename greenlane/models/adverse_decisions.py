@@ -25,9 +25,6 @@ from greenlane.sources.scratch import checkpoint, scratch_folder
 # The inverse variance of the prior on each weight, which keeps rare doctors near the average.
 PRIOR_PRECISION = 4.0
 
-# Enough slots that few doctors share one, within a size that is cheap to send to every task.
-MIN_SLOTS, MAX_SLOTS = 2**14, 2**22
-
 
 def decision_examples(inputs: Inputs) -> DataFrame:
     """Return each claimed, dated leave with its facts and ``label``: 1 if adverse, null if open."""
@@ -42,13 +39,8 @@ def train_challenger(examples: DataFrame, path: str) -> None:
     # One blank example of each outcome keeps the fit defined where the history lacks either.
     blanks = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"))
     training = examples.where(known("label")).unionByName(blanks, allowMissingColumns=True)
-    size = training.count()
-    slots = min(max(1 << (size // 2).bit_length(), MIN_SLOTS), MAX_SLOTS)
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / size, standardization=False, maxIter=30, tol=1e-4
-    )
     categories = (*INTAKE_CATEGORIES, *PREDICTION_CATEGORIES)
-    fit_on_hashed_facts(training, categories, slots, regression).save(path)
+    fit_on_hashed_facts(training, categories, LogisticRegression(), PRIOR_PRECISION).save(path)
 
 
 def score_with_challenger(examples: DataFrame, path: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ TRAINING_CUTOFF = date(2023, 12, 1)
 INTAKE_CATEGORIES = ("dx_group", "dx_code", "continuation", "practitioner_type", "form_code")
 PREDICTION_CATEGORIES = ("doctor_id", "leave_type", "channel_code")
 
+# Enough slots that few values share one, within a size that is cheap to send to every task.
+MIN_SLOTS, MAX_SLOTS = 2**14, 2**22
+
+# Every task returns a gradient as large as the model on every pass, so tasks should not be tiny.
+MIN_TASKS, EXAMPLES_PER_TASK = 4, 100_000
+MAX_PASSES = 20
+
 # Risk rises smoothly with the length of a request, and some lengths are categories of their own.
 _LENGTH_FEATURES = """
     SELECT
@@ -47,18 +56,24 @@ def claim_facts(inputs: Inputs) -> DataFrame:
 
 
 def fit_on_hashed_facts(
-    examples: DataFrame, categories: Sequence[str], slots: int, estimator: Estimator
+    examples: DataFrame,
+    categories: Sequence[str],
+    regression: LinearRegression | LogisticRegression,
+    shrinkage: float,
 ) -> PipelineModel:
-    """Fit a linear model on the requested days and on categories, hashed into ``slots`` weights.
+    """Fit ``label`` on the requested days and on categories that are hashed into slots.
 
-    Hashing needs no list of the values, so the model's size does not grow with the number of
-    doctors, and a missing or unseen value is no error. The examples are put in a fixed order so
-    that the same ones give the same model.
+    Hashing needs no list of the values, so the model's size is bounded however many doctors there
+    are, and a missing or unseen value is no error. ``shrinkage`` pulls the weight of a rare value
+    towards 0. The examples are put in a fixed order so that the same ones give the same model.
     """
+    size = examples.count()
+    slots = min(max(1 << (size // 2).bit_length(), MIN_SLOTS), MAX_SLOTS)
+    tasks = min(MIN_TASKS + size // EXAMPLES_PER_TASK, shuffle_partitions(examples.sparkSession))
+    regression.setParams(regParam=shrinkage / size, standardization=False, maxIter=MAX_PASSES)
     names = [*categories, "length"]
     hasher = FeatureHasher(
         inputCols=[*names, "log_weeks"], categoricalCols=names, numFeatures=slots
     ).setOutputCol("features")
-    ordered = examples.repartition(shuffle_partitions(examples.sparkSession), "leave_id")
-    pipeline = Pipeline(stages=[SQLTransformer(statement=_LENGTH_FEATURES), hasher, estimator])
-    return pipeline.fit(ordered.sortWithinPartitions("leave_id", "label"))
+    pipeline = Pipeline(stages=[SQLTransformer(statement=_LENGTH_FEATURES), hasher, regression])
+    return pipeline.fit(examples.repartition(tasks, "leave_id").sortWithinPartitions("leave_id"))

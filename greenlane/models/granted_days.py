@@ -23,8 +23,6 @@ from greenlane.sources.scratch import checkpoint
 # Requests and grants outside this range of days are taken for typing errors.
 PLAUSIBLE_DAYS = (1, 120)
 
-SLOTS = 2**14
-
 # The pull of each weight towards 0, which fades as the examples grow in number.
 SHRINKAGE = 30.0
 
@@ -57,26 +55,21 @@ def train_grant_model(examples: DataFrame) -> PipelineModel:
         F.lit(1.0).alias("label"), F.lit(1.0).alias("weight")
     )
     training = labelled.unionByName(blank, allowMissingColumns=True)
-    regression = LinearRegression(
-        weightCol="weight",
-        regParam=SHRINKAGE / training.count(),
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    )
-    return fit_on_hashed_facts(training, INTAKE_CATEGORIES, SLOTS, regression)
+    regression = LinearRegression(weightCol="weight")
+    return fit_on_hashed_facts(training, INTAKE_CATEGORIES, regression, SHRINKAGE)
 
 
 def predict_granted_days(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Return each example's ``leave_id``, ``days_requested`` and ``predicted_days``."""
     days = F.greatest("prediction", F.lit(0.0)) * F.col("days_requested")
-    return model.transform(examples).select("leave_id", "days_requested", days.alias("predicted_days"))
+    predicted = model.transform(examples)
+    return predicted.select("leave_id", "days_requested", days.alias("predicted_days"))
 
 
 def approved_days_model(
     spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from the leaves issued before ``cutoff``, and predict the days granted to the others."""
+    """Learn from leaves issued before ``cutoff``, and predict the days granted to the others."""
     examples = checkpoint(grant_examples(load_inputs(spark, source)))
     is_past = F.col("issue_date") < cutoff
     model = train_grant_model(examples.where(is_past))

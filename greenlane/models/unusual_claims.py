@@ -85,9 +85,9 @@ def unusual_claim_scores(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*(F.max(F.when(F.col("sign") == s, F.col("surprise"))).alias(s) for s in levels))
         .fillna(0.0, list(levels))
     )
-    strongest = F.greatest(*(F.struct(F.col(s).alias("size"), F.lit(s).alias("sign")) for s in levels))
+    reasons = (F.struct(F.col(name).alias("size"), F.lit(name).alias("sign")) for name in levels)
     explained = scored.withColumns(
-        {"score": sum(F.col(name) for name in levels), "main_reason": strongest["sign"]}
+        {"score": sum(F.col(name) for name in levels), "main_reason": F.greatest(*reasons)["sign"]}
     )
     ranked = number_rows(explained, [], [F.desc("score"), *CLAIM_KEY], "place")
     return ranked.select("place", *CLAIM_KEY, "score", "main_reason", *levels)

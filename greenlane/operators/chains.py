@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.operators.ordering import SLICE, with_slices
-from greenlane.session import shuffle_partitions
 from greenlane.sources.scratch import checkpoint
 
 
@@ -47,16 +46,12 @@ def chain_distances(
         F.lit(None).cast("int").alias("distance"),
         F.lit(None).cast("bigint").alias("origin"),
     )
-    swept = _sweep_in_slices(nodes) if split else _sweep(_distribute(nodes, "key"))
+    swept = _sweep_in_slices(nodes) if split else _sweep(nodes.repartition("key"))
     return swept.where(known("distance")).select(
         F.col("id").alias(identifier), F.col("key").alias(key), "distance", "origin"
     )
 
 
-def _distribute(nodes: DataFrame, *columns: str) -> DataFrame:
-    return nodes.repartition(shuffle_partitions(nodes.sparkSession), *columns)
-
-
 def _sweep(nodes: DataFrame) -> DataFrame:
     """Improve each node's chain by way of the earlier nodes in its partition."""
 
@@ -78,7 +73,8 @@ def _sweep(nodes: DataFrame) -> DataFrame:
                     onward = (1, node) if is_origin else (distance + 1, origin)
                     best_into[next_day] = min(onward, best_into.get(next_day, onward))
             columns = dict(zip(batch.column_names, batch.columns))
-            yield pa.record_batch(columns | {"distance": distances, "origin": origins}, batch.schema)
+            columns.update(distance=distances, origin=origins)
+            yield pa.record_batch(columns, schema=batch.schema)
 
     return nodes.sortWithinPartitions("key", "id").mapInArrow(sweep_partition, nodes.schema)
 
@@ -92,7 +88,7 @@ def _sweep_in_slices(nodes: DataFrame) -> DataFrame:
         unsettled = checkpoint(_inherit_from_earlier_slices(unsettled))
         if unsettled.where("improved").isEmpty():
             return exclude_keys(swept, cut_keys, ["key"]).union(unsettled.drop("improved"))
-        unsettled = checkpoint(_sweep(_distribute(unsettled.drop("improved"), "key", SLICE)))
+        unsettled = checkpoint(_sweep(unsettled.drop("improved").repartition("key", SLICE)))
 
 
 def _inherit_from_earlier_slices(nodes: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenlane.operators.layout import cluster_by
 from greenlane.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 50_000
@@ -20,15 +19,17 @@ def repeat_rows(rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
     """Undo ``tally``: give each row as many times as its positive ``copies`` says.
 
     A large count is first cut into chunks that are dealt out to all tasks, so no task writes out
-    a huge group of copies alone. ``clustered_by`` deals them out to suit a partitioned write.
+    a huge group of copies alone. With ``clustered_by``, each task gets few different values of
+    that column, so that a write partitioned by it makes few files.
     """
     copies = F.col("copies")
     offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
     chunks = rows.withColumn("_offset", F.explode(offsets))
+    tasks = shuffle_partitions(rows.sparkSession)
     if clustered_by:
-        chunks = cluster_by(chunks, clustered_by)
+        chunks = chunks.repartitionByRange(tasks, clustered_by, F.xxhash64(*chunks.columns))
     else:
-        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession))
+        chunks = chunks.repartition(tasks)
     chunk_size = F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
     repeated = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
     return repeated.drop("copies", "_offset", "_copy")

@@ -27,18 +27,16 @@ def spread_join(
     Adaptive execution splits a skewed partition only if the join reads both sides straight from
     shuffles of its own. It gives up when the join shares its partitioning with an aggregation
     before it, or with a join or aggregation after it, which is the usual shape of a lookup.
-    Joining on ``greatest(key, key)`` has the same result as joining on the key, but never shares.
+    A fresh copy of the key, made by ``greatest(key, key)``, joins the same rows but never shares.
 
     An inner join can be split on both sides. Left, semi and anti joins are split on the left
     only, so their right side should have few rows per key. Null keys match nothing.
     """
-    theirs = {key: f"_right_{key}" for key in keys}
-    right = right.where(known(*keys)).withColumnsRenamed(theirs)
-    if how in ("inner", "left_semi"):
-        left = left.where(known(*keys))
-    pairs = (f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in theirs.items())
-    same_key = F.expr(" AND ".join(pairs))
-    return left.join(right, same_key if also is None else same_key & also, how).drop(*theirs.values())
+    ours, theirs = ([f"_{side}_{key}" for key in keys] for side in ("left", "right"))
+    left = left.selectExpr("*", *(f"greatest({k}, {k}) AS {o}" for k, o in zip(keys, ours)))
+    right = right.where(known(*keys)).withColumnsRenamed(dict(zip(keys, theirs)))
+    same_key = F.expr(" AND ".join(f"{o} = greatest({t}, {t})" for o, t in zip(ours, theirs)))
+    return left.join(right, same_key if also is None else same_key & also, how).drop(*ours, *theirs)
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import all_of
-from greenlane.session import shuffle_partitions
 from greenlane.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -44,8 +43,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
 
     Spark draws the bounds anew for each use, so checkpoint the result before using it twice.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    return ranged.withColumn(SLICE, F.spark_partition_id())
+    return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(

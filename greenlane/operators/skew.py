@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,19 @@ HARMLESS_GROUP_ROWS = 25_000
 PROBE_FRACTION = 0.005
 
 
+def estimate_group_sizes(rows: DataFrame) -> tuple[float, float]:
+    """Estimate from a sample the size of the largest group of equal rows, and of all together."""
+    sizes = rows.sample(PROBE_FRACTION, seed=0).groupBy(*rows.columns).count()
+    largest, everything = sizes.agg(F.max("count"), F.sum("count")).first()
+    return (largest or 0) / PROBE_FRACTION, (everything or 0) / PROBE_FRACTION
+
+
 def has_hot_key(keys: Sequence[str], *tables: DataFrame) -> bool:
-    """Estimate whether one non-null key outweighs an average shuffle partition of the tables.
+    """Tell whether one non-null key outweighs an average shuffle partition of the tables.
 
-    This runs a job over a sample of the key columns, so give it scans and not the results of
-    joins. The answer only picks between plans that return the same rows.
+    This runs a job over the key columns, so give it scans and not the results of joins. The
+    answer only picks between plans that return the same rows.
     """
-    rows = tables[0].select(*keys)
-    for table in tables[1:]:
-        rows = rows.union(table.select(*keys))
-    sizes = rows.where(known(*keys)).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    largest, sampled = sizes.agg(F.max("count"), F.sum("count")).first()
-    if not sampled:
-        return False
-    fair_share = sampled / shuffle_partitions(rows.sparkSession)
-    return largest > max(fair_share, HARMLESS_GROUP_ROWS * PROBE_FRACTION)
+    rows = reduce(DataFrame.union, (table.select(*keys) for table in tables))
+    largest, everything = estimate_group_sizes(rows.where(known(*keys)))
+    return largest > max(everything / shuffle_partitions(rows.sparkSession), HARMLESS_GROUP_ROWS)

@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from greenlane import codes
 from greenlane.functions.claims import diagnosis_cap, display_folio, final_signal, joined_key
-from greenlane.functions.logic import known
+from greenlane.functions.logic import all_of, known
 from greenlane.operators.copies import tally
 from greenlane.operators.joins import fan_out_join, keep_keys, spread_join
 from greenlane.plans import rules
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
-from greenlane.sources.inputs import Source, load_inputs
+from greenlane.sources.inputs import Inputs, Source, load_inputs
 
 CLAIM_RULES = (
     "green_signal",
@@ -61,9 +62,8 @@ def tally_predictions(judged: DataFrame) -> DataFrame:
 
 
 def match_predictions(claims: DataFrame, judged: DataFrame, policy: Policy) -> DataFrame:
-    """Pair intake rows with their judged predictions, and add the rules that read both."""
-    pairs = spread_join(claims.select("*", match_key(policy)), judged, ["match_key"])
-    return pairs.withColumns(rules.pair_rules())
+    """Pair intake rows with their judged predictions."""
+    return spread_join(claims.select("*", match_key(policy)), judged, ["match_key"])
 
 
 def judge_intake(intake: DataFrame, run_date: date, policy: Policy) -> DataFrame:
@@ -72,6 +72,25 @@ def judge_intake(intake: DataFrame, run_date: date, policy: Policy) -> DataFrame
     return intake.withColumns({"recently_received": recent, **rules.intake_rules(policy)})
 
 
+def judge_without_history(inputs: Inputs, run_date: date, policy: Policy) -> DataFrame:
+    """Pair every intake row with its predictions, and add the flags in ``CLAIM_RULES``."""
+    claims = judge_intake(inputs.intake, run_date, policy)
+    pairs = match_predictions(claims, judge_predictions(inputs.predictions, policy), policy)
+    return pairs.withColumns(rules.pair_rules())
+
+
+def report_columns() -> list[Column | str]:
+    """The six columns shown for a green pair. The member is the prediction's, the rest intake's."""
+    return [
+        F.col("scored_member_id").alias("member_id"),
+        display_folio().alias("folio"),
+        "operator_name",
+        "first_leave_id",
+        "form_code",
+        F.lit(codes.GREEN).alias("final_signal"),
+    ]
+
+
 def scored_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Attach each prediction to its received claims, and override the signal of automatic reviews.
 
@@ -105,12 +124,21 @@ def claim_rule_flags(
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Evaluate for every scored claim the nine rules that need no history: true, false or null."""
-    inputs = load_inputs(spark, source)
-    claims = judge_intake(inputs.intake, run_date, policy)
-    pairs = match_predictions(claims, judge_predictions(inputs.predictions, policy), policy)
+    pairs = judge_without_history(load_inputs(spark, source), run_date, policy)
     return pairs.select("folio_no", "member_id", *CLAIM_RULES)
 
 
+def recent_green_claims(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = SNAPSHOT_DATE,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
+    """Preview the report from the two feeds alone, by the nine rules that need no history."""
+    pairs = judge_without_history(load_inputs(spark, source), run_date, policy)
+    return pairs.where(all_of(CLAIM_RULES)).select(*report_columns())
+
+
 def diagnosis_cap_check(
     spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
@@ -135,11 +163,11 @@ def reception_windows(
     days = days.withColumn("cutoff_date", rules.reception_cutoff(F.col("run_date"), policy))
 
     # One row per calendar day is left, so a single window over all of them is small.
-    calendar = Window.orderBy(F.unix_date("run_date"))
+    latest_first = Window.orderBy(-F.unix_date("run_date"))
 
     def received_from_cutoff(until: int) -> Column:
         usual, monday = (
-            F.sum("received_rows").over(calendar.rangeBetween(-lookback, until))
+            F.sum("received_rows").over(latest_first.rangeBetween(until, lookback))
             for lookback in (policy.lookback_days, policy.monday_lookback_days)
         )
         is_usual = F.datediff("run_date", "cutoff_date") == policy.lookback_days

@@ -25,12 +25,10 @@ def with_cause_labels(rows: DataFrame, causes: DataFrame) -> DataFrame:
     return spread_join(rows, causes, ["cause_code"], "left")
 
 
-def with_leave(
-    claims: DataFrame, leaves: DataFrame, *columns: Column | str, how: str = "left"
-) -> DataFrame:
-    """Add columns of the leave that ``first_leave_id`` names."""
+def with_leave(claims: DataFrame, leaves: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add columns of the leave that ``first_leave_id`` names, or nulls if there is none."""
     records = leaves.select(F.col("leave_id").alias("first_leave_id"), *columns)
-    return spread_join(claims, records, ["first_leave_id"], how)
+    return spread_join(claims, records, ["first_leave_id"], "left")
 
 
 def leave_details(spark: SparkSession, source: Source) -> DataFrame:

@@ -78,7 +78,7 @@ def as_leaves(claims: DataFrame, leaves: DataFrame, policy: Policy, how: str) ->
 def as_claims(leaves: DataFrame) -> DataFrame:
     """Give the rows of ``as_leaves`` their names from intake again."""
     names = {"claimant_id": "member_id", "leave_id": "first_leave_id"}
-    return leaves.drop("member_id").withColumnsRenamed(names)
+    return leaves.withColumnRenamed("member_id", "leave_member_id").withColumnsRenamed(names)
 
 
 def history_around(subjects: DataFrame, leaves: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenlane import codes
-from greenlane.functions.claims import display_folio, is_auto_reviewed
+from greenlane.functions.claims import CLAIM_KEY
 from greenlane.functions.dates import month_number
 from greenlane.functions.logic import all_of
 from greenlane.operators.copies import repeat_rows, tally
@@ -28,6 +27,7 @@ from greenlane.plans.claims import (
     judge_predictions,
     match_predictions,
     predictions_of,
+    report_columns,
     tally_predictions,
 )
 from greenlane.plans.history import LEAVE_RULES, as_claims, as_leaves, history_around, judge_leaves
@@ -38,6 +38,10 @@ from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.scratch import materialise
 
 RULE_TABLES = ("predictions", "intake", "leaves", "beneficiaries", "contracts", "actions")
+REPORT_TABLES = (*RULE_TABLES, "causes")
+
+# What is still needed of a received claim once the rules on it alone have been applied.
+SHORTLIST_COLUMNS = (*CLAIM_KEY, "form_code", "operator_name", "first_leave_id")
 
 
 class Screening:
@@ -55,8 +59,10 @@ class Screening:
         self.inputs = inputs
         self.run_date = run_date
         self.policy = policy
-        admitted = rules.apply_rules(claims, rules.intake_rules(policy)).where(~is_auto_reviewed())
-        with_leaves = as_leaves(materialise(admitted), inputs.leaves, policy, "inner")
+        admitted = rules.apply_rules(claims, rules.intake_rules(policy))
+        added = [column for column in claims.columns if column not in inputs.intake.columns]
+        different = materialise(tally(admitted, *SHORTLIST_COLUMNS, *added))
+        with_leaves = as_leaves(different, inputs.leaves, policy, "inner")
         self.shortlist = materialise(with_leaves).where("employer_accepted")
 
     @classmethod
@@ -68,7 +74,7 @@ class Screening:
     def cleared(self) -> DataFrame:
         """Return the claims that pass every rule that needs no prediction.
 
-        ``copies`` counts the (beneficiary, contract) pairs that a row stands for.
+        ``copies`` counts the combinations of an intake row, a beneficiary and a contract.
         """
         nearby = self._concerning_shortlist()
         judged = judge_leaves(self.shortlist, self.shortlist, nearby, self.policy)
@@ -77,7 +83,7 @@ class Screening:
         months = month_number(self.run_date) - F.col("origin_month")
         tenured = rules.enough_tenure(months, self.policy)
         claims = spread_join(claims, cover_origins(nearby), ["member_id"], also=tenured)
-        return claims.withColumnRenamed("combinations", "copies")
+        return claims.withColumn("copies", F.col("copies") * F.col("combinations"))
 
     def eligible(self) -> DataFrame:
         """Return the cleared claims that have passing predictions, with ``copies``."""
@@ -98,32 +104,24 @@ def keep_green(cleared: DataFrame, predictions: DataFrame, policy: Policy) -> Da
     """Keep the claims that have passing predictions, and multiply ``copies`` by their number."""
     passing = rules.apply_rules(predictions, rules.prediction_rules(policy))
     tallied = tally_predictions(judge_predictions(passing, policy))
-    green = match_predictions(cleared, tallied, policy).where("green_signal AND not_self_issued")
+    green = match_predictions(cleared, tallied, policy).where(rules.not_self_issued())
     return green.withColumn("copies", F.col("copies") * F.col("predictions"))
 
 
 def report_rows(eligible: DataFrame, causes: DataFrame, *keep: str) -> DataFrame:
     """Return the columns in ``keep``, the six of the report and the final ``copies``.
 
-    The member is the prediction's and the rest is intake's. A cause that is listed twice doubles
-    the copies, though none of its columns is shown.
+    A cause that is listed twice doubles the copies, though none of its columns is shown.
     """
     listings = tally(causes, "cause_code", name="listings")
-    return spread_join(eligible, listings, ["cause_code"], "left").select(
-        *keep,
-        F.col("scored_member_id").alias("member_id"),
-        display_folio().alias("folio"),
-        "operator_name",
-        "first_leave_id",
-        "form_code",
-        F.lit(codes.GREEN).alias("final_signal"),
-        (F.col("copies") * F.coalesce("listings", F.lit(1))).alias("copies"),
-    )
+    copies = F.col("copies") * F.coalesce("listings", F.lit(1))
+    listed = spread_join(eligible, listings, ["cause_code"], "left")
+    return listed.select(*keep, *report_columns(), copies.alias("copies"))
 
 
 def tallied_report(inputs: Inputs, run_date: date, policy: Policy) -> DataFrame:
     """Return the report with ``copies`` in place of most of its repeats."""
-    inputs.require(*RULE_TABLES, "causes")
+    inputs.require(*REPORT_TABLES)
     return report_rows(Screening.for_run(inputs, run_date, policy).eligible(), inputs.causes)
 
 

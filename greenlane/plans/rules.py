@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from greenlane import codes
 from greenlane.functions.claims import diagnosis_cap, is_auto_reviewed
-from greenlane.functions.dates import MONDAY
+from greenlane.functions.dates import MONDAY, is_working_day
 from greenlane.functions.leaves import is_refused_by_employer
 from greenlane.functions.logic import all_of, is_true
 from greenlane.policy import Policy
@@ -64,6 +64,13 @@ def recently_received(run_date: Column, policy: Policy) -> Column:
     return F.col("received_at") >= reception_cutoff(run_date, policy).cast("timestamp_ntz")
 
 
+def runs_considering(policy: Policy) -> Column:
+    """The working days, from the day of reception on, whose runs count the claim as recent."""
+    received = F.to_date("received_at")
+    days = F.array(*(F.date_add(received, wait) for wait in range(policy.longest_lookback + 1)))
+    return F.filter(days, lambda day: is_working_day(day) & recently_received(day, policy))
+
+
 def short_duration(day_limit: Column | int) -> Column:
     """Fewer days are requested than the limit."""
     return F.col("days_requested") < day_limit
@@ -80,9 +87,10 @@ def within_diagnosis_cap(max_days: Column) -> Column:
 
 
 def intake_rules(policy: Policy) -> Rules:
-    """The rules that read only the received claim, but for ``recently_received``."""
+    """The rules on merit that read only the received claim, and its half of ``green_signal``."""
     too_long = F.col("days_requested") > policy.psychiatric_day_limit
     return {
+        "not_auto_reviewed": ~is_auto_reviewed(),
         "first_leave": F.col("continuation") == codes.FIRST_LEAVE,
         "short_duration": short_duration(policy.day_limit),
         "not_midwife": F.col("practitioner_type") != codes.MIDWIFE,
@@ -92,7 +100,7 @@ def intake_rules(policy: Policy) -> Rules:
 
 
 def prediction_rules(policy: Policy) -> Rules:
-    """The rules that read only the prediction, and the model's half of ``green_signal``."""
+    """The rules that read only the prediction, and its half of ``green_signal``."""
     return {
         "scored_green": F.col("model_signal") == codes.GREEN,
         "allowed_type": F.col("leave_type").isin(list(policy.allowed_leave_types)),
@@ -100,11 +108,16 @@ def prediction_rules(policy: Policy) -> Rules:
     }
 
 
+def not_self_issued() -> Column:
+    """The prediction's doctor is not the received claim's member."""
+    return F.col("doctor_id") != F.col("member_id")
+
+
 def pair_rules() -> Rules:
     """The rules that read a received claim together with its prediction."""
     return {
-        "green_signal": ~is_auto_reviewed() & F.col("scored_green"),
-        "not_self_issued": F.col("doctor_id") != F.col("member_id"),
+        "green_signal": F.col("not_auto_reviewed") & F.col("scored_green"),
+        "not_self_issued": not_self_issued(),
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from greenlane.plans.claims import (
 )
 from greenlane.plans.history import as_claims, as_leaves, judge_leaves
 from greenlane.plans.members import judge_members
-from greenlane.plans.rules import RULE_NAMES
+from greenlane.plans.rules import RULE_NAMES, pair_rules
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
@@ -40,7 +41,16 @@ def judge_claims(
         {"no_blocking_action": ~is_true("blocked"), "enough_tenure": is_true("tenured")}
     )
     judged = judge_predictions(inputs.predictions, policy)
-    return match_predictions(claims, tally_predictions(judged) if tallied else judged, policy)
+    pairs = match_predictions(claims, tally_predictions(judged) if tallied else judged, policy)
+    return pairs.withColumns(pair_rules())
+
+
+def claims_passing(
+    inputs: Inputs, rule_names: Iterable[str], run_date: date, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Apply any selection of the rules: intake's rows, once for each prediction they pass with."""
+    passing = judge_claims(inputs, run_date, policy).where(all_of(rule_names))
+    return passing.select(*inputs.intake.columns)
 
 
 def claim_verdicts(

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY, diagnosis_cap
-from greenlane.functions.leaves import is_adverse
+from greenlane.functions.leaves import adverse_rate, is_adverse
 from greenlane.functions.logic import all_of, known, total
 from greenlane.operators.scenarios import summarise_scenarios
+from greenlane.plans.enrichment import with_leave
 from greenlane.plans.report import Screening
 from greenlane.plans.rules import MERIT_RULES, short_duration, within_cap
 from greenlane.plans.verdicts import judge_claims
@@ -58,7 +59,33 @@ def policy_sweep(
     )
 
 
-def compare_policies(inputs: Inputs, run_date: date, current: Policy, proposed: Policy) -> DataFrame:
+def diagnosis_cap_review(
+    spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY, margin_days: int = 3
+) -> DataFrame:
+    """Compare for each capped diagnosis the adverse rate within, just over and far over its cap.
+
+    A cap can be raised by ``margin_days`` where claims just over it fare as well as those within.
+    """
+    inputs = load_inputs(spark, source)
+    capped = inputs.intake.withColumn("max_days", diagnosis_cap(policy.diagnosis_caps))
+    decided = with_leave(capped, inputs.leaves, "decision_code").where(
+        known("max_days", "days_requested", "decision_code")
+    )
+    days, cap = F.col("days_requested"), F.col("max_days")
+    bands = {
+        "within_cap": days <= cap,
+        "just_over": (days > cap) & (days <= cap + margin_days),
+        "far_over": days > cap + margin_days,
+    }
+    measures = []
+    for name, band in bands.items():
+        measures += [F.count_if(band).alias(name), adverse_rate(band).alias(f"{name}_rate")]
+    return decided.groupBy("dx_code", "max_days").agg(*measures)
+
+
+def compare_policies(
+    inputs: Inputs, run_date: date, current: Policy, proposed: Policy
+) -> DataFrame:
     """Tell for each claim on either policy's report whether it is kept, gained or lost."""
 
     def reported(policy: Policy, is_proposed: bool) -> DataFrame:

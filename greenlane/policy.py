@@ -67,6 +67,11 @@ class Policy:
     same_employer_overlaps_only: bool = False
     corrections: Corrections = Corrections()
 
+    @property
+    def longest_lookback(self) -> int:
+        """The most days that any run looks back."""
+        return max(self.lookback_days, self.monday_lookback_days)
+
 
 STANDARD_POLICY = Policy()
 ALL_CORRECTIONS = Corrections(

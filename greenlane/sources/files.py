@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
 COMPLETION_MARK = "_SUCCESS"
@@ -18,8 +21,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._store = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _store(self) -> JavaObject:
+        return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
@@ -49,5 +58,5 @@ class Folder:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def remove_at_exit(self) -> None:
-        """Have the folder removed when the session's JVM ends. Only for folders made in this run."""
+        """Have the folder removed when the JVM ends. Only for folders made in this run."""
         self._store.deleteOnExit(self._location)

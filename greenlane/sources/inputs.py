@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from greenlane.errors import SourceError
-from greenlane.sources.schemas import SCHEMAS, conform
+from greenlane.sources.schemas import SCHEMAS, TIME, conform, schema_of
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,19 @@ class Inputs:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | PathLike) -> Inputs:
         """Read each table from ``<folder>/<table>.parquet``, which is a file or a folder."""
-        return cls(lambda name: spark.read.parquet(parquet_path(folder, name)))
+
+        def open_table(name: str) -> DataFrame:
+            path = parquet_path(folder, name)
+            rows = spark.read.parquet(path)
+            zoned = {column: TIME for column, kind in rows.dtypes if kind == "timestamp"}
+            if not zoned:
+                return rows
+            # Some writers and sessions give every time a zone. A cast would shift such times, but
+            # a declared type reads them as they were written.
+            found = {column.name: column.dataType for column in rows.schema}
+            return spark.read.schema(schema_of(**found | zoned)).parquet(path)
+
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, layouts: Mapping[str, Layout]) -> Inputs:

@@ -42,8 +42,8 @@ ROWS_PER_FILE = 1_048_575
 def write_report(report: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write the report to a new folder. An empty report still gets a file with the header."""
     headed = report.select(*(F.col(name).alias(heading) for name, heading in HEADINGS.items()))
-    writer = marking_completion(headed.write).option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.save(path, file_format, **FORMAT_OPTIONS[file_format])
+    writer = marking_completion(headed.hint("rebalance").write)
+    writer.save(path, file_format, maxRecordsPerFile=ROWS_PER_FILE, **FORMAT_OPTIONS[file_format])
 
 
 def read_report(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:

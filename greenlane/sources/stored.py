@@ -14,12 +14,12 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from greenlane.sources.files import Folder, marking_completion
-from greenlane.sources.schemas import TEXT, no_rows
+from greenlane.sources.schemas import TEXT, extended, no_rows
 
 LOAD = "load"
 _LOAD_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)-(?P<extent>whole|part)-\w+")
@@ -43,6 +43,7 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self._complete: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was before a load. It is empty before the first."""
@@ -70,7 +71,8 @@ class StoredTable:
         loads = {}
         for match in filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names())):
             load = Load(int(match["number"]), match["extent"] == "whole", self.folder / match[0])
-            if load.folder.is_complete():
+            if match[0] in self._complete or load.folder.is_complete():
+                self._complete.add(match[0])
                 loads.setdefault(load.number, load)
         return loads
 
@@ -80,7 +82,7 @@ class StoredTable:
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         """Read folders of loads, with a column ``LOAD`` that sorts in the order of loading."""
-        schema = T.StructType([*self.schema, T.StructField(LOAD, TEXT)])
+        schema = extended(self.schema, **{LOAD: TEXT})
         paths = [folder.path for folder in folders]
         if not paths:
             return no_rows(self.spark, schema)
@@ -122,10 +124,23 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self.max_loads = max_loads
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Return each key's latest row; ``matching`` narrows them to its values of key columns."""
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Return each key's latest row, narrowing the scan before the versions are compared.
+
+        Args:
+            before: Ignore the loads from this number on.
+            matching: Some of the key columns, with the values that are wanted.
+            where: A condition that stays true for a key once any of its versions has met it.
+        """
         loads = self._live_loads(before)
         versions = self._scan(load.folder for load in loads)
+        if where is not None:
+            versions = versions.where(where)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")
         return self._latest(versions) if len(loads) > 1 else versions.select(*self.schema.names)
@@ -136,6 +151,7 @@ class KeyedTable(StoredTable):
         if len(loads) < self.max_loads:
             self.append(rows, number)
             return
+        # Stored loads begin with a digit, so this one sorts after them all.
         newest = rows.select(*self.schema.names, F.lit("newest").alias(LOAD))
         self.replace(self._latest(self._scan(load.folder for load in loads).union(newest)), number)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY
-from greenlane.functions.dates import seconds_between, wall_clock
+from greenlane.functions.dates import seconds, seconds_between, wall_clock
 from greenlane.functions.logic import known
 from greenlane.operators.joins import spread_join
 from greenlane.sources.inputs import Source
@@ -44,6 +44,8 @@ class DoctorBursts(StreamJob):
     when a late row joins two bursts, updating their slots retires both.
     """
 
+    reads = ("predictions",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -82,7 +84,8 @@ class DoctorBursts(StreamJob):
         return bursts.select(*BURST_KEY, "burst_end", "claims")
 
     def _slots_of_touched_bursts(self, batch: DataFrame, number: int) -> DataFrame:
-        stored = self.table.read(before=number, matching=batch.select("doctor_id"))
+        reachable = batch.select(F.min("scored_at") - seconds(self.gap_seconds)).scalar()
+        stored = self.table.read(number, batch.select("doctor_id"), F.col("burst_end") >= reachable)
         slots = (
             stored.select(*SLOT_KEY, "first_at", "last_at", F.lit(False).alias("is_new"))
             .union(batch.select(*SLOT_KEY, "scored_at", "scored_at", F.lit(True)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY
-from greenlane.functions.dates import seconds_between
+from greenlane.functions.dates import seconds, seconds_between
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.asof import asof_join
 from greenlane.operators.joins import keep_keys
@@ -20,8 +20,7 @@ from greenlane.sources.stored import KeyedTable, StoredTable
 from greenlane.streaming.feeds import replay
 from greenlane.streaming.job import StreamJob
 
-# An event is a reception or a scoring, and has one of the two times.
-EVENT_SCHEMA = schema_of(folio_no=BIGINT, member_id=BIGINT, received_at=TIME, scored_at=TIME)
+EVENT_SCHEMA = schema_of(folio_no=BIGINT, member_id=BIGINT, at=TIME, is_scoring=BOOLEAN)
 DEADLINE_SCHEMA = schema_of(
     folio_no=BIGINT, member_id=BIGINT, received_at=TIME, first_scored_at=TIME, missed=BOOLEAN
 )
@@ -31,9 +30,11 @@ class ScoringDeadlines(StreamJob):
     """Keeps one row per reception, which is ``missed`` until a prediction made in time arrives.
 
     Either side may come first, and by any margin, so both are stored. A batch matches anew only
-    the claims that occur in it.
+    the claims that occur in it, and reads back only as far as its oldest event can reach.
     """
 
+    reads = ("intake", "predictions")
+
     def __init__(
         self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(hours=24)
     ) -> None:
@@ -41,26 +42,30 @@ class ScoringDeadlines(StreamJob):
         keys = [*CLAIM_KEY, "received_at"]
         self.table = KeyedTable(spark, f"{folder}/deadlines", DEADLINE_SCHEMA, keys)
         self.events = StoredTable(spark, f"{folder}/events", EVENT_SCHEMA)
-        self.deadline = deadline
+        self.deadline_seconds = deadline.total_seconds()
+
+    def prepare(self, intake: DataFrame, predictions: DataFrame) -> DataFrame:
+        receptions = intake.select(*CLAIM_KEY, "received_at", F.lit(False))
+        scorings = predictions.select(*CLAIM_KEY, "scored_at", F.lit(True))
+        return receptions.union(scorings).toDF(*EVENT_SCHEMA.names).where(known(*CLAIM_KEY, "at"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.events.append(batch, number)
-        seen = self.events.read()
+        since = batch.select(F.min("at") - seconds(self.deadline_seconds)).scalar()
+        seen = self.events.read().where(F.col("at") >= since)
         touched = keep_keys(seen, batch, CLAIM_KEY)
-        receptions, scorings = (
-            touched.where(known(time)).select(*CLAIM_KEY, time).distinct()
-            for time in ("received_at", "scored_at")
-        )
+        receptions = touched.where("NOT is_scoring").withColumnRenamed("at", "received_at")
+        scorings = touched.where("is_scoring").withColumnRenamed("at", "scored_at")
         matched = asof_join(
-            receptions,
-            scorings,
+            receptions.drop("is_scoring").distinct(),
+            scorings.drop("is_scoring").distinct(),
             CLAIM_KEY,
             at="received_at",
             event_at="scored_at",
             forward=True,
             split=has_hot_key(CLAIM_KEY, seen),
         )
-        in_time = seconds_between("received_at", "scored_at") <= self.deadline.total_seconds()
+        in_time = seconds_between("received_at", "scored_at") <= self.deadline_seconds
         outcome = {
             "first_scored_at": F.when(in_time, F.col("scored_at")),
             "missed": ~is_true(in_time),
@@ -68,17 +73,7 @@ class ScoringDeadlines(StreamJob):
         self.table.upsert(matched.withColumns(outcome), number)
 
 
-def claim_events(intake: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Unite the two streams into the feed of ``ScoringDeadlines``."""
-    receptions, scorings = (
-        feed.where(known(*CLAIM_KEY, time)).select(*CLAIM_KEY, time)
-        for feed, time in ((intake, "received_at"), (predictions, "scored_at"))
-    )
-    return receptions.unionByName(scorings, allowMissingColumns=True)
-
-
 def stream_scoring_deadline(spark: SparkSession, source: Source) -> DataFrame:
     """Replay both feeds through ``ScoringDeadlines``, and return the final table."""
     job = ScoringDeadlines(spark, scratch_folder(spark, "deadlines"))
-    feeds = (replay(spark, source, table) for table in ("intake", "predictions"))
-    return job.catch_up(claim_events(*feeds))
+    return job.catch_up(replay(spark, source, "intake"), replay(spark, source, "predictions"))

@@ -22,6 +22,8 @@ FIRST_REVISION_SCHEMA = schema_of(
 class FirstRevisions(AggregatingJob):
     """Keeps one row per leave. An earlier entry replaces the stored one however late it comes."""
 
+    reads = ("revisions",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/earliest", FIRST_REVISION_SCHEMA, ["leave_id"])

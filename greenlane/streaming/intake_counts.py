@@ -23,6 +23,8 @@ COUNTS_SCHEMA = schema_of(
 class IntakeCounts(AggregatingJob):
     """Keeps one row per hour of reception and operator. A late row counts in its own hour."""
 
+    reads = ("intake",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         keys = ["hour_start", "operator_name"]

@@ -16,28 +16,33 @@ class StreamJob(ABC):
     Each batch becomes the load of its own number in each table. Spark hands out a batch again
     after a stop, the tables ignore a number that they already have, and so every row counts once.
     No job sets a watermark, because rows arrive weeks late and others are dated weeks ahead.
+
+    Attributes:
+        reads: The source tables that the job takes as feeds, in order.
+        table: The table that holds its result.
     """
 
-    output_mode = "append"
+    reads: tuple[str, ...]
     table: StoredTable
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """Turn the feed into the stream whose batches go to ``process``."""
+        """Turn the feeds, one for each table in ``reads``, into the stream for ``process``."""
         return feed
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Bring the tables up to date with one batch."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as "1 minute", go on."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(feed)
+            self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
@@ -45,9 +50,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process what has arrived, and return the result."""
-        self.start(feed).awaitTermination()
+        self.start(*feeds).awaitTermination()
         return self.read()
 
     def read(self) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY
 from greenlane.functions.logic import known
-from greenlane.operators.layout import cluster_by
 from greenlane.sources.inputs import Source
 from greenlane.sources.schemas import DATE, SCHEMAS, extended
 from greenlane.sources.scratch import scratch_folder
@@ -26,6 +25,8 @@ class IntakeLanding(StreamJob):
     batch reads back only the days that occur in it.
     """
 
+    reads = ("intake",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/landed", LANDED_SCHEMA, ["received_date"])
@@ -37,11 +38,11 @@ class IntakeLanding(StreamJob):
 
         arrived = batch.where(is_usable).withColumn("received_date", F.to_date("received_at"))
         days = arrived.select(F.collect_set("received_date")).scalar()
-        landed = self.table.read(before=number).where(F.array_contains(days, F.col("received_date")))
+        landed = self.table.read(number).where(F.array_contains(days, F.col("received_date")))
         # Structs compare their nulls as equal.
-        whole_row = F.struct(*LANDED_SCHEMA.names).alias("row")
-        new = arrived.select(whole_row).distinct().join(landed.select(whole_row), "row", "left_anti")
-        self.table.append(cluster_by(new.select("row.*"), "received_date"), number)
+        row = F.struct(*LANDED_SCHEMA.names).alias("row")
+        new = arrived.select(row).distinct().join(landed.select(row), "row", "left_anti")
+        self.table.append(new.select("row.*").hint("rebalance", "received_date"), number)
 
 
 def stream_intake_landing(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenlane.functions.leaves import is_standing
 from greenlane.operators.joins import keep_keys
@@ -35,19 +36,21 @@ class OverlapAlerts(StreamJob):
     of a member that it adds to, and not at that member's whole history.
     """
 
+    reads = ("leaves",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
         self.history = StoredTable(spark, f"{folder}/history", PIECE_SCHEMA)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return cut_into_pieces(feed.withColumn("is_standing", is_standing()), MEMBER_PERIODS).select(
-            *PIECE_SCHEMA.names
-        )
+        pieces = cut_into_pieces(feed.withColumn("is_standing", is_standing()), MEMBER_PERIODS)
+        return pieces.select(*PIECE_SCHEMA.names)
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.history.append(batch, number)
-        nearby = keep_keys(self.history.read(), batch, ["member_id", "block"])
+        recent = self.history.read().where(F.col("block") >= batch.select(F.min("block")).scalar())
+        nearby = keep_keys(recent, batch, ["member_id", "block"])
         overlapped = overlapped_pieces(nearby, nearby.where("is_standing"), MEMBER_PERIODS)
         alerts = overlapped.select(*ALERT_SCHEMA.names).distinct()
         raised = self.table.read(before=number)

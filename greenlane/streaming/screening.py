@@ -25,6 +25,8 @@ class LiveReport(StreamJob):
     A batch then costs one join with the claims that passed, and no scan of any history.
     """
 
+    reads = ("predictions",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,7 +43,8 @@ class LiveReport(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         eligible = keep_green(self.cleared, batch, self.policy)
-        self.table.append(repeat_rows(report_rows(eligible, self.causes)), number)
+        report = repeat_rows(report_rows(eligible, self.causes))
+        self.table.append(report.hint("rebalance"), number)
 
 
 def stream_eligible_claims(

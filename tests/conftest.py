@@ -7,7 +7,7 @@ import pytest
 
 from greenlane.session import build_session
 from tests.messy_tables import messy_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,13 @@ def spark(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffle partitions apart, so that a few rows are cut up as billions would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Realistic tables with some twenty thousand leaves."""

@@ -19,10 +19,10 @@ REMARKS = ["ok"] * 12 + [
     "No tramitada por plazo",
     "NO TRAMITADA PORQUE",
     " no tramitada por plazo",
-    "no tramitada por",
+    "no\u00a0tramitada por",
     "rechazada por el empleador\nhoy",
 ]
-JUSTIFICATIONS = ["", "a", "A", "á", "z", "a b", "～", "\U0001f600", "plazo vencido"]
+JUSTIFICATIONS = ["", "a", "A", "á", "z", "a b", "\uff5e", "\U0001f600", "plazo vencido"]
 
 # Midnight of the third of September 2023 does not exist in the tests' session time zone.
 MOMENTS = [

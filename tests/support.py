@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -85,6 +87,26 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+def stop_at_call(
+    patch: pytest.MonkeyPatch, owner: type, method: str, call: int, afterwards: bool = False
+) -> None:
+    """Raise ``Stopped`` just before, or just after, the method's call of the given number."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*args: object, **kwargs: object) -> None:
+        is_due = next(calls) == call
+        if afterwards or not is_due:
+            original(*args, **kwargs)
+        if is_due:
+            raise Stopped
+
+    patch.setattr(owner, method, interrupted)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """Return the plan as it stands: the adaptive final plan once ``rows`` have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
