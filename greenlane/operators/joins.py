@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenlane.functions.logic import known
 from greenlane.operators.skew import has_hot_key
 
 
@@ -27,16 +26,20 @@ def spread_join(
     Adaptive execution splits a skewed partition only if the join reads both sides straight from
     shuffles of its own. It gives up when the join shares its partitioning with an aggregation
     before it, or with a join or aggregation after it, which is the usual shape of a lookup.
-    A fresh copy of the key, made by ``greatest(key, key)``, joins the same rows but never shares.
+    A fresh copy of the key, made by ``greatest(key, NULL)``, joins the same rows but never shares.
 
     An inner join can be split on both sides. Left, semi and anti joins are split on the left
     only, so their right side should have few rows per key. Null keys match nothing.
     """
-    ours, theirs = ([f"_{side}_{key}" for key in keys] for side in ("left", "right"))
-    left = left.selectExpr("*", *(f"greatest({k}, {k}) AS {o}" for k, o in zip(keys, ours)))
-    right = right.where(known(*keys)).withColumnsRenamed(dict(zip(keys, theirs)))
-    same_key = F.expr(" AND ".join(f"{o} = greatest({t}, {t})" for o, t in zip(ours, theirs)))
-    return left.join(right, same_key if also is None else same_key & also, how).drop(*ours, *theirs)
+
+    def key_copies(side: str) -> list[str]:
+        return [f"greatest({key}, NULL) AS _{side}_{key}" for key in keys]
+
+    left = left.selectExpr("*", *key_copies("left"))
+    right = right.selectExpr(f"* EXCEPT ({', '.join(keys)})", *key_copies("right"))
+    same_key = F.expr(" AND ".join(f"_left_{key} = _right_{key}" for key in keys))
+    joined = left.join(right, same_key if also is None else same_key & also, how)
+    return joined.drop(*(f"_{side}_{key}" for side in ("left", "right") for key in keys))
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -176,7 +176,7 @@ def reception_windows(
     return days.select(
         "run_date",
         "cutoff_date",
-        received_from_cutoff(Window.unboundedFollowing).alias("window_rows"),
+        received_from_cutoff(Window.unboundedPreceding).alias("window_rows"),
         received_from_cutoff(Window.currentRow).alias("rows_by_run_date"),
         "received_rows",
     )

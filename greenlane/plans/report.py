@@ -37,8 +37,7 @@ from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.scratch import materialise
 
-RULE_TABLES = ("predictions", "intake", "leaves", "beneficiaries", "contracts", "actions")
-REPORT_TABLES = (*RULE_TABLES, "causes")
+REPORT_TABLES = (*rules.RULE_TABLES, "causes")
 
 # What is still needed of a received claim once the rules on it alone have been applied.
 SHORTLIST_COLUMNS = (*CLAIM_KEY, "form_code", "operator_name", "first_leave_id")
@@ -55,7 +54,7 @@ class Screening:
     """
 
     def __init__(self, claims: DataFrame, inputs: Inputs, run_date: Column, policy: Policy) -> None:
-        inputs.require(*RULE_TABLES)
+        inputs.require(*rules.RULE_TABLES)
         self.inputs = inputs
         self.run_date = run_date
         self.policy = policy

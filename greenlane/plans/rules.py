@@ -40,6 +40,9 @@ RULE_NAMES = (
 # The rules that judge a claim on its merits, whenever it was received.
 MERIT_RULES = tuple(name for name in RULE_NAMES if name != "recently_received")
 
+# The source tables that the rules read.
+RULE_TABLES = ("predictions", "intake", "leaves", "beneficiaries", "contracts", "actions")
+
 Rules = Mapping[str, Column]
 
 

@@ -18,7 +18,7 @@ from greenlane.plans.claims import (
 )
 from greenlane.plans.history import as_claims, as_leaves, judge_leaves
 from greenlane.plans.members import judge_members
-from greenlane.plans.rules import RULE_NAMES, pair_rules
+from greenlane.plans.rules import RULE_NAMES, RULE_TABLES, pair_rules
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
@@ -33,6 +33,7 @@ def judge_claims(
     stands for as many pairs as its column ``predictions`` says; summaries use that so that a claim
     repeated in both feeds does not cost the product of its repeats.
     """
+    inputs.require(*RULE_TABLES)
     claims = judge_intake(inputs.intake, run_date, policy)
     leaves = as_leaves(claims, inputs.leaves, policy, "left")
     claims = as_claims(judge_leaves(leaves, inputs.leaves, inputs, policy))

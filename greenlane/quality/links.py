@@ -47,6 +47,7 @@ def reference_integrity(spark: SparkSession, source: Source) -> DataFrame:
     uses of each key on both sides, so the check itself never multiplies rows.
     """
     inputs = load_inputs(spark, source)
+    inputs.require(*{table for link in LINKS for table in (link.child, link.parent)})
     uses = reduce(DataFrame.union, (_key_uses(inputs, *numbered) for numbered in enumerate(LINKS)))
     fan_outs = (
         uses.groupBy("link", "key")

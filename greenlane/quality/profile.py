@@ -43,6 +43,7 @@ def input_profile(spark: SparkSession, source: Source) -> DataFrame:
     ``surplus_rows`` is the number of the table's rows that exactly repeat another.
     """
     inputs = load_inputs(spark, source)
+    inputs.require(*SCHEMAS)
     statistics = [value_statistics(table, inputs.table(table)) for table in SCHEMAS]
     in_table = F.col("counted_table") == F.col("table_name")
     of_column = in_table & (F.col("counted_column") == F.col("column_name"))

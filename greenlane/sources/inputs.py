@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from os import PathLike
 
@@ -107,9 +108,9 @@ class Inputs:
         return self._opened[name]
 
     def require(self, *names: str) -> None:
-        """Open and check the tables now, so that a fault shows before any work is done."""
-        for name in names:
-            self.table(name)
+        """Open and check the tables now, side by side, so that a fault shows before any work."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.table, names))
 
     def replace(self, **frames: DataFrame) -> Inputs:
         """Return the same inputs with some tables exchanged."""
