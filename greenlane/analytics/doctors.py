@@ -21,28 +21,32 @@ def signed_claims(predictions: DataFrame) -> DataFrame:
 
 def top_issuing_doctors(spark: SparkSession, source: Source, places: int = 20) -> DataFrame:
     """Rank each month's doctors by their distinct claims, with the red and the self-issued ones."""
-    doctors = (
+    month_doctor = ["scored_month", "doctor_id"]
+    counts = (
         signed_claims(load_inputs(spark, source).predictions)
         .groupBy(month_start("scored_at").alias("scored_month"), "doctor_id", *CLAIM_KEY)
         .agg(F.some(F.col("model_signal") == codes.RED).alias("is_red"))
-        .groupBy("scored_month", "doctor_id")
+        .withColumn("is_self_issued", F.col("member_id") == F.col("doctor_id"))
+        .groupingSets([month_doctor, ["scored_month"]], *month_doctor)
         .agg(
             F.count("*").alias("claims"),
             F.count_if("is_red").alias("red_claims"),
-            F.count_if(F.col("member_id") == F.col("doctor_id")).alias("self_issued"),
+            F.count_if("is_self_issued").alias("self_issued"),
         )
     )
-    months = doctors.groupBy("scored_month").agg(F.sum("claims").alias("month_claims"))
-    top = top_per_group(doctors, ["scored_month"], [F.desc("claims"), "doctor_id"], places, "place")
-    return top.join(months, "scored_month").select(
+    # The month's total has no doctor. It sorts first, and so comes through the limit with them.
+    order = [F.desc("claims"), F.asc_nulls_first("doctor_id")]
+    top = top_per_group(counts, ["scored_month"], order, places + 1, "place")
+    month_claims = F.max("claims").over(Window.partitionBy("scored_month"))
+    return top.select(
         "scored_month",
-        "place",
+        (F.col("place") - 1).alias("place"),
         "doctor_id",
         "claims",
         "red_claims",
         "self_issued",
-        (F.col("claims") / F.col("month_claims")).alias("claim_share"),
-    )
+        (F.col("claims") / month_claims).alias("claim_share"),
+    ).where(known("doctor_id"))
 
 
 def doctor_shopping(

@@ -40,8 +40,8 @@ THRESHOLDS = {
 # A doctor's record counts once it has this many decided leaves.
 MIN_DOCTOR_RECORD = 10
 
-# Rules are ranked by the adverse rate that they reach at least, at this many standard errors.
-CAUTION = 3.0
+# A rule must catch more adverse claims than chance would, by this many standard deviations.
+MIN_SIGNIFICANCE = 2.5
 
 Rule = Sequence[str]
 
@@ -87,9 +87,14 @@ def conditions_met() -> Column:
 def learn_rules(profiles: DataFrame, max_rules: int, min_claims: int) -> list[Rule]:
     """Cover ``profiles``: arrays of ``conditions``, with counts of ``claims`` and of ``adverse``.
 
-    Learning stops early when no rule is left that surely beats the overall adverse rate.
+    The best rule is the one whose adverse rate lies most significantly above the overall rate,
+    which favours neither tiny nor sweeping rules.
     """
     base_rate = profiles.select(F.try_divide(F.sum("adverse"), F.sum("claims"))).first()[0]
+    by_chance = F.col("claims") * F.lit(base_rate)
+    significance = F.try_divide(
+        F.col("adverse") - by_chance, F.sqrt(by_chance * (1 - F.lit(base_rate)))
+    )
     rules: list[Rule] = []
     while len(rules) < max_rules:
         # Pairing a condition with itself gives the rules of one condition.
@@ -99,9 +104,8 @@ def learn_rules(profiles: DataFrame, max_rules: int, min_claims: int) -> list[Ru
             .withColumn("other", F.explode(onward))
             .groupBy("one", "other")
             .agg(F.sum("claims").alias("claims"), F.sum("adverse").alias("adverse"))
-            .withColumn("sure_rate", _wilson_lower_bound(F.col("adverse"), F.col("claims")))
-            .where((F.col("claims") >= min_claims) & (F.col("sure_rate") > F.lit(base_rate)))
-            .orderBy(F.desc("sure_rate"), F.col("one") != F.col("other"), "one", "other")
+            .where((F.col("claims") >= min_claims) & (significance >= MIN_SIGNIFICANCE))
+            .orderBy(significance.desc(), F.col("one") != F.col("other"), "one", "other")
             .first()
         )
         if best is None:
@@ -172,8 +176,3 @@ def screening_rule_discovery(
 
 def _catches(rule: Rule) -> Column:
     return all_of(F.array_contains("conditions", condition) for condition in rule)
-
-
-def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
-    spread = CAUTION * F.sqrt(hits / trials * (trials - hits) + CAUTION**2 / 4)
-    return (hits + CAUTION**2 / 2 - spread) / (trials + CAUTION**2)

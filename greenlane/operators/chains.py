@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.operators.ordering import SLICE, with_slices
-from greenlane.sources.scratch import checkpoint
+from greenlane.sources.scratch import materialise
 
 
 def chain_distances(
@@ -80,15 +80,15 @@ def _sweep(nodes: DataFrame) -> DataFrame:
 
 
 def _sweep_in_slices(nodes: DataFrame) -> DataFrame:
-    swept = checkpoint(_sweep(with_slices(nodes, ["key"], ["id"])))
+    swept = materialise(_sweep(with_slices(nodes, ["key"], ["id"])))
     spans = swept.groupBy("key").agg((F.min(SLICE) < F.max(SLICE)).alias("is_cut"))
-    cut_keys = checkpoint(spans.where("is_cut"))
+    cut_keys = materialise(spans.where("is_cut"))
     unsettled = keep_keys(swept, cut_keys, ["key"])
     while True:
-        unsettled = checkpoint(_inherit_from_earlier_slices(unsettled))
+        unsettled = materialise(_inherit_from_earlier_slices(unsettled))
         if unsettled.where("improved").isEmpty():
             return exclude_keys(swept, cut_keys, ["key"]).union(unsettled.drop("improved"))
-        unsettled = checkpoint(_sweep(unsettled.drop("improved").repartition("key", SLICE)))
+        unsettled = materialise(_sweep(unsettled.drop("improved").repartition("key", SLICE)))
 
 
 def _inherit_from_earlier_slices(nodes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenlane.operators.joins import spread_join
-from greenlane.sources.scratch import checkpoint
+from greenlane.sources.scratch import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of non-null nodes; direction, repeats and loops do not matter.
     """
     one, other = edges.columns
-    links = checkpoint(_as_links(edges.select(F.greatest(one, other), F.least(one, other))))
+    links = materialise(_as_links(edges.select(F.greatest(one, other), F.least(one, other))))
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialise(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

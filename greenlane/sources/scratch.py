@@ -48,7 +48,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which lasts for this run.
 
     Unlike a checkpoint, that tells Spark their true size before it plans the next join. If they
-    turn out to be small enough to broadcast, the other side is not shuffled at all.
+    turn out to be small enough to broadcast, the other side is not shuffled at all. Loops of
+    self-joins need this too: a checkpoint keeps the size estimate, which squares with every join
+    until planning stalls.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "interim")

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from greenlane.sources.files import Folder
 from greenlane.sources.inputs import Inputs, Source, load_inputs, parquet_path
 from greenlane.sources.schemas import SCHEMAS
 from greenlane.sources.scratch import scratch_folder
@@ -34,5 +35,6 @@ def replay(
     else:
         folder = scratch_folder(spark, f"{table}-feed")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        Folder(spark, folder).remove_at_exit()
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_feed(spark, table, folder, math.ceil(files / batches))

@@ -54,17 +54,20 @@ def test_chains_match_a_breadth_first_search(spark, many_slices, split):
     assert chains_of(spark, rows, split) == expected
 
 
-def test_a_chain_of_thousands_is_followed_to_its_end(spark):
+@pytest.mark.parametrize("split", [False, True])
+def test_a_chain_of_thousands_is_followed_to_its_end(spark, many_slices, split):
     rows = [(node, 1, node, node, node == 0) for node in range(25_000)]
-    assert chains_of(spark, rows, split=False) == Counter((n, 1, n, 0) for n in range(1, 25_000))
+    assert chains_of(spark, rows, split) == Counter((n, 1, n, 0) for n in range(1, 25_000))
 
 
-def test_components_of_a_long_path_a_hub_and_loose_pairs(spark):
-    path = random.Random(6).sample(range(100), 100)
-    edges = [*pairwise(path), *((999, spoke) for spoke in range(200, 400)), (-2, -1), (-1, -2)]
-    expected = {node: 0 for node in range(1, 100)} | {node: 200 for node in range(201, 400)}
-    roots = connected_components(frame(spark, [*edges, (500, 500)], "a long, b long"))
-    assert sorted(tuples(roots)) == sorted((expected | {999: 200, -1: -2}).items())
+def test_components_of_long_paths_a_hub_and_loose_pairs(spark):
+    shuffled, ordered = random.Random(6).sample(range(100), 100), range(1000, 6000)
+    spokes = range(200, 400)
+    edges = [*pairwise(shuffled), *pairwise(ordered), *((999, spoke) for spoke in spokes)]
+    edges += [(-2, -1), (-1, -2), (500, 500)]
+    components = map(sorted, [shuffled, ordered, [*spokes, 999], [-2, -1]])
+    expected = Counter((node, root) for root, *others in components for node in others)
+    assert bag(connected_components(frame(spark, edges, "a long, b long"))) == expected
 
 
 def test_risk_spread_matches_twenty_plain_iterations(spark):
