@@ -57,14 +57,17 @@ class Call:
 
     @property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
+        """The session, started on first use."""
+        return SparkSession.getActiveSession() or build_session(settings=self.settings.spark)
 
     @property
     def inputs(self) -> Inputs:
+        """The source tables."""
         return self.settings.inputs(self.spark)
 
     @property
     def run_date(self) -> date:
+        """The day to screen for."""
         return self.options.run_date or self.options.run_time.date()
 
     def folder(self, name: str) -> str:

@@ -1,14 +1,21 @@
+WITH decided AS (
+    SELECT
+        dx_code,
+        max_days,
+        days_requested::BIGINT - max_days AS excess,
+        (decision_code IN (2, 4))::INT AS adverse
+    FROM {{capped_intake}} i
+    JOIN leaves l ON l.leave_id = i.first_leave_id
+)
 SELECT
     dx_code,
     max_days,
-    count(*) FILTER (within_diagnosis_cap) AS within_cap,
-    avg((decision_code IN (2, 4))::INT) FILTER (within_diagnosis_cap) AS within_cap_rate,
-    count(*) FILTER (days_requested - max_days BETWEEN 1 AND 3) AS just_over,
-    avg((decision_code IN (2, 4))::INT) FILTER (days_requested - max_days BETWEEN 1 AND 3)
-        AS just_over_rate,
-    count(*) FILTER (days_requested - max_days > 3) AS far_over,
-    avg((decision_code IN (2, 4))::INT) FILTER (days_requested - max_days > 3) AS far_over_rate
-FROM {{capped_intake}} i
-JOIN leaves l ON l.leave_id = i.first_leave_id
-WHERE max_days IS NOT NULL AND days_requested IS NOT NULL AND decision_code IS NOT NULL
+    count(*) FILTER (excess <= 0) AS within_cap,
+    avg(adverse) FILTER (excess <= 0) AS within_cap_rate,
+    count(*) FILTER (excess BETWEEN 1 AND 3) AS just_over,
+    avg(adverse) FILTER (excess BETWEEN 1 AND 3) AS just_over_rate,
+    count(*) FILTER (excess > 3) AS far_over,
+    avg(adverse) FILTER (excess > 3) AS far_over_rate
+FROM decided
+WHERE excess IS NOT NULL AND adverse IS NOT NULL
 GROUP BY dx_code, max_days

@@ -33,6 +33,7 @@ class Settings:
         tables: The layout of each source table there.
         output: The folder in which each job keeps its results, under a name of its own.
         policy: The limits and options of the rules.
+        spark: Spark settings that take precedence over the recommended ones.
     """
 
     source: str | None = None
@@ -40,6 +41,7 @@ class Settings:
     tables: Mapping[str, Layout] = field(default_factory=dict)
     output: str | None = None
     policy: Policy = field(default_factory=Policy)
+    spark: Mapping[str, str] = field(default_factory=dict)
 
     def inputs(self, spark: SparkSession) -> Inputs:
         """Open the source tables."""

@@ -57,6 +57,13 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._write(rows, number, whole=True)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load of well-sized files, under the number of its latest."""
+        loads = self._live_loads()
+        if len(loads) > 1:
+            rows = self.read().hint("rebalance", *self.partition_by)
+            self._write_folder(rows, loads[-1].number, whole=True)
+
     def has_load(self, number: int) -> bool:
         """Whether the load ``number`` is complete."""
         return number in self._loads()
@@ -73,7 +80,8 @@ class StoredTable:
             load = Load(int(match["number"]), match["extent"] == "whole", self.folder / match[0])
             if match[0] in self._complete or load.folder.is_complete():
                 self._complete.add(match[0])
-                loads.setdefault(load.number, load)
+                # A compacted load sorts after the one whose number it shares, and replaces it.
+                loads[load.number] = load
         return loads
 
     def _live_loads(self, before: int | None = None) -> list[Load]:
@@ -95,8 +103,12 @@ class StoredTable:
         loads = self._loads()
         if number is None:
             number = max(loads, default=-1) + 1
-        if number in loads:
-            return
+        if number not in loads:
+            self._write_folder(rows, number, whole, subfolders)
+
+    def _write_folder(
+        self, rows: DataFrame, number: int, whole: bool, subfolders: Iterable[str] = ()
+    ) -> None:
         extent = "whole" if whole else "part"
         target = self.folder / f"{LOAD}={number:016d}-{extent}-{uuid.uuid4().hex[:12]}"
         for name in subfolders:
@@ -108,8 +120,8 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, in which a load inserts new keys and updates known ones.
 
-    A load holds only the rows that changed. After ``max_loads`` of them the next also takes over
-    all other rows, so that a read never has more than that many versions of a key to choose from.
+    A load holds only the rows that changed. Beyond ``max_loads`` of them the table is compacted,
+    so that a read never has more than that many versions of a key to choose from.
     """
 
     def __init__(
@@ -147,13 +159,9 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store ``rows``, which hold each key once at most."""
-        loads = self._live_loads()
-        if len(loads) < self.max_loads:
-            self.append(rows, number)
-            return
-        # Stored loads begin with a digit, so this one sorts after them all.
-        newest = rows.select(*self.schema.names, F.lit("newest").alias(LOAD))
-        self.replace(self._latest(self._scan(load.folder for load in loads).union(newest)), number)
+        self.append(rows, number)
+        if len(self._live_loads()) > self.max_loads:
+            self.compact()
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))

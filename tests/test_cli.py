@@ -5,11 +5,16 @@ import pytest
 from greenlane.catalog import QUERIES
 from greenlane.cli import main
 from greenlane.errors import SettingError
+from greenlane.jobs.backfill import history_table
+from greenlane.jobs.current_verdicts import CurrentVerdicts
+from greenlane.jobs.ledger import SentLedger
+from greenlane.jobs.worklists import Worklists
 from greenlane.policy import Corrections, Policy
+from greenlane.quality.quarantine import SortedLeaves
 from greenlane.settings import load_settings
 from greenlane.sources.inputs import Layout
 from greenlane.streaming.intake_counts import IntakeCounts
-from tests.claims import claim, together
+from tests.claims import claim, leave_of, together
 from tests.support import tuples, write_tables
 
 # The address and the credentials are made up for the test.
@@ -107,6 +112,30 @@ def test_a_stream_catches_up_with_its_feed(spark, source, tmp_path):
     assert tuples(counts.select("intake_rows", "total_days")) == [(2, 12)]
 
 
+@pytest.mark.parametrize(
+    ("command", "folder", "open_table"),
+    [
+        ("backfill", "history", history_table),
+        ("worklists", "worklists", Worklists),
+        ("ledger", "ledger", SentLedger),
+        ("verdicts", "verdicts", CurrentVerdicts),
+        ("quarantine", "leaves", lambda *place: SortedLeaves(*place).table),
+    ],
+)
+def test_a_job_fills_its_table(spark, source, tmp_path, command, folder, open_table):
+    main([command, "--source", source, "--output", str(tmp_path), "--run-date", "2024-01-29"])
+    assert open_table(spark, f"{tmp_path}/{folder}").read().count() == 2
+
+
+def test_a_trained_model_scores_the_undecided_leaves_of_a_later_run(spark, source, tmp_path):
+    model, saved = str(tmp_path / "model"), str(tmp_path / "saved")
+    later = together(claim(1), claim(3, leave={"decision_code": None}))
+    main(["train", model, "--source", source])
+    main(["score", model, "--source", write_tables(tmp_path / "later", **later), "--save", saved])
+    ((leave_id, p_adverse),) = tuples(spark.read.parquet(saved))
+    assert leave_id == leave_of(3) and 0 < p_adverse < 0.5
+
+
 def test_every_query_is_listed_with_what_it_does(capsys):
     main(["queries"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -60,10 +60,21 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, tmp_path, rows):
         table.upsert(rows(*load.items()))
         expected |= load
         assert sorted(tuples(table.read()), key=repr) == sorted(expected.items(), key=repr)
-    assert len(table.unused_folders()) == 2
+    assert len(list(tmp_path.iterdir())) - len(table.unused_folders()) == 2
     assert tuples(table.read(matching=rows(("a", 0), ("a", 1)).select("k"))) == [("a", 2)]
 
 
+def test_a_compacted_table_needs_no_earlier_load_and_knows_its_latest(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path, SCHEMA, partition_by=["k"])
+    for number in range(3):
+        table.append(rows(("a", number)), number)
+    table.compact()
+    table.append(rows(("a", 2)), number=2)
+    assert sorted(tuples(table.read())) == [("a", 0), ("a", 1), ("a", 2)]
+    assert len(table.read().inputFiles()) == 1
+    assert len(table.unused_folders()) == 3
+
+
 def test_replacing_dates_touches_no_others_and_can_empty_one(spark, tmp_path):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     table = DatedTable(spark, tmp_path, schema_of(day=DATE, v=BIGINT), "day")
