@@ -60,7 +60,7 @@ def _sweep(nodes: DataFrame) -> DataFrame:
         current_key, best_into = None, {}
         for batch in batches:
             distances, origins = [], []
-            rows = zip(*(column.to_pylist() for column in batch.columns))
+            rows = zip(*(c.to_pandas(integer_object_nulls=True).tolist() for c in batch.columns))
             for key, node, start_day, next_day, is_origin, distance, origin, *_ in rows:
                 if key != current_key:
                     current_key, best_into = key, {}

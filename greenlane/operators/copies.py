@@ -15,12 +15,19 @@ def tally(rows: DataFrame, *columns: Column | str, name: str = "copies") -> Data
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
-def repeat_rows(rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, clustered_by: str | None = None, number: str | None = None
+) -> DataFrame:
     """Undo ``tally``: give each row as many times as its positive ``copies`` says.
 
     A large count is first cut into chunks that are dealt out to all tasks, so no task writes out
-    a huge group of copies alone. With ``clustered_by``, each task gets few different values of
-    that column, so that a write partitioned by it makes few files.
+    a huge group of copies alone.
+
+    Args:
+        rows: The tallied rows.
+        clustered_by: Give each task few different values of this column, so that a write
+            partitioned by it makes few files.
+        number: Add a column of this name that numbers each row's copies from 0.
     """
     copies = F.col("copies")
     offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
@@ -30,6 +37,7 @@ def repeat_rows(rows: DataFrame, clustered_by: str | None = None) -> DataFrame:
         chunks = chunks.repartitionByRange(tasks, clustered_by, F.xxhash64(*chunks.columns))
     else:
         chunks = chunks.repartition(tasks)
-    chunk_size = F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    repeated = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
-    return repeated.drop("copies", "_offset", "_copy")
+    last = F.least(F.col("_offset") + COPIES_PER_CHUNK, copies) - 1
+    numbers = F.explode(F.sequence("_offset", last))
+    repeated = chunks.withColumn(number or "_number", numbers)
+    return repeated.drop("copies", "_offset", "_number")

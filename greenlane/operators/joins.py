@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenlane.operators.skew import has_hot_key
 
 
 def spread_join(
@@ -50,15 +49,3 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def exclude_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose key occurs in ``unwanted``. As with ``NOT EXISTS``, null keys stay."""
     return spread_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
-
-
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a table that may have any number of rows per key.
-
-    The right side of a left join cannot be split. If it has a hot key, the matches come from an
-    inner join instead, and the unmatched rows are added to them.
-    """
-    if not has_hot_key(keys, right):
-        return spread_join(left, right, keys, "left")
-    unmatched = exclude_keys(left, right, keys)
-    return spread_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)

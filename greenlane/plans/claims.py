@@ -11,7 +11,8 @@ from greenlane import codes
 from greenlane.functions.claims import diagnosis_cap, display_folio, final_signal, joined_key
 from greenlane.functions.logic import all_of, known
 from greenlane.operators.copies import tally
-from greenlane.operators.joins import fan_out_join, keep_keys, spread_join
+from greenlane.operators.fan_out import fan_out_join
+from greenlane.operators.joins import keep_keys, spread_join
 from greenlane.plans import rules
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
@@ -105,7 +106,9 @@ def scored_claims(spark: SparkSession, source: Source) -> DataFrame:
         F.to_date("received_at").alias("received_date"),
         "reviewer",
     )
-    scored = inputs.predictions.withColumn("match_key", joined_key())
+    scored = inputs.predictions.select(
+        joined_key().alias("match_key"), "folio_no", "member_id", "model_signal"
+    )
     return fan_out_join(scored, received, ["match_key"]).select(
         "folio_no",
         "member_id",

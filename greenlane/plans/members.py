@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from greenlane.functions.dates import month_boundaries, month_number
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.copies import tally
-from greenlane.operators.joins import fan_out_join
+from greenlane.operators.fan_out import fan_out_join
 from greenlane.plans.rules import enough_tenure
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
@@ -92,8 +92,9 @@ def claim_tenure(
     force or not, and a claim without any still has a row.
     """
     inputs = load_inputs(spark, source)
-    combinations = fan_out_join(inputs.intake, inputs.beneficiaries, ["member_id"])
-    combinations = fan_out_join(combinations, inputs.contracts, ["member_id"])
+    combinations = inputs.intake.select("folio_no", "member_id")
+    for records in (inputs.beneficiaries, inputs.contracts.drop("valid_to")):
+        combinations = fan_out_join(combinations, records, ["member_id"])
     months = credit() + month_boundaries("valid_from", F.lit(run_date))
     return combinations.select(
         "folio_no",

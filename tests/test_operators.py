@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from greenlane.operators import fan_out
 from greenlane.operators.asof import asof_join
 from greenlane.operators.copies import COPIES_PER_CHUNK, repeat_rows, tally
 from greenlane.operators.intervals import gaps_between, merge_intervals
-from greenlane.operators.joins import exclude_keys, fan_out_join, keep_keys, spread_join
+from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.operators.ordering import first_per_group, running_totals, with_previous
 from greenlane.operators.overlaps import Periods, cut_into_pieces, find_overlapped
 from greenlane.operators.quantiles import exact_quantiles
@@ -194,15 +195,33 @@ def test_joins_are_split_between_aggregations_on_their_own_key(spark):
     assert physical_plan(hottest).count("Join(skew=true)") == 2
 
 
-def test_left_join_is_split_on_a_hot_right_side(spark):
-    left = frame(spark, [(0,), (0,), (1,), (3,), (None,)], "k long")
-    right = hot_rows(spark, 300_000).select("k", F.xxhash64("id").alias("noise"))
-    with session_settings(spark, AS_IF_LARGE):
-        joined = fan_out_join(left, right, ["k"])
-        counts = joined.groupBy("k").agg(F.count("*"), F.max("noise").isNotNull())
-        found = set(map(tuple, counts.collect()))
-    assert found == {(0, 200_000, True), (1, 1, True), (3, 1, False), (None, 1, False)}
-    assert "Join(skew=true)" in physical_plan(counts)
+@pytest.mark.parametrize("cell_side", [1, 7, 1000])
+def test_fan_out_gives_each_combination_once(spark, monkeypatch, cell_side):
+    monkeypatch.setattr(fan_out, "CELL_SIDE", cell_side)
+    dice = random.Random(9)
+
+    def side(own_key):
+        choices = [0, 0, own_key, None]
+        return [(dice.choice([*choices, n % 20]), dice.choice([1, 2, None])) for n in range(150)]
+
+    ours, theirs = side(-1), side(-2)
+    expected = Counter(
+        (key, value, match)
+        for key, value in ours
+        for match in [w for k, w in theirs if k == key and k is not None] or [None]
+    )
+    sides = frame(spark, ours, "k long, v int"), frame(spark, theirs, "k long, w int")
+    assert bag(fan_out.fan_out_join(*sides, ["k"])) == expected
+
+
+@pytest.mark.parametrize(("ours", "theirs"), [(4000, 4000), (2, 200_000)])
+def test_fan_out_of_one_key_is_shared_by_all_tasks(spark, ours, theirs):
+    left, right = (hot_rows(spark, 3 * count).select("k") for count in (ours, theirs))
+    joined = fan_out.fan_out_join(left, right, ["k"])
+    counts = tuples(tally(joined, F.spark_partition_id(), F.col("k") == 0))
+    per_task = [rows for _, is_hot, rows in counts if is_hot]
+    assert sum(per_task) == ours * theirs
+    assert max(per_task) < sum(per_task) / 3
 
 
 def test_first_per_group_is_reduced_before_the_shuffle(spark):

@@ -4,7 +4,7 @@ import pytest
 
 from greenlane.catalog import QUERIES
 from greenlane.definitions import definition_files, sql_definition
-from greenlane.operators import skew
+from greenlane.operators import fan_out, skew
 from tests.support import assert_same_table, run_duckdb
 
 DEFINED = sorted(QUERIES.keys() & definition_files().keys())
@@ -38,6 +38,8 @@ def test_query_matches_its_definition(spark, request, name, tables):
 @pytest.mark.parametrize("name", SKEW_AWARE)
 def test_the_plan_for_a_hot_key_gives_the_same_rows(spark, messy, many_slices, monkeypatch, name):
     monkeypatch.setattr(skew, "estimate_group_sizes", lambda *_: (10**12, 10**12))
+    monkeypatch.setattr(fan_out, "HARMLESS_MATCHES", 1)
+    monkeypatch.setattr(fan_out, "CELL_SIDE", 3)
     expected = run_duckdb(sql_definition(name), messy)
     assert_same_table(QUERIES[name](spark, messy).toArrow(), expected)
 
