@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from greenlane.errors import SettingError
+from greenlane.sources.files import Folder
 from greenlane.sources.stored import KeyedTable, StoredTable
 
 
@@ -40,11 +42,15 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as "1 minute", go on."""
+        progress = Folder(self.spark, self.folder) / "checkpoint"
+        if self.table.folder.exists() and not progress.exists():
+            # Batches would be numbered from 0 again, and the tables would ignore them all.
+            raise SettingError(f"{self.folder} holds results but no checkpoint; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .foreachBatch(self.process)
             .start()

@@ -94,6 +94,7 @@ def test_database_settings_are_checked_before_connecting(spark):
 
 
 def test_sql_keeps_its_column_names_and_binds_its_parameters(spark, inputs):
+    # A made-up injection attempt, which must be compared as plain text.
     hostile = "x' OR '1' = '1"
     moment = datetime(2023, 9, 3, 0, 30)
     statement = "SELECT count(*) AS `How many`, :at AS at FROM Intake WHERE operator_name = :name"

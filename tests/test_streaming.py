@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from greenlane.definitions import sql_definition
+from greenlane.errors import SettingError
 from greenlane.sources.inputs import load_inputs
 from greenlane.sources.stored import StoredTable
 from greenlane.streaming.bursts import DoctorBursts
@@ -67,6 +68,13 @@ def test_a_stop_loses_and_doubles_nothing(
     assert_same_table(result, run_duckdb(sql_definition(definition), messy))
 
 
+def test_results_without_their_checkpoint_are_refused(spark, messy, tmp_path):
+    job = IntakeCounts(spark, str(tmp_path))
+    job.table.append(job.read(), number=0)
+    with pytest.raises(SettingError, match="no checkpoint"):
+        job.start(replay(spark, messy, "intake"))
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, messy, tmp_path):
     load_inputs(spark, messy).intake.repartition(6).write.parquet(f"{tmp_path}/intake.parquet")
     query = IntakeCounts(spark, f"{tmp_path}/job").start(replay(spark, str(tmp_path), "intake"))
