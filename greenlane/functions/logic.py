@@ -7,7 +7,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def constant(value: object, data_type: T.DataType | str) -> Column:
     """A literal of nested lists and dictionaries, which Spark parses once while it plans."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def spread_join(
     left: DataFrame,
     right: DataFrame,

@@ -30,6 +30,11 @@ class Folder:
     def _store(self) -> JavaObject:
         return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The full address, which means the same to programs that lack the session's settings."""
+        return self._store.makeQualified(self._location).toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
@@ -52,6 +57,14 @@ class Folder:
         if not self._store.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")
 
+    def write_file(self, content: bytes) -> None:
+        """Store a small file under this path, which must be unused."""
+        stream = self._store.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, target: Folder) -> None:
         """Give the folder another, unused name."""
         if not self._store.rename(self._location, target._location):

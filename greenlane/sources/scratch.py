@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,16 +45,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which lasts for this run.
 
     Unlike a checkpoint, that tells Spark their true size before it plans the next join. If they
     turn out to be small enough to broadcast, the other side is not shuffled at all. Loops of
     self-joins need this too: a checkpoint keeps the size estimate, which squares with every join
-    until planning stalls.
+    until planning stalls. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "interim")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
