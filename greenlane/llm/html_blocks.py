@@ -51,6 +51,7 @@ _HEADER_WORDS = _names("head header")
 _CONTENT_WORDS = _names("article content entry main post story")
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that tell of an element's topic or layout, not of its part in the page.
 _INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -93,8 +94,9 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """Return a page's visible blocks, and all its elements, in page order. Any string is a page."""
     reader = _BlockReader()
-    # Browsers read a marked section as a comment, whereas the parser refuses unknown ones.
-    reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("<![", "<!_["))
+    # The parser refuses overlong numbers and unknown marked sections, both of which browsers take.
+    html = _LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_[")
+    reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     reader.close()
     reader.end_block()
     return reader.blocks, reader.elements

@@ -1,8 +1,8 @@
 """Quality by rules: plain counts first, then a band of perplexities for each language.
 
 A perplexity far above the usual one marks gibberish, and one far below marks boilerplate. It is
-taken per letter: every character costs, but only the letters and the end of the text share the cost.
-Otherwise a text could look fluent by being padded with predictable symbols.
+taken per letter: every character costs, but only the letters and the end of the text share the
+cost. Otherwise a text could look fluent by being padded with predictable symbols.
 """
 
 from __future__ import annotations
@@ -98,8 +98,8 @@ def text_counts(strings: pa.Array) -> dict[str, np.ndarray]:
     """Return the ``COUNTS`` of each text, whose words are parted by ASCII white space.
 
     They are its words, their code points, the symbols of markup, the lines with a word that equal
-    an earlier line, and the words inside a window that occurs more than once. ``n_letters`` follows,
-    and takes every character beyond ASCII for a letter.
+    an earlier line, and the words inside a window that occurs more than once. ``n_letters``
+    follows, and takes every character beyond ASCII for a letter.
     """
     texts = Texts.of(strings)
     words = texts.runs(NOT_WHITE_SPACE)
