@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from greenlane.functions.logic import total
 from greenlane.operators.scenarios import summarise_scenarios
 from greenlane.sources.inputs import Source, load_inputs
-from greenlane.sources.schemas import SCHEMAS
+from greenlane.sources.schemas import SOURCE_SCHEMAS
 
 WHOLE_ROW = "*"
 
@@ -43,14 +43,14 @@ def input_profile(spark: SparkSession, source: Source) -> DataFrame:
     ``surplus_rows`` is the number of the table's rows that exactly repeat another.
     """
     inputs = load_inputs(spark, source)
-    inputs.require(*SCHEMAS)
-    statistics = [value_statistics(table, inputs.table(table)) for table in SCHEMAS]
+    inputs.require(*SOURCE_SCHEMAS)
+    statistics = [value_statistics(table, inputs.table(table)) for table in SOURCE_SCHEMAS]
     in_table = F.col("counted_table") == F.col("table_name")
     of_column = in_table & (F.col("counted_column") == F.col("column_name"))
     of_whole_rows = in_table & (F.col("counted_column") == WHOLE_ROW)
     return summarise_scenarios(
         reduce(DataFrame.union, statistics),
-        [(table, column) for table, schema in SCHEMAS.items() for column in schema.names],
+        [(table, column) for table, schema in SOURCE_SCHEMAS.items() for column in schema.names],
         "table_name string, column_name string",
         total("rows", where=of_column).alias("row_count"),
         total("nulls", where=of_column).alias("null_count"),

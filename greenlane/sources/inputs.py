@@ -45,7 +45,7 @@ def _source_table(name: str) -> property:
 
 
 class Inputs:
-    """The eight source tables, wherever they are kept. A job opens only those that it reads."""
+    """The source tables and logs, wherever they are kept. A job opens only those that it reads."""
 
     leaves = _source_table("leaves")
     intake = _source_table("intake")
@@ -55,6 +55,9 @@ class Inputs:
     beneficiaries = _source_table("beneficiaries")
     contracts = _source_table("contracts")
     actions = _source_table("actions")
+    leave_changes = _source_table("leave_changes")
+    contract_arrivals = _source_table("contract_arrivals")
+    beneficiary_arrivals = _source_table("beneficiary_arrivals")
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = open_table

@@ -1,7 +1,7 @@
-"""The declared schemas of the eight source tables, and of the report.
+"""The declared schemas of the eight source tables, of their three logs, and of the report.
 
-Only ``leaves.leave_id`` is trusted to be present and unique. Any other value may be null, any
-other row may come twice, and any link between tables may lead nowhere.
+Only ``leaves.leave_id`` and ``leave_changes.change_id`` are trusted to be present and unique. Any
+other value may be null, any other row may come twice, and any link between tables may lead nowhere.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([*schema, *schema_of(**columns)])
 
 
-SCHEMAS = {
+SOURCE_SCHEMAS = {
     "leaves": schema_of(
         leave_id=BIGINT,
         member_id=BIGINT,
@@ -76,6 +76,24 @@ SCHEMAS = {
     "actions": schema_of(member_id=BIGINT, action_code=INT, recorded_at=TIME),
 }
 
+# The columns of a leave that change over time.
+LEAVE_STATE = {
+    "decision_code": INT,
+    "status_code": INT,
+    "approved_from": DATE,
+    "approved_to": DATE,
+    "cause_code": BIGINT,
+}
+
+# In a log, ``known_at`` is the moment from which a run could see the row.
+LOG_SCHEMAS = {
+    "leave_changes": schema_of(change_id=BIGINT, leave_id=BIGINT, known_at=TIME, **LEAVE_STATE),
+    "contract_arrivals": extended(SOURCE_SCHEMAS["contracts"], known_at=TIME),
+    "beneficiary_arrivals": extended(SOURCE_SCHEMAS["beneficiaries"], known_at=TIME),
+}
+
+SCHEMAS = SOURCE_SCHEMAS | LOG_SCHEMAS
+
 REPORT_SCHEMA = schema_of(
     member_id=BIGINT,
     folio=TEXT,

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenlane.errors import SourceError
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.schemas import SCHEMAS
 
@@ -34,11 +37,21 @@ def run_sql(
     the text mentions are opened, and the session's own views are left as they were.
     """
     arguments = {name: _argument(value) for name, value in (parameters or {}).items()}
+    unreadable: dict[str, SourceError] = {}
     with ExitStack() as views:
-        for name in SCHEMAS:
-            if name in statement.lower():
+        for name in SCHEMAS.keys() & re.findall(r"\w+", statement.lower()):
+            try:
                 views.enter_context(_named_view(spark, name, inputs.table(name)))
-        return spark.sql(statement, args=arguments)
+            except SourceError as error:
+                # The word may as well be an alias or part of a text, which only Spark can tell.
+                unreadable[f"`{name}`"] = error
+        try:
+            return spark.sql(statement, args=arguments)
+        except AnalysisException as error:
+            relation = (error.getMessageParameters() or {}).get("relationName", "").lower()
+            if relation in unreadable:
+                raise unreadable[relation] from error
+            raise
 
 
 def sql_over_inputs(

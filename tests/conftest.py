@@ -10,6 +10,12 @@ from tests.messy_tables import messy_tables
 from tests.support import session_settings, write_tables
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
@@ -39,13 +45,13 @@ def many_slices(spark):
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Realistic tables with some twenty thousand leaves."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     """Ten times as many, which is enough to measure a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -81,7 +81,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     claims += claims[:3] * 8
     leave_ids = [leave["leave_id"] for leave in leaves] + [9998, 9999]
     causes = [(1, "b", "x"), (1, "a", "y"), (2, "c", None), (2, "c", None), (3, None, "x")]
-    return {
+    tables = {
         "leaves": dice.with_nulls(leaves, keep="leave_id"),
         "intake": dice.spoil([_received(dice, claims, leave_ids) for _ in range(700)]),
         "predictions": dice.spoil([_prediction(dice, claims) for _ in range(800)]),
@@ -94,6 +94,32 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "contracts": dice.spoil([_contract(dice) for _ in range(260)]),
         "actions": dice.spoil([_action(dice) for _ in range(60)]),
     }
+    changes = [change for leave in leaves for change in _changes(dice, leave)]
+    return tables | {
+        "leave_changes": [row | {"change_id": n} for n, row in enumerate(dice.spoil(changes))],
+        "contract_arrivals": _arrivals(dice, tables["contracts"]),
+        "beneficiary_arrivals": _arrivals(dice, tables["beneficiaries"]),
+    }
+
+
+def _changes(dice: Dice, leave: dict) -> list[dict]:
+    opening = leave | {"decision_code": None, "known_at": dice.mostly(MOMENTS[0], dice.moment())}
+    later = (
+        {
+            "decision_code": dice.choice([None, 1, 1, 2, 4]),
+            "approved_to": leave["approved_to"] + timedelta(dice.mostly(0, -1, 3)),
+            "known_at": dice.moment() + timedelta(hours=dice.choice([0, 7])),
+        }
+        for _ in range(dice.randrange(5))
+    )
+    return [opening, *(leave | change for change in later)]
+
+
+def _arrivals(dice: Dice, rows: list[dict]) -> list[dict]:
+    def arrival() -> datetime:
+        return dice.choice([MOMENTS[0], MOMENTS[0], dice.moment() + timedelta(hours=7)])
+
+    return dice.with_nulls([row | {"known_at": arrival()} for row in rows])
 
 
 def _leave(dice: Dice, leave_id: int) -> dict:

@@ -26,8 +26,13 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Turn rows of values for the named columns into dictionaries."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all eight source tables; those not given are empty."""
+    """Write all source tables and logs; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -35,7 +40,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def inputs_of(spark: SparkSession, **tables: list[dict]) -> Inputs:
-    """Build all eight source tables in memory; those not given are empty."""
+    """Build all source tables and logs in memory; those not given are empty."""
     return Inputs(
         lambda name: spark.createDataFrame(arrow_table(name, tables.get(name, [])), SCHEMAS[name])
     )

@@ -112,6 +112,14 @@ def test_sql_leaves_the_sessions_views_alone(spark, inputs):
     spark.catalog.dropTempView("causes")
 
 
+def test_sql_needs_only_the_tables_that_it_reads(spark, inputs):
+    only_intake = Inputs.from_frames(intake=inputs.intake)
+    statement = "SELECT count(*) AS transactions, 'no leaves' AS causes FROM intake"
+    assert tuples(run_sql(spark, only_intake, statement)) == [(inputs.intake.count(), "no leaves")]
+    with pytest.raises(SourceError, match="actions was not given"):
+        run_sql(spark, only_intake, "SELECT * FROM Actions")
+
+
 def test_interim_tables_go_to_the_shared_folder(spark):
     files = materialise(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
