@@ -6,7 +6,8 @@ the session's zone and shift those in a daylight-saving gap, so nothing here use
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import math
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from greenlane.functions.logic import as_column
 MONDAY = 0
 FRIDAY = 4
 
+# Where time is divided into blocks, whatever lies outside these dates falls into the first or the
+# last. That changes no result, and bounds their number whatever placeholders the data holds.
+BLOCKED_ERA = (date(2000, 1, 1), date(2050, 1, 1))
+
 
 def wall_clock(value: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for its midnight."""
@@ -57,6 +62,11 @@ def seconds(count: float) -> Column:
     return F.make_dt_interval(secs=F.lit(count))
 
 
+def since_midnight(clock: time) -> Column:
+    """The length of time from midnight to a time of day."""
+    return seconds(clock.hour * 3600 + clock.minute * 60 + clock.second + clock.microsecond / 1e6)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from ``start`` to ``end`` as a decimal, exact to the microsecond."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
@@ -70,3 +80,10 @@ def as_hours(seconds: Column) -> Column:
 def is_working_day(day: Column | str) -> Column:
     """Whether the day is a Monday to Friday. Holidays are working days."""
     return F.weekday(day) <= FRIDAY
+
+
+def time_block(moment: Column | str, length: timedelta) -> Column:
+    """Number the stretches of that length. A moment must not be null."""
+    first, last = map(wall_clock, BLOCKED_ERA)
+    elapsed = seconds_between(first, F.least(F.greatest(moment, first), last))
+    return F.floor(elapsed / math.ceil(length.total_seconds())).cast("int")

@@ -1,4 +1,4 @@
-"""A left join whose result is meant to hold every combination of a key's rows on both sides.
+"""A join whose result is meant to hold every combination of a key's rows on both sides.
 
 Adaptive execution judges skew by the size of a join's input. It misses a key whose few thousand
 rows on each side make billions of combinations, and it cannot split the right side of a left join.
@@ -27,40 +27,39 @@ HARMLESS_MATCHES = 32
 CELL_SIDE = 500
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join two tables that may both have any number of rows per key.
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Do a left or inner join of two tables that may both have any number of rows per key.
 
-    Counting the right side's keys runs a job. Give both sides only the columns that are needed.
+    Only the keys that need several cells are salted. Counting the right side's keys runs a job.
     """
     matches = tally(right.where(known(*keys)), *keys, name="_right_rows")
-    if matches.where(F.col("_right_rows") > HARMLESS_MATCHES).isEmpty():
-        return spread_join(left, right, keys, "left")
+    crowded = matches.where(F.col("_right_rows") > HARMLESS_MATCHES)
+    if crowded.isEmpty():
+        return spread_join(left, right, keys, how)
 
-    sizes = tally(left, *keys, name="_left_rows").join(matches, list(keys), "full")
+    sizes = tally(left, *keys, name="_left_rows").join(crowded, list(keys))
     grids = materialise(sizes.where(F.greatest("_left_rows", "_right_rows") > CELL_SIDE))
+    cold = [spread_join(side, grids, keys, "left_anti") for side in (left, right)]
+    plain = spread_join(*cold, keys, how)
     ours = _deal_to_cells(left, grids, keys, "_left", "_right")
     theirs = _deal_to_cells(right, grids, keys, "_right", "_left")
-    cell = [*keys, "_left_salt", "_right_salt"]
-    added = [column for column in right.columns if column not in keys]
-    joined = ours.join(theirs.select(*cell, *added, F.lit(True).alias("_matched")), cell, "left")
-    # One cell of a key that does have matches may happen to get none.
-    return joined.where("_matched OR _right_rows IS NULL").select(*left.columns, *added)
+    salted = ours.join(theirs, [*keys, "_left_salt", "_right_salt"])
+    return plain.union(salted.select(*plain.columns))
 
 
 def _deal_to_cells(
     rows: DataFrame, grids: DataFrame, keys: Sequence[str], side: str, other_side: str
 ) -> DataFrame:
-    """Give each row one salt for its own side, and repeat it for each salt of the other."""
-    own_salts, other_salts = (
-        F.coalesce(F.ceil(F.col(f"{name}_rows") / CELL_SIDE), F.lit(1))
-        for name in (side, other_side)
-    )
+    """Give each row of a grid one salt for its own side, and repeat it for each of the other's."""
+    own_salts, other_salts = (F.ceil(F.col(f"{n}_rows") / CELL_SIDE) for n in (side, other_side))
+    hot = spread_join(rows, grids, keys)
     # Numbering equal rows spreads them over the salts, and does so the same way if a task reruns.
-    numbered = repeat_rows(tally(rows, *rows.columns), number="_copy")
-    lot = F.xxhash64(*numbered.columns)
+    numbered = repeat_rows(tally(hot, *hot.columns), number="_copy")
     return (
-        spread_join(numbered, grids, keys, "left")
-        .withColumn(f"{side}_salt", F.when(known(*keys), F.pmod(lot, own_salts)).otherwise(lot))
+        numbered.withColumn(f"{side}_salt", F.pmod(F.xxhash64(*numbered.columns), own_salts))
         .withColumn(f"{other_side}_salt", F.explode(F.sequence(F.lit(0), other_salts - 1)))
+        .select(*rows.columns, "_left_salt", "_right_salt")
         .repartition(shuffle_partitions(rows.sparkSession), *keys, "_left_salt", "_right_salt")
     )

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenlane.functions.logic import known
+
 
 def spread_join(
     left: DataFrame,
@@ -33,6 +35,10 @@ def spread_join(
     def key_copies(side: str) -> list[str]:
         return [f"greatest({key}, NULL) AS _{side}_{key}" for key in keys]
 
+    # Spark cannot infer these filters through the copies, and the scans can use them.
+    right = right.where(known(*keys))
+    if how in ("inner", "left_semi"):
+        left = left.where(known(*keys))
     left = left.selectExpr("*", *key_copies("left"))
     right = right.selectExpr(f"* EXCEPT ({', '.join(keys)})", *key_copies("right"))
     same_key = F.expr(" AND ".join(f"_left_{key} = _right_{key}" for key in keys))

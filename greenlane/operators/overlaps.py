@@ -19,16 +19,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenlane.functions.dates import BLOCKED_ERA
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.joins import spread_join
 from greenlane.operators.ordering import top_per_group
 
 BLOCK_DAYS = 32
 
-# Days outside these dates fall into the first or the last block. That changes no result, and keeps
-# a placeholder such as 9999-12-31 from cutting a period into a hundred thousand pieces.
-BLOCKED_ERA = (date(2000, 1, 1), date(2050, 1, 1))
-
 _FIRST_BLOCK, _LAST_BLOCK = ((day - date(1970, 1, 1)).days // BLOCK_DAYS for day in BLOCKED_ERA)
 
 
@@ -69,7 +66,7 @@ def cut_into_pieces(rows: DataFrame, periods: Periods) -> DataFrame:
         .withColumn("solid", is_true(start <= end))
         .withColumn("first_day", F.explode(first_days))
         .where(known("first_day"))
-        .withColumn("block", F.explode(F.sequence(_block_of(first), _block_of(last))))
+        .withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
         .withColumns(clipped)
         .drop(periods.start, periods.end)
     )
@@ -104,6 +101,7 @@ def find_overlapped(
     return overlapped.select(periods.identifier, *keep).distinct()
 
 
-def _block_of(day: Column) -> Column:
+def block_of(day: Column) -> Column:
+    """The number of the block that holds a day, counted from 1970."""
     block = F.floor(day / BLOCK_DAYS).cast("int")
     return F.least(F.greatest(block, F.lit(_FIRST_BLOCK)), F.lit(_LAST_BLOCK))

@@ -51,3 +51,13 @@ def sparse_join(
     if how in ("left", "left_anti"):
         return joined.unionByName(unmatched, allowMissingColumns=True)
     return joined
+
+
+def narrow_for_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows without a match in the stored table ``other``, if the join would shuffle them.
+
+    Where Spark will broadcast ``other``, the rows are returned as they are.
+    """
+    size = other._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if size <= threshold else split_by_presence(rows, other, keys)[0]

@@ -42,11 +42,11 @@ def predictions_of(claims: DataFrame, predictions: DataFrame, policy: Policy) ->
     return keep_keys(predictions.select("*", key), claims.select(key), ["match_key"])
 
 
-def judge_predictions(predictions: DataFrame, policy: Policy) -> DataFrame:
+def judge_predictions(predictions: DataFrame, policy: Policy, *keep: Column) -> DataFrame:
     """Reduce each prediction to its ``match_key``, its member and what the rules need of it."""
     flags = (rule.alias(name) for name, rule in rules.prediction_rules(policy).items())
     member = F.col("member_id").alias("scored_member_id")
-    return predictions.select(match_key(policy), member, "doctor_id", *flags)
+    return predictions.select(match_key(policy), member, "doctor_id", *flags, *keep)
 
 
 def tally_predictions(judged: DataFrame) -> DataFrame:
@@ -63,8 +63,14 @@ def tally_predictions(judged: DataFrame) -> DataFrame:
 
 
 def match_predictions(claims: DataFrame, judged: DataFrame, policy: Policy) -> DataFrame:
-    """Pair intake rows with their judged predictions."""
-    return spread_join(claims.select("*", match_key(policy)), judged, ["match_key"])
+    """Pair each intake row with each of its judged predictions, however many of both there are."""
+    return fan_out_join(claims.select("*", match_key(policy)), judged, ["match_key"], "inner")
+
+
+def match_tallied_predictions(claims: DataFrame, judged: DataFrame, policy: Policy) -> DataFrame:
+    """As ``match_predictions``, with one row for as many pairs as ``predictions`` says."""
+    keyed = claims.select("*", match_key(policy))
+    return spread_join(keyed, tally_predictions(judged), ["match_key"])
 
 
 def judge_intake(intake: DataFrame, run_date: date, policy: Policy) -> DataFrame:

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane import codes
 from greenlane.functions.leaves import is_adverse, is_standing, remark_opens_with
 from greenlane.operators.intervals import mark_adjacent_successors, mark_within_any_interval
 from greenlane.operators.joins import spread_join
-from greenlane.operators.overlaps import Periods, find_overlapped
+from greenlane.operators.overlaps import (
+    Periods,
+    cut_into_pieces,
+    find_overlapped,
+    overlapped_pieces,
+)
+from greenlane.operators.presence import narrow_for_join
 from greenlane.plans.rules import employer_accepted
 from greenlane.policy import Policy
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 
-LEAVE_RULES = ("no_adverse_predecessor", "employer_accepted", "contract_in_force", "no_overlap")
+HISTORY_RULES = NO_ADVERSE_PREDECESSOR, NO_OVERLAP = "no_adverse_predecessor", "no_overlap"
 
 MEMBER_PERIODS = Periods(
     keys=("member_id",),
@@ -28,10 +35,14 @@ MEMBER_PERIODS = Periods(
 )
 EMPLOYMENT_PERIODS = replace(MEMBER_PERIODS, keys=("member_id", "employer_id"))
 
-
-def compared_periods(policy: Policy) -> Periods:
-    """Return which leaves the policy compares when it looks for overlaps."""
-    return EMPLOYMENT_PERIODS if policy.same_employer_overlaps_only else MEMBER_PERIODS
+# Both history rules ask whether a period of one leave meets that of another which ranks no higher.
+RULE_PERIODS = Periods(
+    keys=("member_id", "rule", "scope"),
+    identifier="leave_id",
+    rank="rank",
+    start="period_from",
+    end="period_to",
+)
 
 
 def mark_adverse_successors(subjects: DataFrame, history: DataFrame) -> DataFrame:
@@ -65,54 +76,97 @@ def running_for_ever(contracts: DataFrame) -> DataFrame:
     return contracts.withColumn("valid_to", F.coalesce("valid_to", F.lit(date.max)))
 
 
-def as_leaves(claims: DataFrame, leaves: DataFrame, policy: Policy, how: str) -> DataFrame:
-    """Give claims the columns of their leave, with ``employer_accepted`` in place of the remark.
+def covering_contracts(contracts: DataFrame, policy: Policy) -> DataFrame:
+    """Return the contracts with the ends that the policy gives them."""
+    return running_for_ever(contracts) if policy.corrections.honour_open_contracts else contracts
+
+
+def as_accepted_leaves(claims: DataFrame, leaves: DataFrame, policy: Policy) -> DataFrame:
+    """Give stored claims the columns of their leave, and keep those that the employer accepted.
 
     The leave may be another member's, so the claim's own member becomes ``claimant_id``.
     """
-    records = leaves.withColumn("employer_accepted", employer_accepted(policy)).drop("remark")
+    records = leaves.where(employer_accepted(policy)).drop("remark")
     renamed = claims.withColumnsRenamed({"member_id": "claimant_id", "first_leave_id": "leave_id"})
-    return spread_join(renamed, records, ["leave_id"], how)
+    return spread_join(renamed, narrow_for_join(records, renamed, ["leave_id"]), ["leave_id"])
 
 
 def as_claims(leaves: DataFrame) -> DataFrame:
-    """Give the rows of ``as_leaves`` their names from intake again."""
+    """Give the rows of ``as_accepted_leaves`` their names from intake again."""
     names = {"claimant_id": "member_id", "leave_id": "first_leave_id"}
     return leaves.withColumnRenamed("member_id", "leave_member_id").withColumnsRenamed(names)
 
 
 def history_around(subjects: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Keep the leaves near enough to one of their member's subjects to precede or overlap it."""
-    ends = ("approved_from", "approved_to")
-    days = (*ends, F.date_sub("start_date", 1))
-    reach = subjects.groupBy("member_id").agg(
-        F.min(F.least(*days)).alias("since"), F.max(F.greatest(*days)).alias("until")
-    )
-    is_near = (F.greatest(*ends) >= F.col("since")) & (F.least(*ends) <= F.col("until"))
-    return spread_join(leaves, reach, ["member_id"], "left_semi", is_near)
+    """Keep the leaves near enough to a stored subject of their member to precede or overlap it.
 
+    The reach of all subjects together is fetched first, so that the scan can skip the files beyond.
+    """
+    start, end = F.col("approved_from"), F.col("approved_to")
+    days = (start, end, F.date_sub("start_date", 1))
+    bounds = F.min(F.least(*days)).alias("since"), F.max(F.greatest(*days)).alias("until")
 
-def judge_leaves(
-    subjects: DataFrame, among: DataFrame, inputs: Inputs, policy: Policy
-) -> DataFrame:
-    """Add the three rules on history and contracts to rows that have the columns of a leave.
+    def is_near(since: Column, until: Column) -> Column:
+        return ((start >= since) | (end >= since)) & ((start <= until) | (end <= until))
 
-    A missing leave has no history to fail on, and no contract to cover it. Overlaps are looked for
-    ``among`` a table that has all the subjects and is cheap to read, so that ``subjects`` are
-    computed only once.
-    """
-    contracts = inputs.contracts
-    if policy.corrections.honour_open_contracts:
-        contracts = running_for_ever(contracts)
-    standing = inputs.leaves.where(is_standing())
-    overlapped = find_overlapped(among, standing, compared_periods(policy))
-    overlapped = overlapped.withColumn("overlapped", F.lit(True))
-
-    judged = mark_adverse_successors(subjects, inputs.leaves)
-    judged = mark_covered(judged, contracts, "contract_in_force")
-    return spread_join(judged, overlapped, ["leave_id"], "left").withColumns(
-        {"no_adverse_predecessor": ~F.col("follows_adverse"), "no_overlap": F.isnull("overlapped")}
+    overall = subjects.agg(*map(F.unix_date, bounds)).collect()[0]
+    recent = leaves.where(is_near(*(F.date_from_unix_date(F.lit(day)) for day in overall)))
+    likely = narrow_for_join(recent, subjects.select("member_id"), ["member_id"])
+    reach = subjects.groupBy("member_id").agg(*bounds)
+    within_reach = is_near(F.col("since"), F.col("until"))
+    return spread_join(likely, reach, ["member_id"], "left_semi", within_reach)
+
+
+def judged_pieces(subjects: DataFrame, policy: Policy, *keep: str) -> DataFrame:
+    """Return the pieces of the periods by which each history ``rule`` judges these leaves."""
+    first_day = _adjacency_period(F.col("start_date"))
+    return _pieces(subjects, [first_day, _overlap_period(policy)], keep)
+
+
+def blocking_pieces(history: DataFrame, policy: Policy, *keep: str) -> DataFrame:
+    """Return the pieces of the periods in which these leaves make another fail a ``rule``."""
+    day_after = F.when(is_adverse(), _adjacency_period(F.date_add("approved_to", 1)))
+    return _pieces(history, [day_after, F.when(is_standing(), _overlap_period(policy))], keep)
+
+
+def history_faults(subjects: DataFrame, history: DataFrame, policy: Policy) -> DataFrame:
+    """Return ``leave_id`` and ``rule``, at least once, for each history rule a subject fails."""
+    pieces, blockers = judged_pieces(subjects, policy), blocking_pieces(history, policy)
+    return overlapped_pieces(pieces, blockers, RULE_PERIODS).select("leave_id", "rule")
+
+
+def judge_leaves(inputs: Inputs, policy: Policy) -> DataFrame:
+    """Return one narrow row per leave: its ``decision_code`` and its four rules."""
+    leaves, own_columns = inputs.leaves, ("decision_code", "employer_accepted", "contract_in_force")
+    remarked = leaves.withColumn("employer_accepted", employer_accepted(policy))
+    own = mark_covered(remarked, covering_contracts(inputs.contracts, policy), "contract_in_force")
+    findings = own.select("leave_id", *own_columns).unionByName(
+        history_faults(leaves, leaves, policy), allowMissingColumns=True
     )
+    return findings.groupBy("leave_id").agg(
+        *(F.max(column).alias(column) for column in own_columns),
+        *((F.count_if(F.col("rule") == rule) == 0).alias(rule) for rule in HISTORY_RULES),
+    )
+
+
+def _pieces(leaves: DataFrame, periods: list[Column], keep: Sequence[str]) -> DataFrame:
+    listed = leaves.select("leave_id", "member_id", *keep, F.inline(F.array(*periods)))
+    return cut_into_pieces(listed, RULE_PERIODS)
+
+
+def _period(rule: str, scope: Column, rank: Column, start: Column, end: Column) -> Column:
+    fields = "rule: string, scope: long, rank: long, period_from: date, period_to: date"
+    return F.struct(F.lit(rule), scope, rank, start, end).cast(f"struct<{fields}>")
+
+
+def _adjacency_period(day: Column) -> Column:
+    return _period(NO_ADVERSE_PREDECESSOR, F.lit(0), F.col("leave_id"), day, day)
+
+
+def _overlap_period(policy: Policy) -> Column:
+    scope = F.col("employer_id") if policy.same_employer_overlaps_only else F.lit(0)
+    ends = F.col("approved_from"), F.col("approved_to")
+    return _period(NO_OVERLAP, scope, F.unix_date("issue_date"), *ends)
 
 
 def adverse_successors(spark: SparkSession, source: Source) -> DataFrame:

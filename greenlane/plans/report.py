@@ -19,18 +19,23 @@ from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY
 from greenlane.functions.dates import month_number
-from greenlane.functions.logic import all_of
 from greenlane.operators.copies import repeat_rows, tally
 from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.plans import rules
 from greenlane.plans.claims import (
     judge_predictions,
-    match_predictions,
+    match_tallied_predictions,
     predictions_of,
     report_columns,
-    tally_predictions,
 )
-from greenlane.plans.history import LEAVE_RULES, as_claims, as_leaves, history_around, judge_leaves
+from greenlane.plans.history import (
+    as_accepted_leaves,
+    as_claims,
+    covering_contracts,
+    history_around,
+    history_faults,
+    mark_covered,
+)
 from greenlane.plans.members import blocking_actions, cover_origins
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
@@ -43,6 +48,17 @@ REPORT_TABLES = (*rules.RULE_TABLES, "causes")
 SHORTLIST_COLUMNS = (*CLAIM_KEY, "form_code", "operator_name", "first_leave_id")
 
 
+def shortlist_claims(claims: DataFrame, inputs: Inputs, policy: Policy) -> DataFrame:
+    """Store the claims that pass the rules on intake and on the remark, with ``copies``.
+
+    They have the columns of their leaves, and any that were added to those of intake.
+    """
+    admitted = rules.apply_rules(claims, rules.intake_rules(policy))
+    added = [column for column in claims.columns if column not in inputs.intake.columns]
+    different = materialise(tally(admitted, *SHORTLIST_COLUMNS, *added))
+    return materialise(as_accepted_leaves(different, inputs.leaves, policy))
+
+
 class Screening:
     """The fifteen rules on merit, applied to some intake rows. Creating it computes the shortlist.
 
@@ -58,11 +74,7 @@ class Screening:
         self.inputs = inputs
         self.run_date = run_date
         self.policy = policy
-        admitted = rules.apply_rules(claims, rules.intake_rules(policy))
-        added = [column for column in claims.columns if column not in inputs.intake.columns]
-        different = materialise(tally(admitted, *SHORTLIST_COLUMNS, *added))
-        with_leaves = as_leaves(different, inputs.leaves, policy, "inner")
-        self.shortlist = materialise(with_leaves).where("employer_accepted")
+        self.shortlist = shortlist_claims(claims, inputs, policy)
 
     @classmethod
     def for_run(cls, inputs: Inputs, run_date: date, policy: Policy) -> Screening:
@@ -76,8 +88,10 @@ class Screening:
         ``copies`` counts the combinations of an intake row, a beneficiary and a contract.
         """
         nearby = self._concerning_shortlist()
-        judged = judge_leaves(self.shortlist, self.shortlist, nearby, self.policy)
-        claims = as_claims(judged.where(all_of(LEAVE_RULES)))
+        contracts = covering_contracts(nearby.contracts, self.policy)
+        covered = mark_covered(self.shortlist, contracts, "is_covered").where("is_covered")
+        faults = history_faults(self.shortlist, nearby.leaves, self.policy)
+        claims = as_claims(exclude_keys(covered, faults, ["leave_id"]))
         claims = exclude_keys(claims, blocking_actions(nearby.actions, self.policy), ["member_id"])
         months = month_number(self.run_date) - F.col("origin_month")
         tenured = rules.enough_tenure(months, self.policy)
@@ -99,11 +113,16 @@ class Screening:
         )
 
 
-def keep_green(cleared: DataFrame, predictions: DataFrame, policy: Policy) -> DataFrame:
-    """Keep the claims that have passing predictions, and multiply ``copies`` by their number."""
+def keep_green(
+    cleared: DataFrame, predictions: DataFrame, policy: Policy, *keep: Column
+) -> DataFrame:
+    """Keep the claims that have passing predictions, and multiply ``copies`` by their number.
+
+    Predictions that differ in ``keep`` give rows of their own, which have those columns.
+    """
     passing = rules.apply_rules(predictions, rules.prediction_rules(policy))
-    tallied = tally_predictions(judge_predictions(passing, policy))
-    green = match_predictions(cleared, tallied, policy).where(rules.not_self_issued())
+    matched = match_tallied_predictions(cleared, judge_predictions(passing, policy, *keep), policy)
+    green = matched.where(rules.not_self_issued())
     return green.withColumn("copies", F.col("copies") * F.col("predictions"))
 
 

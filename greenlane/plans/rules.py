@@ -7,15 +7,16 @@ by what they need to see, so that plans can apply each as early as possible.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenlane import codes
 from greenlane.functions.claims import diagnosis_cap, is_auto_reviewed
-from greenlane.functions.dates import MONDAY, is_working_day
+from greenlane.functions.dates import MONDAY, is_working_day, since_midnight
 from greenlane.functions.leaves import is_refused_by_employer
-from greenlane.functions.logic import all_of, is_true
+from greenlane.functions.logic import all_of, as_column, is_true
 from greenlane.policy import Policy
 
 RULE_NAMES = (
@@ -43,6 +44,9 @@ MERIT_RULES = tuple(name for name in RULE_NAMES if name != "recently_received")
 # The source tables that the rules read.
 RULE_TABLES = ("predictions", "intake", "leaves", "beneficiaries", "contracts", "actions")
 
+# The usual time of day of the runs.
+RUN_AT = time(7)
+
 Rules = Mapping[str, Column]
 
 
@@ -74,6 +78,18 @@ def runs_considering(policy: Policy) -> Column:
     return F.filter(days, lambda day: is_working_day(day) & recently_received(day, policy))
 
 
+def run_time(run_date: Column, run_at: time) -> Column:
+    """The moment of a day's run, on the clock of the tables."""
+    return run_date.cast("timestamp_ntz") + since_midnight(run_at)
+
+
+def first_run_knowing(moment: Column | str, run_at: time) -> Column:
+    """The first working day whose run is at or after the moment; null for a null one."""
+    own_day = F.to_date(moment)
+    day = F.date_add(own_day, (as_column(moment) > run_time(own_day, run_at)).cast("int"))
+    return F.when(is_working_day(day), day).otherwise(F.next_day(day, "Monday"))
+
+
 def short_duration(day_limit: Column | int) -> Column:
     """Fewer days are requested than the limit."""
     return F.col("days_requested") < day_limit

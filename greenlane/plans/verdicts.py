@@ -14,9 +14,9 @@ from greenlane.plans.claims import (
     judge_intake,
     judge_predictions,
     match_predictions,
-    tally_predictions,
+    match_tallied_predictions,
 )
-from greenlane.plans.history import as_claims, as_leaves, judge_leaves
+from greenlane.plans.history import judge_leaves
 from greenlane.plans.members import judge_members
 from greenlane.plans.rules import RULE_NAMES, RULE_TABLES, pair_rules
 from greenlane.policy import STANDARD_POLICY, Policy
@@ -35,14 +35,16 @@ def judge_claims(
     """
     inputs.require(*RULE_TABLES)
     claims = judge_intake(inputs.intake, run_date, policy)
-    leaves = as_leaves(claims, inputs.leaves, policy, "left")
-    claims = as_claims(judge_leaves(leaves, inputs.leaves, inputs, policy))
+    leaves = judge_leaves(inputs, policy).withColumnRenamed("leave_id", "first_leave_id")
+    # A missing leave has no history to fail on, and no contract to cover it.
+    without_leave = {"no_adverse_predecessor": True, "no_overlap": True, "contract_in_force": False}
+    claims = spread_join(claims, leaves, ["first_leave_id"], "left").fillna(without_leave)
     claims = spread_join(claims, judge_members(inputs, run_date, policy), ["member_id"], "left")
     claims = claims.withColumns(
         {"no_blocking_action": ~is_true("blocked"), "enough_tenure": is_true("tenured")}
     )
-    judged = judge_predictions(inputs.predictions, policy)
-    pairs = match_predictions(claims, tally_predictions(judged) if tallied else judged, policy)
+    match = match_tallied_predictions if tallied else match_predictions
+    pairs = match(claims, judge_predictions(inputs.predictions, policy), policy)
     return pairs.withColumns(pair_rules())
 
 

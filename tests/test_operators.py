@@ -19,9 +19,11 @@ from greenlane.operators.intervals import gaps_between, merge_intervals
 from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.operators.ordering import first_per_group, running_totals, with_previous
 from greenlane.operators.overlaps import Periods, cut_into_pieces, find_overlapped
+from greenlane.operators.presence import BITMAP_BITS_SETTING, sparse_join, split_by_presence
 from greenlane.operators.quantiles import exact_quantiles
 from greenlane.operators.skew import has_hot_key
-from tests.support import bag, frame, physical_plan, session_settings, tuples
+from greenlane.plans.claims import claim_rule_flags
+from tests.support import bag, frame, inputs_of, physical_plan, session_settings, tuples
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -224,7 +226,29 @@ def test_fan_out_of_one_key_is_shared_by_all_tasks(spark, ours, theirs):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_claim_repeated_in_both_feeds_is_shared_by_all_tasks(spark):
+    repeats = [{"folio_no": 1, "member_id": 2}] * 3000
+    pairs = claim_rule_flags(spark, inputs_of(spark, intake=repeats, predictions=repeats))
+    per_task = [rows for _, rows in tuples(tally(pairs, F.spark_partition_id()))]
+    assert sum(per_task) == 3000**2
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_first_per_group_is_reduced_before_the_shuffle(spark):
     first = first_per_group(hot_rows(spark, 30), ["k"], [F.desc("id")])
     assert (27, 0) in tuples(first)
     assert "row_number(), 1, Partial" in physical_plan(first)
+
+
+@pytest.mark.parametrize("bits", ["64", "1000000"], ids=["crowded bitmap", "sparse bitmap"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_a_plain_one(spark, how, bits):
+    rows = frame(spark, [(n % 70 if n % 9 else None, n) for n in range(200)], "k long, _word int")
+    other = frame(spark, [(None, 0), *((n // 2 * 3, n) for n in range(60))], "k long, w int")
+    with session_settings(spark, {BITMAP_BITS_SETTING: bits}):
+        assert bag(sparse_join(rows, other, ["k"], how)) == bag(rows.join(other, "k", how))
+
+
+def test_the_bitmap_holds_back_the_rows_without_a_match(spark):
+    likely, unmatched = split_by_presence(spark.range(100_000), spark.range(1_000), ["id"])
+    assert 1_000 <= likely.count() == 100_000 - unmatched.count() < 1_020

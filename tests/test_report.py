@@ -6,12 +6,19 @@ from datetime import date, datetime
 
 import pytest
 
+from greenlane.plans import report as report_plan
 from greenlane.plans.report import eligible_claims
 from greenlane.plans.verdicts import claim_verdicts, claims_passing
 from greenlane.policy import STANDARD_POLICY, Corrections, Policy
 from greenlane.sources.inputs import load_inputs
+from greenlane.sources.scratch import materialise
 from tests.claims import RUN_DATE, claim, january, leave_of, member_of, together
-from tests.support import inputs_of, physical_plan, tuples, write_tables
+from tests.support import inputs_of, physical_plan, session_settings, tuples, write_tables
+
+WITHOUT_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "2000",
+}
 
 
 def received(**values):
@@ -103,9 +110,21 @@ CASES = [
     ({"leave": {"leave_id": -1}}, 0, "employer_accepted,contract_in_force"),
     ({"leave": {"cause_code": 7}}, 2, ""),
 ]
-for code, cap in STANDARD_POLICY.diagnosis_caps.items():
-    CASES.append((received(dx_code=code, days_requested=cap), 1, ""))
-    CASES.append((received(dx_code=code, days_requested=cap + 1), 0, "within_diagnosis_cap"))
+
+# The most days allowed for each diagnosis, stated apart from the policy under test.
+CAPPED_DIAGNOSES = {
+    3: "J00 J02 K58",
+    5: "A09 B30 G43 J03 J06 J20 M54 R10",
+    7: "G56 J01 J11 J45 J46 L03 M50 M53 M65 M75 M77 M79 N93",
+    10: "J12 J15 J16 J17 J18",
+    11: "E11 H81",
+    14: "F31 F32 F33 F34 F41 F42 F43 F44 F45 F48 F51",
+    15: "E02 E03 E04 E05 E07 M15 M16 M17 S03 S93",
+}
+for cap, codes in CAPPED_DIAGNOSES.items():
+    for code in codes.split():
+        CASES.append((received(dx_code=code, days_requested=cap), 1, ""))
+        CASES.append((received(dx_code=code, days_requested=cap + 1), 0, "within_diagnosis_cap"))
 
 
 def leave_with(change):
@@ -195,3 +214,24 @@ def test_colliding_keys_keep_the_members_apart(spark):
 def test_plan_has_only_equi_joins_and_no_python(spark, cases, query):
     plan = physical_plan(query(spark, cases, RUN_DATE))
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python"))
+
+
+def test_the_whole_job_scans_the_leaves_twice_and_bounds_the_history(
+    spark, cases, reported, monkeypatch
+):
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(report_plan, "materialise", noting_the_plan)
+    with session_settings(spark, WITHOUT_BROADCASTS):
+        assert rows_per_leave(noting_the_plan(eligible_claims(spark, cases, RUN_DATE))) == reported
+    _, history_scan = (line for line in "".join(plans).splitlines() if "leaves.parquet" in line)
+    assert "GreaterThanOrEqual(approved_to,2024-01-" in history_scan
+
+
+def test_the_verdicts_take_few_shuffles(spark, cases):
+    with session_settings(spark, WITHOUT_BROADCASTS):
+        assert physical_plan(claim_verdicts(spark, cases, RUN_DATE)).count("Exchange") <= 15
