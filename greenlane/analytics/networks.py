@@ -26,6 +26,7 @@ def adverse_chains(spark: SparkSession, source: Source) -> DataFrame:
     The rule ``no_adverse_predecessor`` catches only those at ``distance`` 1.
     """
     leaves = load_inputs(spark, source).leaves
+    followed_on = leaves.withColumn("start_date", F.date_add("approved_to", 1))
     reached = chain_distances(
         leaves,
         key="member_id",
@@ -33,7 +34,7 @@ def adverse_chains(spark: SparkSession, source: Source) -> DataFrame:
         start="start_date",
         end="approved_to",
         is_origin=is_adverse(),
-        split=has_hot_key(["member_id"], leaves),
+        split=has_hot_key(["member_id", "start_date"], leaves, followed_on),
     )
     return reached.withColumnRenamed("origin", "origin_leave_id")
 

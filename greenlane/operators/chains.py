@@ -2,24 +2,22 @@
 
 A period follows those of its key with a lower identifier that end the day before it starts. The
 links are never listed, since a busy key has a number of them that is quadratic in its periods.
-Because they all point to higher identifiers, one sweep in order of identifier finds every
-distance, however long the chains are, and needs to remember only the best chain into each day.
+Instead, the periods that meet on a day are put in order of identifier, and each that starts takes
+the best chain among those that ended before it.
 
-A hot key is cut into slices that are swept in parallel. Each slice then inherits the best chains
-of the slices before it and is swept again, until nothing improves.
+The first such step settles the followers of origins, and drops every period that follows none. It
+is repeated on the rest until no chain improves. Each period also keeps a pointer to a period that
+leads to it, and doubles that pointer's span with every step, so a long chain takes few steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenlane.functions.logic import is_true, known
-from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
-from greenlane.operators.ordering import SLICE, with_slices
+from greenlane.functions.logic import known
+from greenlane.operators.joins import spread_join
+from greenlane.operators.ordering import with_least_before
 from greenlane.sources.scratch import materialise
 
 
@@ -35,79 +33,72 @@ def chain_distances(
     """Return the identifier and key of each period that some other origin leads to.
 
     ``distance`` is the fewest steps from an origin, and ``origin`` the lowest identifier among
-    the origins that near. Identifiers are unique integers, and nulls match nothing.
+    the origins that near. Identifiers are unique integers, and nulls match nothing. ``split`` is
+    needed only if one key has very many periods that start or end on one day.
     """
     nodes = periods.where(known(key)).select(
         F.col(key).alias("key"),
         F.col(identifier).alias("id"),
-        F.unix_date(start).alias("start_day"),
-        (F.unix_date(end) + 1).alias("next_day"),
-        is_true(is_origin).alias("is_origin"),
-        F.lit(None).cast("int").alias("distance"),
-        F.lit(None).cast("bigint").alias("origin"),
+        F.col(start).alias("start_day"),
+        F.date_add(end, 1).alias("next_day"),
+        F.when(is_origin, _chain(F.lit(0), F.col(identifier))).alias("chain"),
+    )
+    # An origin has now been offered to all its followers, and leads to nothing shorter.
+    followers = _with_best_predecessor(nodes, split).where(known("pointer")).withColumns(
+        {"next_day": F.when(F.isnull("chain"), F.col("next_day")), "chain": F.col("offered")}
     )
-    swept = _sweep_in_slices(nodes) if split else _sweep(nodes.repartition("key"))
-    return swept.where(known("distance")).select(
-        F.col("id").alias(identifier), F.col("key").alias(key), "distance", "origin"
+    nodes = materialise(followers.select(*nodes.columns, "pointer"))
+    while True:
+        nodes = materialise(_step(nodes.drop("improved"), split))
+        if nodes.where("improved").isEmpty():
+            reached = nodes.where(known("chain")).select("id", "key", "chain.*")
+            return reached.toDF(identifier, key, "distance", "origin")
+
+
+def _chain(distance: Column, origin: Column) -> Column:
+    return F.struct(distance.alias("distance"), origin.alias("origin"))
+
+
+def _longer(chain: Column, steps: Column | int) -> Column:
+    """The chain continued by some steps; null if there is none."""
+    return F.when(chain.isNotNull(), _chain(chain["distance"] + steps, chain["origin"]))
+
+
+def _step(nodes: DataFrame, split: bool) -> DataFrame:
+    """Follow the pointers, then ask the predecessors. Only the latter counts as ``improved``."""
+    pointer = F.col("pointer")
+    targets = nodes.select("id", "chain", "pointer").toDF("target", "its_chain", "its_pointer")
+    pointing = nodes.withColumn("target", F.coalesce(pointer["origin"], "id"))
+    span = F.coalesce(pointer["distance"], F.lit(0))
+    jumped = spread_join(pointing, targets, ["target"], "left").select(
+        "key",
+        "id",
+        "start_day",
+        "next_day",
+        F.least("chain", _longer(F.col("its_chain"), span)).alias("chain"),
+        _longer(F.col("its_pointer"), span).alias("doubled"),
     )
+    best = F.least("chain", "offered")
+    changes = {
+        "improved": ~best.eqNullSafe(F.col("chain")),
+        "chain": best,
+        "pointer": F.coalesce("doubled", "pointer"),
+    }
+    return _with_best_predecessor(jumped, split).withColumns(changes).drop("doubled", "offered")
 
 
-def _sweep(nodes: DataFrame) -> DataFrame:
-    """Improve each node's chain by way of the earlier nodes in its partition."""
-
-    # Defined here so that it travels with the task, and executors need not have this package.
-    def sweep_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, best_into = None, {}
-        for batch in batches:
-            distances, origins = [], []
-            rows = zip(*(c.to_pandas(integer_object_nulls=True).tolist() for c in batch.columns))
-            for key, node, start_day, next_day, is_origin, distance, origin, *_ in rows:
-                if key != current_key:
-                    current_key, best_into = key, {}
-                offer = best_into.get(start_day)
-                if offer and (distance is None or offer < (distance, origin)):
-                    distance, origin = offer
-                distances.append(distance)
-                origins.append(origin)
-                if next_day is not None and (is_origin or distance):
-                    onward = (1, node) if is_origin else (distance + 1, origin)
-                    best_into[next_day] = min(onward, best_into.get(next_day, onward))
-            columns = dict(zip(batch.column_names, batch.columns))
-            columns.update(distance=distances, origin=origins)
-            yield pa.record_batch(columns, schema=batch.schema)
-
-    return nodes.sortWithinPartitions("key", "id").mapInArrow(sweep_partition, nodes.schema)
-
-
-def _sweep_in_slices(nodes: DataFrame) -> DataFrame:
-    swept = materialise(_sweep(with_slices(nodes, ["key"], ["id"])))
-    spans = swept.groupBy("key").agg((F.min(SLICE) < F.max(SLICE)).alias("is_cut"))
-    cut_keys = materialise(spans.where("is_cut"))
-    unsettled = keep_keys(swept, cut_keys, ["key"])
-    while True:
-        unsettled = materialise(_inherit_from_earlier_slices(unsettled))
-        if unsettled.where("improved").isEmpty():
-            return exclude_keys(swept, cut_keys, ["key"]).union(unsettled.drop("improved"))
-        unsettled = materialise(_sweep(unsettled.drop("improved").repartition("key", SLICE)))
-
-
-def _inherit_from_earlier_slices(nodes: DataFrame) -> DataFrame:
-    """Give each node the best chain into its first day from earlier slices, if that is better."""
-    own = F.when(known("distance"), F.struct("distance", "origin"))
-    onward = F.when(
-        F.col("is_origin"), F.struct(F.lit(1).alias("distance"), F.col("id").alias("origin"))
-    ).when(known("distance"), F.struct((F.col("distance") + 1).alias("distance"), "origin"))
-    junction = ["key", "start_day", SLICE]
-    offers = nodes.select("key", F.col("next_day").alias("start_day"), SLICE, onward.alias("offer"))
-    # The window sees one row per slice.
-    earlier = Window.partitionBy("key", "start_day").orderBy(SLICE)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        offers.unionByName(nodes.select(*junction), allowMissingColumns=True)
-        .groupBy(*junction)
-        .agg(F.min("offer").alias("offer"))
-        .select(*junction, F.min("offer").over(earlier).alias("inherited"))
+def _with_best_predecessor(nodes: DataFrame, split: bool) -> DataFrame:
+    """Add to the nodes that have a start a ``pointer`` to the predecessor with the best chain.
+
+    ``offered`` is that chain, continued to the node. A pointer is a chain from any period.
+    """
+    offer = F.struct(F.isnull("chain").alias("is_unreached"), "chain", "id").alias("offer")
+    endings = nodes.select("key", F.col("next_day").alias("start_day"), "id", offer)
+    meetings = nodes.unionByName(endings, allowMissingColumns=True).where(known("start_day"))
+    meeting, order = ["key", "start_day"], ["id", known("offer")]
+    asked = with_least_before(meetings, meeting, order, {"best": F.col("offer")}, split)
+    return asked.where(F.isnull("offer")).select(
+        *nodes.columns,
+        _longer(F.col("best.chain"), 1).alias("offered"),
+        F.when(known("best"), _chain(F.lit(1), F.col("best.id"))).alias("pointer"),
     )
-    best = F.least(own, F.col("inherited"))
-    changes = {"distance": best.distance, "origin": best.origin, "improved": ~best.eqNullSafe(own)}
-    return spread_join(nodes, inherited, junction, "left").withColumns(changes).drop("inherited")

@@ -87,6 +87,17 @@ def with_previous(
     return _fold_earlier_rows(rows, keys, order, values, last_known, prefer_later, split)
 
 
+def with_least_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    values: Mapping[str, Column],
+    split: bool = True,
+) -> DataFrame:
+    """Add the least non-null of each value among the group's earlier rows."""
+    return _fold_earlier_rows(rows, keys, order, values, F.min, F.least, split)
+
+
 def _fold_earlier_rows(
     rows: DataFrame,
     keys: Sequence[str],
