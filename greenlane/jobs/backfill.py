@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from greenlane.functions.dates import wall_clock
 from greenlane.operators.copies import repeat_rows
-from greenlane.plans.report import Screening, report_rows
+from greenlane.plans.report import REPORT_TABLES, Screening, report_rows
 from greenlane.plans.rules import runs_considering
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.sources.inputs import Inputs, Source, load_inputs
@@ -33,6 +34,31 @@ def history_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, HISTORY_SCHEMA, "run_date")
 
 
+class RunJournal:
+    """Marks beside the history table that tell whether its last backfill ran to the end."""
+
+    def __init__(self, table: DatedTable) -> None:
+        self._table = table
+        self._marks = table.folder / "_runs"
+
+    def begin(self, request: object, afresh: bool) -> set[date]:
+        """Return the dates already stored if this resumes a stopped run of the same request."""
+        marks = self._marks.names()
+        digest = hashlib.sha256(repr(request).encode()).hexdigest()[:16]
+        if marks and marks[-1].endswith(digest) and not afresh:
+            _, _, first_load, _ = marks[-1].split("-")
+            return self._table.dates(since=int(first_load))
+        self._mark(f"begun-{self._table.next_number()}-{digest}")
+        return set()
+
+    def finish(self) -> None:
+        """Note that the run is over, so that the next one starts from the beginning."""
+        self._mark("finished")
+
+    def _mark(self, event: str) -> None:
+        (self._marks / f"{len(self._marks.names()):012d}-{event}").create()
+
+
 def tallied_history(
     inputs: Inputs,
     policy: Policy,
@@ -70,22 +96,27 @@ def run_backfill(
 ) -> list[date]:
     """Store the reports from ``first`` to ``last`` in the history table, and return their dates.
 
-    Dates are committed in groups, oldest first. Those already stored are skipped, so running again
-    resumes after a stop. With ``redo`` they are rebuilt instead, even if they are now empty.
+    Dates are committed in groups, oldest first. A run rebuilds all of its dates, even if they are
+    stored or are now empty. Only when the same request was stopped midway are the dates skipped
+    that it had finished, and with ``redo`` not even then.
     """
     table = history_table(spark, output)
     stored = {day for day in table.dates() if (first or day) <= day <= (last or day)}
     inputs = load_inputs(spark, source)
-    reports = checkpoint(tallied_history(inputs, policy, first, last, skip=() if redo else stored))
+    inputs.require(*REPORT_TABLES)
+    journal = RunJournal(table)
+    finished = journal.begin((first, last, policy), afresh=redo)
+    reports = checkpoint(tallied_history(inputs, policy, first, last, skip=finished))
 
     # At most one row per calendar day.
     reported = {row.run_date for row in reports.select("run_date").distinct().collect()}
-    pending = sorted(reported | stored if redo else reported)
+    pending = sorted((reported | stored) - finished)
     for at in range(0, len(pending), dates_per_load):
         dates = pending[at : at + dates_per_load]
         rows = reports.where(F.col("run_date").between(dates[0], dates[-1]))
         table.replace_dates(repeat_rows(rows, clustered_by="run_date"), dates)
         logger.info("stored the reports from %s to %s", dates[0], dates[-1])
+    journal.finish()
     return pending
 
 

@@ -43,7 +43,7 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
-        self._complete: set[str] = set()
+        self._known: dict[int, Load] = {}
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was before a load. It is empty before the first."""
@@ -64,9 +64,13 @@ class StoredTable:
             rows = self.read().hint("rebalance", *self.partition_by)
             self._write_folder(rows, loads[-1].number, whole=True)
 
+    def next_number(self) -> int:
+        """The number after that of the latest complete load."""
+        return max(self._loads(), default=-1) + 1
+
     def has_load(self, number: int) -> bool:
         """Whether the load ``number`` is complete."""
-        return number in self._loads()
+        return number in self._loads(number)
 
     def unused_folders(self) -> list[str]:
         """Name the superseded and unfinished loads, for a retention job to clear between runs."""
@@ -74,18 +78,24 @@ class StoredTable:
         names = filter(_LOAD_FOLDER.fullmatch, self.folder.names())
         return [path for name in names if (path := f"{self.folder.path}/{name}") not in live]
 
-    def _loads(self) -> dict[int, Load]:
-        loads = {}
-        for match in filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names())):
-            load = Load(int(match["number"]), match["extent"] == "whole", self.folder / match[0])
-            if match[0] in self._complete or load.folder.is_complete():
-                self._complete.add(match[0])
-                # A compacted load sorts after the one whose number it shares, and replaces it.
-                loads[load.number] = load
-        return loads
+    def _loads(self, upcoming: int | None = None) -> dict[int, Load]:
+        """Return the complete loads in order.
+
+        A stream asks about its ``upcoming`` load. If the one before that is known, so are all that
+        matter to it, and the folder is not listed again.
+        """
+        if upcoming is None or upcoming - 1 not in self._known:
+            complete = {load.folder.path for load in self._known.values()}
+            self._known = {}
+            for match in filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names())):
+                number, folder = int(match["number"]), self.folder / match[0]
+                if folder.path in complete or folder.is_complete():
+                    # A compacted load sorts after the one whose number it shares, and replaces it.
+                    self._known[number] = Load(number, match["extent"] == "whole", folder)
+        return self._known
 
     def _live_loads(self, before: int | None = None) -> list[Load]:
-        loads = [load for load in self._loads().values() if before is None or load.number < before]
+        loads = [load for n, load in self._loads(before).items() if before is None or n < before]
         return loads[max((at for at, load in enumerate(loads) if load.whole), default=0) :]
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
@@ -100,10 +110,9 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, number: int | None, whole: bool, subfolders: Iterable[str] = ()
     ) -> None:
-        loads = self._loads()
         if number is None:
-            number = max(loads, default=-1) + 1
-        if number not in loads:
+            number = self.next_number()
+        if not self.has_load(number):
             self._write_folder(rows, number, whole, subfolders)
 
     def _write_folder(
@@ -115,6 +124,13 @@ class StoredTable:
             (target / name).create()
         writer = marking_completion(rows.select(*self.schema.names).write)
         writer.mode("append").partitionBy(*self.partition_by).parquet(target.path)
+        self._known[number] = Load(number, whole, target)
+
+    def _latest(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Keep of each key's scanned rows that of the latest load."""
+        values = F.struct(*(name for name in self.schema.names if name not in keys))
+        latest = versions.groupBy(*keys).agg(F.max_by(values, LOAD).alias("_values"))
+        return latest.select(*keys, "_values.*").select(*self.schema.names)
 
 
 class KeyedTable(StoredTable):
@@ -136,37 +152,90 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self.max_loads = max_loads
 
-    def read(
-        self,
-        before: int | None = None,
-        matching: DataFrame | None = None,
-        where: Column | None = None,
-    ) -> DataFrame:
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return each key's latest row, narrowing the scan before the versions are compared.
 
         Args:
             before: Ignore the loads from this number on.
             matching: Some of the key columns, with the values that are wanted.
-            where: A condition that stays true for a key once any of its versions has met it.
         """
         loads = self._live_loads(before)
         versions = self._scan(load.folder for load in loads)
-        if where is not None:
-            versions = versions.where(where)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")
-        return self._latest(versions) if len(loads) > 1 else versions.select(*self.schema.names)
+        if len(loads) > 1:
+            return self._latest(versions, self.keys)
+        return versions.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store ``rows``, which hold each key once at most."""
         self.append(rows, number)
-        if len(self._live_loads()) > self.max_loads:
+        if len(self._live_loads(max(self._known) + 1)) > self.max_loads:
             self.compact()
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        latest = versions.groupBy(*self.keys).agg(F.max_by(values, LOAD).alias("_values"))
-        return latest.select(*self.keys, "_values.*").select(*self.schema.names)
+
+class BlockedTable(StoredTable):
+    """A stream's history, divided by the integer column ``block``, such as a stretch of days.
+
+    A batch reads only the blocks that it touches, so a late row costs its own block and no other.
+    A load that adds to a block which lies in ``max_parts`` loads takes over their rows of it.
+    With ``keys``, which must determine the block, a row replaces earlier ones as in ``KeyedTable``.
+    """
+
+    _ADDED, _MERGED = "block=", "_merged-"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str] = (),
+        max_parts: int = 8,
+    ) -> None:
+        super().__init__(spark, path, schema, ["block"])
+        self.keys = keys
+        self.max_parts = max_parts
+        self._contents: dict[str, set[str]] = {}
+
+    @staticmethod
+    def blocks_of(rows: DataFrame, block: Column | str = "block") -> list[int]:
+        """Fetch the different blocks of some rows. The caller must keep their range bounded."""
+        return sorted(value for (value,) in rows.select(block).distinct().collect())
+
+    def read(self, before: int | None = None, blocks: Iterable[int] | None = None) -> DataFrame:
+        """Return some blocks or all, as they are or as they were before a load."""
+        loads = self._live_loads(before)
+        if blocks is None:
+            names = (name.partition(self._ADDED) for load in loads for name in self._names(load))
+            blocks = {int(block) for _, is_block, block in names if is_block}
+        rows = self._scan(part for block in blocks for part in self._parts(loads, block))
+        return self._latest(rows, self.keys) if self.keys else rows.drop(LOAD)
+
+    def extend(self, rows: DataFrame, number: int, blocks: Iterable[int]) -> None:
+        """Add rows, all of which lie in ``blocks``, as the load ``number``."""
+        loads = self._live_loads(number)
+        merged = [block for block in blocks if len(self._parts(loads, block)) >= self.max_parts]
+        if merged:
+            earlier, names = self.read(number, merged), self.schema.names
+            both = earlier.withColumn(LOAD, F.lit(0)).union(rows.select(*names, F.lit(1)))
+            rows = self._latest(both, self.keys) if self.keys else both
+        marks = [f"{self._MERGED}{block}" for block in merged]
+        self._write(rows.hint("rebalance", "block"), number, whole=False, subfolders=marks)
+
+    def _names(self, load: Load) -> set[str]:
+        if load.folder.path not in self._contents:
+            self._contents[load.folder.path] = set(load.folder.names())
+        return self._contents[load.folder.path]
+
+    def _parts(self, loads: Sequence[Load], block: int) -> list[Folder]:
+        """Return the folders that hold the block, back to the load that last merged it."""
+        parts = []
+        for load in reversed(loads):
+            if f"{self._ADDED}{block}" in self._names(load):
+                parts.append(load.folder / f"{self._ADDED}{block}")
+            if f"{self._MERGED}{block}" in self._names(load):
+                break
+        return parts
 
 
 class DatedTable(StoredTable):
@@ -178,20 +247,20 @@ class DatedTable(StoredTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return each date's rows from the latest load that has the date."""
-        return self._scan(self._date_folders(before).values()).drop(LOAD)
+        return self._scan(self._date_folders(self._live_loads(before)).values()).drop(LOAD)
 
-    def dates(self) -> set[date]:
-        """Return the dates that have been stored, with or without rows."""
-        return set(self._date_folders())
+    def dates(self, since: int = 0) -> set[date]:
+        """Return the dates stored by the loads from number ``since`` on, with or without rows."""
+        return set(self._date_folders(load for load in self._live_loads() if load.number >= since))
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the content of ``dates``. A date without rows becomes empty."""
         self._write(rows, None, whole=False, subfolders=[f"{self._prefix}{day}" for day in dates])
 
-    def _date_folders(self, before: int | None = None) -> dict[date, Folder]:
+    def _date_folders(self, loads: Iterable[Load]) -> dict[date, Folder]:
         return {
             date.fromisoformat(name.removeprefix(self._prefix)): load.folder / name
-            for load in self._live_loads(before)
+            for load in loads
             for name in load.folder.names()
             if name.startswith(self._prefix)
         }

@@ -2,46 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from greenlane.functions.claims import CLAIM_KEY
-from greenlane.functions.dates import seconds, seconds_between, wall_clock
+from greenlane.functions.dates import BLOCKED_ERA, seconds_between, time_block, wall_clock
 from greenlane.functions.logic import known
-from greenlane.operators.joins import spread_join
+from greenlane.operators.joins import keep_keys, spread_join
 from greenlane.sources.inputs import Source
-from greenlane.sources.schemas import BIGINT, TIME, schema_of
-from greenlane.sources.scratch import checkpoint, scratch_folder
-from greenlane.sources.stored import KeyedTable, StoredTable
+from greenlane.sources.schemas import BIGINT, INT, TIME, schema_of
+from greenlane.sources.scratch import materialise, scratch_folder
+from greenlane.sources.stored import BlockedTable
 from greenlane.streaming.feeds import replay
 from greenlane.streaming.job import StreamJob
 
-SLOT_KEY = ["doctor_id", "slot"]
-BURST_KEY = ["doctor_id", "burst_start"]
+BLOCK_LENGTH = timedelta(days=14)
+
+BLOCK_KEY = ["doctor_id", "block"]
+BURST_KEY = ["doctor_id", "burst_start", "burst_end"]
 
 SCORING_SCHEMA = schema_of(
-    doctor_id=BIGINT, slot=BIGINT, folio_no=BIGINT, member_id=BIGINT, scored_at=TIME
+    doctor_id=BIGINT, folio_no=BIGINT, member_id=BIGINT, scored_at=TIME, block=INT
 )
-SLOT_SCHEMA = schema_of(
+RUNS_SCHEMA = schema_of(
     doctor_id=BIGINT,
-    slot=BIGINT,
-    first_at=TIME,
-    last_at=TIME,
-    burst_start=TIME,
-    burst_end=TIME,
-    claims=BIGINT,
+    runs=T.ArrayType(schema_of(first_at=TIME, last_at=TIME, claims=BIGINT)),
+    block=INT,
 )
 
 
 class DoctorBursts(StreamJob):
     """Keeps each doctor's bursts: runs of scorings that no pause longer than ``gap`` interrupts.
 
-    Time is divided into slots as long as the gap, so all of a doctor's scorings in one slot belong
-    to one burst. Bursts are found from one row per slot, however busy the doctor is, and claims are
-    counted again only for the bursts that a batch touches. Every slot's row describes its burst, so
-    when a late row joins two bursts, updating their slots retires both.
+    Bursts are stored cut at the borders of calendar blocks. A batch works out anew only the blocks
+    that it adds to, so its cost does not grow even with a burst that never ends. Reading joins the
+    runs that meet at a border, and counts the claims of those bursts alone.
     """
 
     reads = ("predictions",)
@@ -54,62 +52,65 @@ class DoctorBursts(StreamJob):
         min_claims: int = 3,
     ) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/slots", SLOT_SCHEMA, SLOT_KEY)
-        self.scorings = StoredTable(spark, f"{folder}/scorings", SCORING_SCHEMA)
+        self.table = BlockedTable(spark, f"{folder}/runs", RUNS_SCHEMA, BLOCK_KEY)
+        self.scorings = BlockedTable(spark, f"{folder}/scorings", SCORING_SCHEMA)
         self.gap_seconds = int(gap.total_seconds())
         self.min_claims = min_claims
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        elapsed = seconds_between(wall_clock(date(1970, 1, 1)), "scored_at")
-        return (
-            feed.where(known("doctor_id", *CLAIM_KEY, "scored_at"))
-            .withColumn("slot", F.floor(elapsed / self.gap_seconds).cast("bigint"))
-            .select(*SCORING_SCHEMA.names)
-        )
+        usable = feed.where(known("doctor_id", *CLAIM_KEY, "scored_at"))
+        blocked = usable.withColumn("block", time_block("scored_at", BLOCK_LENGTH))
+        return blocked.select(*SCORING_SCHEMA.names)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.scorings.append(batch, number)
-        slots = checkpoint(self._slots_of_touched_bursts(batch, number))
-        recent = self.scorings.read().where(F.col("slot") >= slots.select(F.min("slot")).scalar())
-        claims = (
-            spread_join(recent, slots, SLOT_KEY)
-            .groupBy(*BURST_KEY)
-            .agg(F.count_distinct(*CLAIM_KEY).alias("claims"))
-        )
-        self.table.upsert(slots.join(claims, BURST_KEY), number)
+        touched = BlockedTable.blocks_of(batch)
+        self.scorings.extend(batch, number, touched)
+        scorings = keep_keys(self.scorings.read(number + 1, touched), batch, BLOCK_KEY)
+        self.table.extend(self._runs_by_block(scorings), number, touched)
 
     def read(self) -> DataFrame:
-        opens_burst = F.col("first_at") == F.col("burst_start")
-        bursts = self.table.read().where(opens_burst & (F.col("claims") >= self.min_claims))
-        return bursts.select(*BURST_KEY, "burst_end", "claims")
-
-    def _slots_of_touched_bursts(self, batch: DataFrame, number: int) -> DataFrame:
-        reachable = batch.select(F.min("scored_at") - seconds(self.gap_seconds)).scalar()
-        stored = self.table.read(number, batch.select("doctor_id"), F.col("burst_end") >= reachable)
-        slots = (
-            stored.select(*SLOT_KEY, "first_at", "last_at", F.lit(False).alias("is_new"))
-            .union(batch.select(*SLOT_KEY, "scored_at", "scored_at", F.lit(True)))
-            .groupBy(*SLOT_KEY)
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.some("is_new").alias("is_new"),
-            )
+        runs = self.table.read().select(*BLOCK_KEY, F.inline("runs"))
+        runs = materialise(self._with_bursts(runs, ["doctor_id"]))
+        is_whole = F.expr("first_at = burst_start AND last_at = burst_end")
+        parts = runs.where(~is_whole)
+        scorings = self.scorings.read(blocks=BlockedTable.blocks_of(parts))
+        inside = F.col("scored_at").between(F.col("first_at"), F.col("last_at"))
+        joined = spread_join(scorings, parts, BLOCK_KEY, also=inside).groupBy(*BURST_KEY)
+        bursts = joined.agg(F.count_distinct(*CLAIM_KEY).alias("claims"))
+        bursts = bursts.union(runs.where(is_whole).select(*bursts.columns))
+        return bursts.where(F.col("claims") >= self.min_claims)
+
+    def _runs_by_block(self, scorings: DataFrame) -> DataFrame:
+        """List each doctor's runs in each block.
+
+        Time is divided into slots as long as the gap, so a slot's scorings all belong to one run.
+        The runs are found from one row per slot, however busy the doctor is.
+        """
+        elapsed = seconds_between(wall_clock(BLOCKED_ERA[0]), "scored_at")
+        slot_key = [*BLOCK_KEY, "slot"]
+        scorings = scorings.withColumn("slot", F.floor(elapsed / self.gap_seconds).cast("bigint"))
+        slots = scorings.groupBy(*slot_key).agg(
+            F.min("scored_at").alias("first_at"), F.max("scored_at").alias("last_at")
         )
-        in_order = Window.partitionBy("doctor_id").orderBy("slot")
+        run = F.expr("struct(burst_start AS first_at, burst_end AS last_at, claims)")
+        return (
+            spread_join(scorings, self._with_bursts(slots, BLOCK_KEY), slot_key)
+            .groupBy("block", *BURST_KEY)
+            .agg(F.count_distinct(*CLAIM_KEY).alias("claims"))
+            .groupBy(*BLOCK_KEY)
+            .agg(F.collect_list(run).alias("runs"))
+        )
+
+    def _with_bursts(self, spans: DataFrame, keys: list[str]) -> DataFrame:
+        """Give disjoint spans, from ``first_at`` to ``last_at``, the ends of their bursts."""
+        in_order = Window.partitionBy(*keys).orderBy("first_at")
         pause = seconds_between(F.lag("last_at").over(in_order), "first_at")
-        burst = Window.partitionBy("doctor_id", "burst_no")
-        extent = {
-            "burst_start": F.min("first_at").over(burst),
-            "burst_end": F.max("last_at").over(burst),
-            "is_touched": F.some("is_new").over(burst),
-        }
+        burst = Window.partitionBy(*keys, "burst_no")
         return (
-            slots.withColumn("after_pause", pause > self.gap_seconds)
+            spans.withColumn("after_pause", pause > self.gap_seconds)
             .withColumn("burst_no", F.count_if("after_pause").over(in_order))
-            .withColumns(extent)
-            .where("is_touched")
-            .select(*SLOT_KEY, "first_at", "last_at", "burst_start", "burst_end")
+            .withColumn("burst_start", F.min("first_at").over(burst))
+            .withColumn("burst_end", F.max("last_at").over(burst))
         )
 
 

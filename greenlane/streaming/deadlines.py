@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY
-from greenlane.functions.dates import seconds, seconds_between
+from greenlane.functions.dates import seconds, seconds_between, time_block
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.asof import asof_join
 from greenlane.operators.joins import keep_keys
 from greenlane.operators.skew import has_hot_key
 from greenlane.sources.inputs import Source
-from greenlane.sources.schemas import BIGINT, BOOLEAN, TIME, schema_of
+from greenlane.sources.schemas import BIGINT, BOOLEAN, INT, TIME, extended, schema_of
 from greenlane.sources.scratch import scratch_folder
-from greenlane.sources.stored import KeyedTable, StoredTable
+from greenlane.sources.stored import BlockedTable
 from greenlane.streaming.feeds import replay
 from greenlane.streaming.job import StreamJob
 
-EVENT_SCHEMA = schema_of(folio_no=BIGINT, member_id=BIGINT, at=TIME, is_scoring=BOOLEAN)
+EVENT_SCHEMA = schema_of(folio_no=BIGINT, member_id=BIGINT, at=TIME, is_scoring=BOOLEAN, block=INT)
 DEADLINE_SCHEMA = schema_of(
     folio_no=BIGINT, member_id=BIGINT, received_at=TIME, first_scored_at=TIME, missed=BOOLEAN
 )
 
+DEADLINES_PER_BLOCK = 14
+
 
 class ScoringDeadlines(StreamJob):
     """Keeps one row per reception, which is ``missed`` until a prediction made in time arrives.
 
-    Either side may come first, and by any margin, so both are stored. A batch matches anew only
-    the claims that occur in it, and reads back only as far as its oldest event can reach.
+    Either side may come first, and by any margin, so both are stored, by blocks of time. A batch
+    reads the blocks within a deadline of its events, and matches anew the claims that occur in it.
     """
 
     reads = ("intake", "predictions")
@@ -40,22 +42,27 @@ class ScoringDeadlines(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         keys = [*CLAIM_KEY, "received_at"]
-        self.table = KeyedTable(spark, f"{folder}/deadlines", DEADLINE_SCHEMA, keys)
-        self.events = StoredTable(spark, f"{folder}/events", EVENT_SCHEMA)
+        outcomes = extended(DEADLINE_SCHEMA, block=INT)
+        self.table = BlockedTable(spark, f"{folder}/deadlines", outcomes, keys)
+        self.events = BlockedTable(spark, f"{folder}/events", EVENT_SCHEMA)
         self.deadline_seconds = deadline.total_seconds()
+        self.block_length = max(deadline, timedelta(days=1)) * DEADLINES_PER_BLOCK
 
     def prepare(self, intake: DataFrame, predictions: DataFrame) -> DataFrame:
         receptions = intake.select(*CLAIM_KEY, "received_at", F.lit(False))
         scorings = predictions.select(*CLAIM_KEY, "scored_at", F.lit(True))
-        return receptions.union(scorings).toDF(*EVENT_SCHEMA.names).where(known(*CLAIM_KEY, "at"))
+        events = receptions.union(scorings).toDF(*CLAIM_KEY, "at", "is_scoring")
+        return events.where(known(*CLAIM_KEY, "at")).withColumn("block", self._block(0))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.events.append(batch, number)
-        since = batch.select(F.min("at") - seconds(self.deadline_seconds)).scalar()
-        seen = self.events.read().where(F.col("at") >= since)
+        reached = BlockedTable.blocks_of(batch, F.explode(F.array(self._block(-1), self._block(1))))
+        self.events.extend(batch, number, reached)
+        seen = self.events.read(number + 1, reached)
         touched = keep_keys(seen, batch, CLAIM_KEY)
-        receptions = touched.where("NOT is_scoring").withColumnRenamed("at", "received_at")
-        scorings = touched.where("is_scoring").withColumnRenamed("at", "scored_at")
+        # A reception whose deadline lies in an unread block is too far off to be affected.
+        receptions = touched.where(~F.col("is_scoring") & self._block(1).isin(reached))
+        receptions = receptions.withColumnRenamed("at", "received_at")
+        scorings = touched.where("is_scoring").drop("block").withColumnRenamed("at", "scored_at")
         matched = asof_join(
             receptions.drop("is_scoring").distinct(),
             scorings.drop("is_scoring").distinct(),
@@ -70,7 +77,15 @@ class ScoringDeadlines(StreamJob):
             "first_scored_at": F.when(in_time, F.col("scored_at")),
             "missed": ~is_true(in_time),
         }
-        self.table.upsert(matched.withColumns(outcome), number)
+        self.table.extend(matched.withColumns(outcome), number, reached)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*DEADLINE_SCHEMA.names)
+
+    def _block(self, deadlines: int) -> Column:
+        """The block of the moment that lies so many deadlines after an event."""
+        moment = F.col("at") + seconds(deadlines * self.deadline_seconds)
+        return time_block(moment, self.block_length)
 
 
 def stream_scoring_deadline(spark: SparkSession, source: Source) -> DataFrame:

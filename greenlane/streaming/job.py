@@ -56,9 +56,13 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, *feeds: DataFrame, every: str | None = None) -> None:
+        """Start, and wait until the job ends."""
+        self.start(*feeds, every=every).awaitTermination()
+
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process what has arrived, and return the result."""
-        self.start(*feeds).awaitTermination()
+        self.run(*feeds)
         return self.read()
 
     def read(self) -> DataFrame:

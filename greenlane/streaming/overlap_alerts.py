@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from greenlane.functions.leaves import is_standing
 from greenlane.operators.joins import keep_keys
-from greenlane.operators.overlaps import cut_into_pieces, overlapped_pieces
+from greenlane.operators.overlaps import block_of, cut_into_pieces, overlapped_pieces
 from greenlane.plans.history import MEMBER_PERIODS
 from greenlane.sources.inputs import Source
-from greenlane.sources.schemas import BIGINT, BOOLEAN, DATE, INT, schema_of
-from greenlane.sources.scratch import scratch_folder
-from greenlane.sources.stored import StoredTable
+from greenlane.sources.schemas import BIGINT, BOOLEAN, DATE, INT, extended, schema_of
+from greenlane.sources.scratch import checkpoint, scratch_folder
+from greenlane.sources.stored import BlockedTable
 from greenlane.streaming.feeds import replay
 from greenlane.streaming.job import StreamJob
 
@@ -32,29 +32,36 @@ PIECE_SCHEMA = schema_of(
 class OverlapAlerts(StreamJob):
     """Appends one alert per overlapped leave, whether it or its blocker arrives first.
 
-    The history is stored already cut into calendar blocks. A batch looks again only at the blocks
-    of a member that it adds to, and not at that member's whole history.
+    The history is stored already cut into calendar blocks, and the alerts by the block of their
+    leave's issue. A batch reads the blocks that it adds to, judges again the members that it adds
+    to there, and looks for earlier alerts only where those it finds would be.
     """
 
     reads = ("leaves",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
-        self.history = StoredTable(spark, f"{folder}/history", PIECE_SCHEMA)
+        self.table = BlockedTable(spark, f"{folder}/alerts", extended(ALERT_SCHEMA, block=INT))
+        self.history = BlockedTable(spark, f"{folder}/history", PIECE_SCHEMA)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         pieces = cut_into_pieces(feed.withColumn("is_standing", is_standing()), MEMBER_PERIODS)
         return pieces.select(*PIECE_SCHEMA.names)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.history.append(batch, number)
-        recent = self.history.read().where(F.col("block") >= batch.select(F.min("block")).scalar())
-        nearby = keep_keys(recent, batch, ["member_id", "block"])
+        touched = BlockedTable.blocks_of(batch)
+        self.history.extend(batch, number, touched)
+        nearby = keep_keys(self.history.read(number + 1, touched), batch, ["member_id", "block"])
         overlapped = overlapped_pieces(nearby, nearby.where("is_standing"), MEMBER_PERIODS)
-        alerts = overlapped.select(*ALERT_SCHEMA.names).distinct()
-        raised = self.table.read(before=number)
-        self.table.append(alerts.join(raised, ALERT_SCHEMA.names, "left_anti"), number)
+        issued_in = block_of(F.unix_date("issue_date")).alias("block")
+        alerts = checkpoint(overlapped.select(*ALERT_SCHEMA.names, issued_in).distinct())
+
+        blocks = BlockedTable.blocks_of(alerts)
+        fresh = alerts.join(self.table.read(number, blocks), alerts.columns, "left_anti")
+        self.table.extend(fresh, number, blocks)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*ALERT_SCHEMA.names)
 
 
 def stream_overlap_alerts(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from greenlane.errors import SettingError
 from greenlane.operators.copies import repeat_rows
 from greenlane.plans.report import Screening, keep_green, report_rows
+from greenlane.plans.rules import apply_rules, prediction_rules
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
-from greenlane.sources.schemas import REPORT_SCHEMA
+from greenlane.sources.schemas import REPORT_SCHEMA, SCHEMAS
 from greenlane.sources.scratch import materialise, scratch_folder
 from greenlane.sources.stored import StoredTable
 from greenlane.streaming.feeds import replay
@@ -21,8 +24,12 @@ from greenlane.streaming.job import StreamJob
 class LiveReport(StreamJob):
     """Appends the report rows of each batch of predictions to a table.
 
-    The other tables stand still, so the rules on them are applied once, when the job is created.
-    A batch then costs one join with the claims that passed, and no scan of any history.
+    The other tables and the run date are taken as they are when the job is created, so the rules on
+    them are applied once. A batch then costs one join with the claims that passed. For that reason
+    the job is started anew for each catch-up, and refuses to keep running.
+
+    A prediction may come before its claim. The passing ones are therefore kept, and each later
+    catch-up ends by adding the rows that they are due and have not been given.
     """
 
     reads = ("predictions",)
@@ -37,14 +44,34 @@ class LiveReport(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/report", REPORT_SCHEMA)
+        self.belated = StoredTable(spark, f"{folder}/belated", REPORT_SCHEMA)
+        self.passing = StoredTable(spark, f"{folder}/predictions", SCHEMAS["predictions"])
         self.policy = policy
         self.causes = inputs.causes
         self.cleared = materialise(Screening.for_run(inputs, run_date, policy).cleared())
 
+    def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
+        if every:
+            raise SettingError("a running live report would miss new claims; schedule it instead")
+        return super().start(*feeds)
+
     def process(self, batch: DataFrame, number: int) -> None:
-        eligible = keep_green(self.cleared, batch, self.policy)
-        report = repeat_rows(report_rows(eligible, self.causes))
-        self.table.append(report.hint("rebalance"), number)
+        self.passing.append(apply_rules(batch, prediction_rules(self.policy)), number)
+        self.table.append(self._report_of(batch).hint("rebalance"), number)
+
+    def run(self, *feeds: DataFrame, every: str | None = None) -> None:
+        has_run_before = self.table.folder.exists()
+        super().run(*feeds, every=every)
+        if has_run_before:
+            owed = self._report_of(self.passing.read()).exceptAll(self.read())
+            self.belated.append(owed.hint("rebalance"))
+
+    def read(self) -> DataFrame:
+        return self.table.read().union(self.belated.read())
+
+    def _report_of(self, predictions: DataFrame) -> DataFrame:
+        eligible = keep_green(self.cleared, predictions, self.policy)
+        return repeat_rows(report_rows(eligible, self.causes))
 
 
 def stream_eligible_claims(

@@ -110,10 +110,21 @@ def test_backfill_resumes_and_redoes_single_dates(spark, tmp_path, monkeypatch):
     monday = [(29, leave_of(26)), (29, leave_of(27))]
     assert stored() == [*early, (26, leave_of(26)), *monday]
 
-    run_backfill(spark, received_on(27), tmp_path, january(26), january(26), redo=True)
+    run_backfill(spark, received_on(27), tmp_path, january(26), january(26))
     assert stored() == [*early, *monday]
 
 
+def test_a_new_backfill_completes_a_date_whose_window_was_open(spark, tmp_path):
+    def on_monday_after_backfill(*days):
+        claims = (claim(d, intake={"received_at": datetime(2024, 1, d, 9)}) for d in days)
+        run_backfill(spark, inputs_of(spark, **together(*claims)), tmp_path)
+        history = history_table(spark, tmp_path).read().select("run_date", "first_leave_id")
+        return sorted(leave_id for day, leave_id in tuples(history) if day == january(29))
+
+    assert on_monday_after_backfill(26) == [leave_of(26)]
+    assert on_monday_after_backfill(26, 27, 28, 29) == [leave_of(day) for day in range(26, 30)]
+
+
 def test_the_ledger_is_the_same_for_any_order_of_loads(spark, tmp_path):
     def report(*rows):
         dated = [(january(day), leave_id) for day, leave_id in rows]

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from greenlane.sources.schemas import BIGINT, DATE, TEXT, schema_of
-from greenlane.sources.stored import DatedTable, KeyedTable, StoredTable
+from greenlane.sources.files import Folder
+from greenlane.sources.schemas import BIGINT, DATE, INT, TEXT, extended, schema_of
+from greenlane.sources.stored import BlockedTable, DatedTable, KeyedTable, StoredTable
 from tests.support import frame, session_settings, tuples
 
 SCHEMA = schema_of(k=TEXT, v=BIGINT)
@@ -84,3 +85,22 @@ def test_replacing_dates_touches_no_others_and_can_empty_one(spark, tmp_path):
         table.replace_dates(frame(spark, values, "day date, v long"), dates)
     assert sorted(tuples(table.read())) == [(first, 1), (second, 2)]
     assert table.dates() == {first, second, third}
+
+
+def test_a_busy_block_is_merged_and_a_stream_lists_its_table_once(spark, tmp_path, monkeypatch):
+    def open_table():
+        return BlockedTable(spark, tmp_path, extended(SCHEMA, block=INT), ["k"], max_parts=2)
+
+    def extend(number, *values):
+        load = frame(spark, list(values), "k string, v long, block int")
+        table.extend(load, number, BlockedTable.blocks_of(load))
+
+    table, listed, names = open_table(), [], Folder.names
+    extend(0, ("quiet", 0, -1))
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    for number in range(1, 6):
+        extend(number, ("busy", number, 7), (str(number), number, 7))
+        assert len(table.read(number + 1, [7]).inputFiles()) <= 2
+    assert str(tmp_path) not in listed and len(listed) == len(set(listed))
+    expected = {"quiet": 0, "busy": 5} | {str(number): number for number in range(1, 6)}
+    assert sorted(tuples(open_table().read().drop("block"))) == sorted(expected.items())

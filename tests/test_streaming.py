@@ -18,8 +18,15 @@ from greenlane.streaming.intake_counts import IntakeCounts
 from greenlane.streaming.landing import IntakeLanding
 from greenlane.streaming.overlap_alerts import OverlapAlerts
 from greenlane.streaming.screening import LiveReport
-from tests.claims import RUN_DATE, january
-from tests.support import arrow_table, assert_same_table, run_duckdb, stop_at_call, tuples
+from tests.claims import RUN_DATE, claim, january, leave_of, together
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    inputs_of,
+    run_duckdb,
+    stop_at_call,
+    tuples,
+)
 
 NOON = datetime(2024, 1, 10, 12)
 
@@ -32,12 +39,12 @@ class Inbox:
         for table in kind.reads:
             (folder / table).mkdir()
 
-    def deliver(self, **tables):
+    def deliver(self, *job_arguments, **tables):
         for table, rows in tables.items():
             self.files += 1
             pq.write_table(arrow_table(table, rows), self.folder / table / f"{self.files}.parquet")
         feeds = [read_feed(self.spark, t, str(self.folder / t), 1) for t in self.kind.reads]
-        job = self.kind(self.spark, str(self.folder / "job"))
+        job = self.kind(self.spark, str(self.folder / "job"), *job_arguments)
         return sorted(tuples(job.catch_up(*feeds)), key=repr)
 
 
@@ -46,7 +53,7 @@ class Inbox:
 @pytest.mark.parametrize(
     ("kind", "definition", "writes"),
     [
-        (LiveReport, "stream_eligible_claims", 2),
+        (LiveReport, "stream_eligible_claims", 4),
         (IntakeLanding, "stream_intake_landing", 4),
         (IntakeCounts, "stream_intake_counts", 2),
         (FirstRevisions, "stream_first_revision", 2),
@@ -62,7 +69,7 @@ def test_a_stop_loses_and_doubles_nothing(
     job = kind(spark, str(tmp_path), *extra)
     feeds = [replay(spark, messy, table) for table in kind.reads]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        stop_at_call(patch, StoredTable, "append", writes, afterwards=True)
+        stop_at_call(patch, StoredTable, "_write", writes, afterwards=True)
         job.catch_up(*feeds)
     result = job.catch_up(*feeds).toArrow()
     assert_same_table(result, run_duckdb(sql_definition(definition), messy))
@@ -134,3 +141,49 @@ def test_a_prediction_may_arrive_before_or_after_its_reception(spark, tmp_path):
     assert inbox.deliver(predictions=[first | {"scored_at": deadline}]) == [just_in_time]
     both = inbox.deliver(intake=[second | {"received_at": NOON}])
     assert both == [just_in_time, (2, 9, NOON, NOON, False)]
+
+
+def test_the_live_report_catches_a_claim_that_arrives_after_its_prediction(spark, tmp_path):
+    def reported(tables, **feeds):
+        return [row[3] for row in inbox.deliver(inputs_of(spark, **tables), RUN_DATE, **feeds)]
+
+    inbox, both = Inbox(spark, tmp_path, LiveReport), together(claim(1), claim(2))
+    assert reported(claim(1), predictions=both["predictions"]) == [leave_of(1)]
+    assert reported(both) == reported(both) == [leave_of(1), leave_of(2)]
+    with pytest.raises(SettingError, match="schedule it"):
+        LiveReport(spark, str(tmp_path), inputs_of(spark), RUN_DATE).start(every="1 minute")
+
+
+@pytest.mark.parametrize("kind", [OverlapAlerts, ScoringDeadlines, DoctorBursts])
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch, kind):
+    def arrivals(*moments):
+        rows = [
+            dict.fromkeys(("member_id", "doctor_id", "decision_code", "status_code"), 1)
+            | dict.fromkeys(("leave_id", "folio_no"), 10 * number + place)
+            | dict.fromkeys(("received_at", "scored_at"), moment)
+            | dict.fromkeys(("issue_date", "approved_from", "approved_to"), moment.date())
+            for place, moment in enumerate(moments)
+        ]
+        return [inputs_of(spark, **{table: rows}).table(table) for table in kind.reads]
+
+    def counting_files(table, folders):
+        rows = scan(table, folders)
+        files_read[number] += len(rows.inputFiles())
+        return rows
+
+    job, scan, files_read = kind(spark, str(tmp_path)), StoredTable._scan, [0] * 8
+    monkeypatch.setattr(StoredTable, "_scan", counting_files)
+    for number in range(len(files_read)):
+        now = NOON + timedelta(days=70 * number)
+        very_late = [NOON] if number == 6 else []
+        job.process(job.prepare(*arrivals(now, now, *very_late)), number)
+    assert files_read[:6] + files_read[7:] == [1] * 7
+    assert files_read[6] <= 4
+
+
+def test_a_burst_that_crosses_blocks_counts_each_claim_once(spark, tmp_path):
+    moments = [NOON + timedelta(hours=hour) for hour in range(1_000)]
+    signed = {"doctor_id": 1, "member_id": 2}
+    rows = [signed | {"folio_no": n % 700, "scored_at": at} for n, at in enumerate(moments)]
+    inbox = Inbox(spark, tmp_path, DoctorBursts)
+    assert inbox.deliver(predictions=rows) == [(1, NOON, moments[-1], 700)]
