@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,25 @@ from greenlane.models.features import (
     PREDICTION_CATEGORIES,
     TRAINING_CUTOFF,
     claim_facts,
-    fit_on_hashed_facts,
+    hashed_facts,
 )
+from greenlane.models.fitting import UNTIL_SETTLED
+from greenlane.session import shuffle_partitions
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.scratch import checkpoint, scratch_folder
 
 # The inverse variance of the prior on each weight, which keeps rare doctors near the average.
 PRIOR_PRECISION = 4.0
 
+# Enough that few of some tens of thousands of doctors share one. Raise it for a larger country.
+FEATURE_SLOTS = 2**16
+
+# The fit ends when a pass lowers the loss by less than this share.
+TOLERANCE = 1e-4
+
+# Every task returns a gradient as large as the model on every pass, so tasks should not be tiny.
+MIN_TASKS, EXAMPLES_PER_TASK = 2, 100_000
+
 
 def decision_examples(inputs: Inputs) -> DataFrame:
     """Return each claimed, dated leave with its facts and ``label``: 1 if adverse, null if open."""
@@ -34,13 +45,22 @@ def decision_examples(inputs: Inputs) -> DataFrame:
     return claim_facts(inputs).join(leaves, "leave_id")
 
 
-def train_challenger(examples: DataFrame, path: str) -> None:
+def train_challenger(examples: DataFrame, path: str, slots: int = FEATURE_SLOTS) -> PipelineModel:
     """Fit a logistic regression on the labelled examples, and store it at the unused ``path``."""
     # One blank example of each outcome keeps the fit defined where the history lacks either.
     blanks = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"))
     training = examples.where(known("label")).unionByName(blanks, allowMissingColumns=True)
-    categories = (*INTAKE_CATEGORIES, *PREDICTION_CATEGORIES)
-    fit_on_hashed_facts(training, categories, LogisticRegression(), PRIOR_PRECISION).save(path)
+    size = training.count()
+    tasks = min(MIN_TASKS + size // EXAMPLES_PER_TASK, shuffle_partitions(examples.sparkSession))
+    regression = LogisticRegression(
+        regParam=PRIOR_PRECISION / size, standardization=False, tol=TOLERANCE, maxIter=UNTIL_SETTLED
+    )
+    features = hashed_facts((*INTAKE_CATEGORIES, *PREDICTION_CATEGORIES), slots)
+    # In a fixed order, the same examples give the same model.
+    ordered = training.repartition(tasks, "leave_id").sortWithinPartitions("leave_id")
+    model = Pipeline(stages=[*features.stages, regression]).fit(ordered)
+    model.save(path)
+    return model
 
 
 def score_with_challenger(examples: DataFrame, path: str) -> DataFrame:
@@ -54,10 +74,11 @@ def adverse_decision_model(
     source: Source,
     cutoff: date = TRAINING_CUTOFF,
     model_path: str | None = None,
+    slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
     """Train and store the challenger on leaves issued before ``cutoff``, and score the others."""
     model_path = model_path or scratch_folder(spark, "challenger")
     examples = checkpoint(decision_examples(load_inputs(spark, source)))
     is_past = F.col("issue_date") < cutoff
-    train_challenger(examples.where(is_past), model_path)
+    train_challenger(examples.where(is_past), model_path, slots)
     return score_with_challenger(examples.where(~is_past).drop("label"), model_path)

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from greenlane.functions.dates import wall_clock
 from greenlane.functions.logic import is_true, known
 from greenlane.sources.inputs import Source, load_inputs
-from greenlane.sources.schemas import BIGINT, TEXT, no_rows, schema_of
 from greenlane.sources.scratch import checkpoint
 
-SUGGESTION_SCHEMA = schema_of(justification=TEXT, predicted_cause=BIGINT)
-
-TERM_SLOTS = 2**14
+# The words and word pairs are hashed into this many slots, unless a caller asks for more.
+TERM_SLOTS = 2**15
 
 # Going down and then up folds every letter that has more than one form in either case.
 _WORDS = r"""
@@ -27,7 +25,7 @@ _WORDS = r"""
 _TERMS = "SELECT *, concat(words, word_pairs) AS terms FROM __THIS__"
 
 
-def train_cause_model(texts: DataFrame) -> PipelineModel:
+def train_cause_model(texts: DataFrame, slots: int = TERM_SLOTS) -> PipelineModel:
     """Fit naive Bayes on the words and word pairs of whole texts.
 
     ``texts`` has a ``justification``, its ``cause_code`` and the number of ``entries`` like it.
@@ -38,7 +36,7 @@ def train_cause_model(texts: DataFrame) -> PipelineModel:
         SQLTransformer(statement=_WORDS),
         NGram(n=2, inputCol="words", outputCol="word_pairs"),
         SQLTransformer(statement=_TERMS),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True),
         NaiveBayes(weightCol="entries", smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=labels.labels),
     ]
@@ -51,11 +49,11 @@ def suggest_causes(texts: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def justification_cause_model(
-    spark: SparkSession, source: Source, cutoff: date = date(2023, 10, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2023, 10, 1), slots: int = TERM_SLOTS
 ) -> DataFrame:
     """Learn from the coded entries before ``cutoff``, and suggest a code for every other text.
 
-    With nothing to learn from there are no suggestions.
+    With nothing to learn from, every suggestion is null.
     """
     is_training = is_true(known("cause_code") & (F.col("entered_at") < wall_clock(cutoff)))
     # The codes of held-out entries are blanked here, so nothing below can see them.
@@ -67,7 +65,7 @@ def justification_cause_model(
         .agg(F.count("*").alias("entries"))
     )
     training = texts.where(known("cause_code"))
-    if training.isEmpty():
-        return no_rows(spark, SUGGESTION_SCHEMA)
     held_out = texts.where(F.isnull("cause_code")).select("justification")
-    return suggest_causes(held_out, train_cause_model(training))
+    if training.isEmpty():
+        return held_out.withColumn("predicted_cause", F.lit(None).cast("bigint"))
+    return suggest_causes(held_out, train_cause_model(training, slots))

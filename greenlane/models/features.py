@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY
 from greenlane.operators.joins import spread_join
-from greenlane.session import shuffle_partitions
 from greenlane.sources.inputs import Inputs
 
 # Models learn from the leaves issued before this day, and are measured on the later ones.
@@ -23,18 +20,11 @@ TRAINING_CUTOFF = date(2023, 12, 1)
 INTAKE_CATEGORIES = ("dx_group", "dx_code", "continuation", "practitioner_type", "form_code")
 PREDICTION_CATEGORIES = ("doctor_id", "leave_type", "channel_code")
 
-# Enough slots that few values share one, within a size that is cheap to send to every task.
-MIN_SLOTS, MAX_SLOTS = 2**14, 2**22
-
-# Every task returns a gradient as large as the model on every pass, so tasks should not be tiny.
-MIN_TASKS, EXAMPLES_PER_TASK = 4, 100_000
-MAX_PASSES = 20
-
 # Risk rises smoothly with the length of a request, and some lengths are categories of their own.
 _LENGTH_FEATURES = """
     SELECT
         *,
-        ln(least(greatest(coalesce(days_requested, 7), 1), 30) / 7) AS log_weeks,
+        ln(greatest(coalesce(days_requested, 7), 1) / 7) AS log_weeks,
         coalesce(string(days_requested), 'unknown') AS length
     FROM __THIS__
 """
@@ -55,25 +45,13 @@ def claim_facts(inputs: Inputs) -> DataFrame:
     return facts_per_leave(claims, "days_requested", *INTAKE_CATEGORIES, *PREDICTION_CATEGORIES)
 
 
-def fit_on_hashed_facts(
-    examples: DataFrame,
-    categories: Sequence[str],
-    regression: LinearRegression | LogisticRegression,
-    shrinkage: float,
-) -> PipelineModel:
-    """Fit ``label`` on the requested days and on categories that are hashed into slots.
+def hashed_facts(categories: Sequence[str], slots: int) -> PipelineModel:
+    """Return the steps that make ``features`` of the requested days and of some categories.
 
-    Hashing needs no list of the values, so the model's size is bounded however many doctors there
-    are, and a missing or unseen value is no error. ``shrinkage`` pulls the weight of a rare value
-    towards 0. The examples are put in a fixed order so that the same ones give the same model.
+    Hashing needs no list of the values, so a model has ``slots`` weights however many examples or
+    doctors there are, and a missing or unseen value is no error.
     """
-    size = examples.count()
-    slots = min(max(1 << (size // 2).bit_length(), MIN_SLOTS), MAX_SLOTS)
-    tasks = min(MIN_TASKS + size // EXAMPLES_PER_TASK, shuffle_partitions(examples.sparkSession))
-    regression.setParams(regParam=shrinkage / size, standardization=False, maxIter=MAX_PASSES)
     names = [*categories, "length"]
-    hasher = FeatureHasher(
-        inputCols=[*names, "log_weeks"], categoricalCols=names, numFeatures=slots
-    ).setOutputCol("features")
-    pipeline = Pipeline(stages=[SQLTransformer(statement=_LENGTH_FEATURES), hasher, regression])
-    return pipeline.fit(examples.repartition(tasks, "leave_id").sortWithinPartitions("leave_id"))
+    hasher = FeatureHasher(inputCols=[*names, "log_weeks"], categoricalCols=names)
+    hasher.setParams(numFeatures=slots, outputCol="features")
+    return PipelineModel([SQLTransformer(statement=_LENGTH_FEATURES), hasher])

@@ -4,27 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.leaves import approved_days, is_granted
 from greenlane.functions.logic import known
-from greenlane.models.features import (
-    INTAKE_CATEGORIES,
-    TRAINING_CUTOFF,
-    facts_per_leave,
-    fit_on_hashed_facts,
-)
+from greenlane.models.features import INTAKE_CATEGORIES, TRAINING_CUTOFF, facts_per_leave
+from greenlane.models.fitting import LinearModel, fit_ridge, term
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.scratch import checkpoint
 
 # Requests and grants outside this range of days are taken for typing errors.
 PLAUSIBLE_DAYS = (1, 120)
 
-# The pull of each weight towards 0, which fades as the examples grow in number.
-SHRINKAGE = 30.0
+# Each weight is pulled towards 0 as by requests whose squared days add up to this.
+SHRINKAGE = 10_000.0
+
+# The facts' values are hashed into this many weights. Diagnoses and lengths have some thousands.
+FEATURE_SLOTS = 4_096
+
+_INTERCEPT_SLOT, _LOG_WEEKS_SLOT = -1, -2
 
 
 def grant_examples(inputs: Inputs) -> DataFrame:
@@ -39,38 +38,42 @@ def grant_examples(inputs: Inputs) -> DataFrame:
     return facts_per_leave(requests, "days_requested", *INTAKE_CATEGORIES).join(leaves, "leave_id")
 
 
-def train_grant_model(examples: DataFrame) -> PipelineModel:
-    """Fit a ridge regression of the share of a request that is granted.
+def train_grant_model(examples: DataFrame, slots: int = FEATURE_SLOTS) -> LinearModel:
+    """Solve a ridge regression of the share of a request that is refused.
 
     Weighting each example by the square of its request makes that minimise the error in days.
+    Without any history, nothing is refused.
     """
-    labelled = examples.where(known("granted_days")).withColumns(
-        {
-            "label": F.col("granted_days") / F.col("days_requested"),
-            "weight": F.pow("days_requested", 2),
-        }
-    )
-    # One blank example that is granted in full keeps the fit defined without any history.
-    blank = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(1.0).alias("label"), F.lit(1.0).alias("weight")
+    days = F.col("days_requested").cast("bigint")
+    alike = examples.where(known("granted_days")).groupBy("days_requested", *INTAKE_CATEGORIES)
+    groups = alike.agg(
+        F.sum(days * days).alias("weight"),
+        F.sum(days * (days - F.col("granted_days"))).alias("weighted_label"),
     )
-    training = labelled.unionByName(blank, allowMissingColumns=True)
-    regression = LinearRegression(weightCol="weight")
-    return fit_on_hashed_facts(training, INTAKE_CATEGORIES, regression, SHRINKAGE)
+    return fit_ridge(groups, _terms(slots), SHRINKAGE, unshrunk=[_INTERCEPT_SLOT])
 
 
-def predict_granted_days(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_granted_days(examples: DataFrame, model: LinearModel) -> DataFrame:
     """Return each example's ``leave_id``, ``days_requested`` and ``predicted_days``."""
-    days = F.greatest("prediction", F.lit(0.0)) * F.col("days_requested")
-    predicted = model.transform(examples)
-    return predicted.select("leave_id", "days_requested", days.alias("predicted_days"))
+    days = F.greatest(1 - model.prediction(), F.lit(0.0)) * F.col("days_requested")
+    return examples.select("leave_id", "days_requested", days.alias("predicted_days"))
+
+
+def _terms(slots: int) -> Column:
+    """A smooth effect of the length, and one of its own for every length and every category."""
+    facts = ("days_requested", *INTAKE_CATEGORIES)
+    return F.array(
+        term(F.lit(_INTERCEPT_SLOT)),
+        term(F.lit(_LOG_WEEKS_SLOT), F.ln(F.col("days_requested") / 7)),
+        *(term(F.pmod(F.hash(F.lit(fact), fact), F.lit(slots))) for fact in facts),
+    )
 
 
 def approved_days_model(
-    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF, slots: int = FEATURE_SLOTS
 ) -> DataFrame:
     """Learn from leaves issued before ``cutoff``, and predict the days granted to the others."""
     examples = checkpoint(grant_examples(load_inputs(spark, source)))
     is_past = F.col("issue_date") < cutoff
-    model = train_grant_model(examples.where(is_past))
+    model = train_grant_model(examples.where(is_past), slots)
     return predict_granted_days(examples.where(~is_past).drop("granted_days"), model)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from greenlane import codes
 from greenlane.functions.claims import CLAIM_KEY
 from greenlane.functions.logic import known
+from greenlane.models.fitting import UNTIL_SETTLED
 from greenlane.operators.joins import spread_join
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.scratch import checkpoint
 
 LONG_REQUEST_DAYS = 15
+TOLERANCE = 1e-3
 SHARES = ("psychiatric_share", "musculoskeletal_share", "long_share")
 
 
@@ -40,6 +42,13 @@ def doctor_profiles(inputs: Inputs, min_claims: int) -> DataFrame:
     )
 
 
+def fit_segments(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    """Run k-means until no centre moves by ``TOLERANCE``, and take the best of several starts."""
+    means = KMeans(k=segments, tol=TOLERANCE, maxIter=UNTIL_SETTLED, predictionCol="segment")
+    fits = (means.fit(points, {means.seed: seed}) for seed in range(starts))
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
 def doctor_segments(
     spark: SparkSession, source: Source, segments: int = 4, min_claims: int = 10, starts: int = 2
 ) -> DataFrame:
@@ -51,9 +60,4 @@ def doctor_segments(
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    fits = (
-        KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return fit_segments(points, segments, starts).transform(points).drop("features")

@@ -4,6 +4,9 @@ Each claim is measured on a few signs. A sign's surprise is minus the logarithm
 green claims that show it at least as strongly, and the score is the sum of the surprises, as in
 Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions"
 (2022). No review decision is used, and every score comes apart into its reasons.
+
+Faults of the data are kept from passing as abuse. A request of an implausible length shows no sign
+of length, and a catch-all account, whose history is that of strangers, none of history.
 """
 
 from __future__ import annotations
@@ -14,38 +17,55 @@ from pyspark.sql import functions as F
 from greenlane import codes
 from greenlane.analytics.absence import member_records
 from greenlane.functions.claims import CLAIM_KEY
-from greenlane.functions.logic import known
+from greenlane.functions.logic import is_true, known, names_where
+from greenlane.models.granted_days import PLAUSIBLE_DAYS
 from greenlane.operators.copies import tally
-from greenlane.operators.joins import spread_join
-from greenlane.operators.ordering import number_rows
+from greenlane.operators.joins import exclude_keys, spread_join
+from greenlane.operators.ordering import first_per_group, number_rows
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.scratch import checkpoint
 
 # Signs are ratios, compared in steps of 5%, so each has a few hundred levels at most.
 LEVEL_RATIO = 1.05
 
+MOST_LEAVES_A_YEAR = 366
+
+
+def catch_all_accounts(leaves: DataFrame) -> DataFrame:
+    """Return the members with more leaves in some year than one person could take."""
+    years = tally(leaves.where(known("issue_date")), "member_id", F.year("issue_date"))
+    return years.where(F.col("copies") > MOST_LEAVES_A_YEAR).select("member_id").distinct()
+
 
 def claims_in_context(inputs: Inputs) -> DataFrame:
-    """Return each scored claim with what is usual for its diagnosis, doctor and member."""
+    """Return each green claim with what is usual for its diagnosis, doctor and member.
+
+    A claim is described by its latest reception and its latest green prediction.
+    """
     facts = ("first_leave_id", "days_requested", "dx_code", "dx_group")
-    received = inputs.intake.groupBy(*CLAIM_KEY).agg(*(F.max(fact).alias(fact) for fact in facts))
-    scored = inputs.predictions.groupBy(*CLAIM_KEY).agg(
-        F.max("doctor_id").alias("doctor_id"),
-        F.some(F.col("model_signal") == codes.GREEN).alias("is_green"),
-    )
-    claims = checkpoint(received.join(scored, list(CLAIM_KEY)))
+    latest = [F.desc_nulls_last(column) for column in ("received_at", *facts)]
+    received = first_per_group(inputs.intake, CLAIM_KEY, latest).select(*CLAIM_KEY, *facts)
+    verdicts = inputs.predictions.withColumn("is_green", F.col("model_signal") == codes.GREEN)
+    greenest = [F.desc_nulls_last(column) for column in ("is_green", "scored_at", "doctor_id")]
+    scored = first_per_group(verdicts, CLAIM_KEY, greenest)
+    claims = received.join(scored.select(*CLAIM_KEY, "doctor_id", "is_green"), list(CLAIM_KEY))
+    days = F.col("days_requested")
+    is_plausible = days.between(*PLAUSIBLE_DAYS)
+    vetted = {"implausible": is_true(~is_plausible), "days_requested": F.when(is_plausible, days)}
+    claims = checkpoint(claims.withColumns(vetted))
 
-    diagnoses = claims.where(F.col("days_requested") > 0).groupBy("dx_code")
-    diagnoses = diagnoses.agg(F.avg("days_requested").alias("diagnosis_days"))
+    diagnoses = claims.groupBy("dx_code").agg(F.avg("days_requested").alias("diagnosis_days"))
     habits = tally(claims.where(known("doctor_id")), "doctor_id", "dx_group", name="doctor_alike")
     habits = habits.withColumn(
         "doctor_claims", F.sum("doctor_alike").over(Window.partitionBy("doctor_id"))
     )
-    records = member_records(inputs.leaves).select(
+    shared = checkpoint(catch_all_accounts(inputs.leaves))
+    records = member_records(exclude_keys(inputs.leaves, shared, ["member_id"])).select(
         F.col("leave_id").alias("first_leave_id"), "prior_leaves", "prior_days"
     )
     claims = spread_join(claims.where("is_green"), diagnoses, ["dx_code"], "left")
     claims = spread_join(claims, habits, ["doctor_id", "dx_group"], "left")
+    claims = spread_join(claims, shared.withColumn("catch_all", F.lit(True)), ["member_id"], "left")
     return spread_join(claims, records, ["first_leave_id"], "left")
 
 
@@ -66,22 +86,26 @@ def unusual_claim_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Rank every claim that was ever scored green, the most unusual first.
 
     Beside ``place`` and ``score`` stand the surprise of each sign, and the largest by name.
+    ``data_faults`` names what kept signs from being read, so that it can be repaired.
     """
     levels = {
         name: F.round(F.log(LEVEL_RATIO, ratio)).cast("int") for name, ratio in signs().items()
     }
     claims = claims_in_context(load_inputs(spark, source))
-    claims = checkpoint(claims.withColumns(levels).select(*CLAIM_KEY, *levels))
-    readings = claims.unpivot(list(CLAIM_KEY), list(levels), "sign", "level")
+    faults = {"implausible_request": F.col("implausible"), "catch_all_account": F.col("catch_all")}
+    claims = claims.withColumns({**levels, "data_faults": names_where(faults)})
+    claim = [*CLAIM_KEY, "data_faults"]
+    claims = checkpoint(claims.select(*claim, *levels))
+    readings = claims.unpivot(claim, list(levels), "sign", "level")
 
     of_sign = Window.partitionBy("sign")
-    at_least = F.sum("copies").over(of_sign.orderBy(F.desc_nulls_last("level")))
-    surprises = tally(readings, "sign", "level").select(
+    at_least = F.sum("copies").over(of_sign.orderBy(F.desc("level")))
+    surprises = tally(readings.where(known("level")), "sign", "level").select(
         "sign", "level", F.log(F.sum("copies").over(of_sign) / at_least).alias("surprise")
     )
     scored = (
         spread_join(readings, surprises, ["sign", "level"], "left")
-        .groupBy(*CLAIM_KEY)
+        .groupBy(*claim)
         .agg(*(F.max(F.when(F.col("sign") == s, F.col("surprise"))).alias(s) for s in levels))
         .fillna(0.0, list(levels))
     )
@@ -90,4 +114,4 @@ def unusual_claim_scores(spark: SparkSession, source: Source) -> DataFrame:
         {"score": sum(F.col(name) for name in levels), "main_reason": F.greatest(*reasons)["sign"]}
     )
     ranked = number_rows(explained, [], [F.desc("score"), *CLAIM_KEY], "place")
-    return ranked.select("place", *CLAIM_KEY, "score", "main_reason", *levels)
+    return ranked.select("place", *CLAIM_KEY, "score", "main_reason", *levels, "data_faults")

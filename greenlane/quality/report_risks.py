@@ -8,21 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.claims import CLAIM_KEY
-from greenlane.functions.dates import seconds
+from greenlane.operators.joins import spread_join
 from greenlane.plans import rules
+from greenlane.plans.claims import match_key
 from greenlane.plans.report import Screening
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Source, load_inputs
+from greenlane.sources.scratch import materialise
 
 
 def late_scored_claims(
-    spark: SparkSession, source: Source, run_at: time = time(7), policy: Policy = STANDARD_POLICY
+    spark: SparkSession,
+    source: Source,
+    run_at: time = rules.RUN_AT,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Find claims that turned green only after the last daily run that would have considered them.
 
-    No report ever sees such a claim. Only those are listed that pass the rules on the received
-    claim and on the prediction. ``run_at`` is the time of the runs, on the clock of the tables.
+    No report ever sees such a claim. Those are listed that pass the rules on the received claim and
+    on the prediction, matched as the report matches them. ``would_be_eligible`` marks the real
+    losses: the claims that pass all rules on merit, with tenure counted to that last run.
     """
     inputs = load_inputs(spark, source)
     last_runs = (
@@ -32,12 +38,17 @@ def late_scored_claims(
     )
     first_greens = (
         rules.apply_rules(inputs.predictions, rules.prediction_rules(policy))
-        .groupBy(*CLAIM_KEY)
+        .groupBy(match_key(policy))
         .agg(F.min("scored_at").alias("first_green_at"))
     )
-    since_midnight = seconds(run_at.hour * 3600 + run_at.minute * 60 + run_at.second)
-    last_run = F.col("last_run_date").cast("timestamp_ntz") + since_midnight
-    return last_runs.join(first_greens, list(CLAIM_KEY)).where(F.col("first_green_at") > last_run)
+    scored = last_runs.select("*", match_key(policy)).join(first_greens, "match_key")
+    is_late = F.col("first_green_at") > rules.run_time(F.col("last_run_date"), run_at)
+    late = materialise(scored.where(is_late).drop("match_key"))
+
+    claims = spread_join(inputs.intake, late.drop("first_green_at"), CLAIM_KEY)
+    eligible = Screening(claims, inputs, F.col("last_run_date"), policy).eligible()
+    losses = eligible.select(*CLAIM_KEY, F.lit(True).alias("would_be_eligible")).distinct()
+    return late.join(losses, list(CLAIM_KEY), "left").fillna({"would_be_eligible": False})
 
 
 def mixed_identity_claims(

@@ -5,22 +5,27 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from greenlane.models.adverse_decisions import (
+    FEATURE_SLOTS,
+    TOLERANCE,
     adverse_decision_model,
     decision_examples,
     score_with_challenger,
+    train_challenger,
 )
 from greenlane.models.causes import justification_cause_model
 from greenlane.models.features import TRAINING_CUTOFF
+from greenlane.models.fitting import fit_ridge, term
 from greenlane.models.granted_days import approved_days_model
 from greenlane.models.rule_discovery import screening_rule_discovery
-from greenlane.models.segments import SHARES, doctor_segments
+from greenlane.models.segments import SHARES, doctor_segments, fit_segments
 from greenlane.models.unusual_claims import unusual_claim_scores
 from greenlane.sources.inputs import load_inputs
-from tests.claims import claim, member_of, together
-from tests.support import assert_same_table, inputs_of, run_duckdb, tuples, write_tables
+from tests.claims import claim, january, member_of, together
+from tests.support import assert_same_table, frame, inputs_of, run_duckdb, tuples, write_tables
 
 HELD_OUT_LEAVES = """
     SELECT
@@ -186,3 +191,55 @@ def test_every_green_claim_is_ranked_whatever_it_lacks(spark, messy):
     assert sorted(row[1:3] for row in rows) == sorted(tuples(run_duckdb(statement, messy)))
     scores = [row.score for row in rows]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
+
+
+def test_an_abuser_outranks_a_typing_error_and_a_catch_all_account(spark):
+    def history(number, leaves):
+        earlier = {"member_id": member_of(number), "issue_date": january(2)}
+        return {"leaves": [earlier | {"leave_id": -1_000 * number - n} for n in range(leaves)]}
+
+    oddities = {1: {"days_requested": 20}, 2: {"days_requested": 300}}
+    claims = [claim(number, intake=oddities.get(number)) for number in range(50)]
+    inputs = inputs_of(spark, **together(*claims, history(1, 12), history(3, 500)))
+    rows = {row.member_id: row for row in unusual_claim_scores(spark, inputs).collect()}
+    abuser, mistyped, shared = (rows[member_of(number)] for number in (1, 2, 3))
+    assert (abuser.place, abuser.data_faults) == (1, "")
+    assert (mistyped.score, mistyped.data_faults) == (0, "implausible_request")
+    assert (shared.score, shared.data_faults) == (0, "catch_all_account")
+
+
+def test_the_challenger_settles_in_the_same_slots(spark, messy, sample_tables, tmp_path):
+    for number, folder in enumerate((messy, sample_tables)):
+        examples = decision_examples(load_inputs(spark, folder))
+        regression = train_challenger(examples, f"{tmp_path}/{number}").stages[-1]
+        *_, before, last = regression.summary.objectiveHistory
+        assert regression.numFeatures == FEATURE_SLOTS
+        assert before - last < TOLERANCE * last
+
+
+def test_k_means_runs_until_its_centres_rest(spark):
+    points = spark.range(3_000).select(array_to_vector(F.array(F.col("id") / 3)).alias("features"))
+    model = fit_segments(points, segments=12, starts=1)
+    assigned = model.transform(points.withColumn("x", vector_to_array("features")[0]))
+    means = [mean for _, mean in sorted(tuples(assigned.groupBy("segment").avg("x")))]
+    assert model.summary.numIter > 20
+    assert np.ravel(model.clusterCenters()) == pytest.approx(means, abs=1e-3)
+
+
+def test_the_ridge_regression_is_solved_exactly(spark):
+    draw = np.random.default_rng(0)
+    a, b, weight, label = draw.integers([0, 2, 1, -9], [4, 6, 9, 9], (200, 4)).T
+    rows = np.column_stack([a, b, weight, weight * label]).tolist()
+    table = frame(spark, rows, "a int, b int, weight long, weighted_label long")
+    terms = F.array(term(F.col("a")), term(F.col("b"), F.col("a") / 2), term(F.lit(6)))
+    model = fit_ridge(table, terms, shrinkage=3.0, unshrunk=[6])
+
+    design = np.eye(7)[a] + np.eye(7)[b] * a[:, None] / 2 + np.eye(7)[6]
+    gram = design.T * weight @ design + np.diag([3.0] * 6 + [0.0])
+    expected = design @ np.linalg.solve(gram, design.T @ (weight * label))
+    assert np.ravel(tuples(table.select(model.prediction()))) == pytest.approx(expected)
+
+
+def test_texts_stay_without_a_cause_when_there_is_nothing_to_learn(spark):
+    inputs = inputs_of(spark, revisions=[{"justification": "a", "cause_code": 1}] * 2)
+    assert tuples(justification_cause_model(spark, inputs)) == [("a", None)]
