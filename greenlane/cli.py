@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,13 @@ from greenlane.errors import SettingError, SourceError, require_settings
 from greenlane.jobs.backfill import run_backfill
 from greenlane.jobs.current_verdicts import CurrentVerdicts
 from greenlane.jobs.daily import run_daily_report
+from greenlane.jobs.leave_versions import LeaveVersions
 from greenlane.jobs.ledger import SentLedger
 from greenlane.jobs.worklists import Worklists
 from greenlane.models import adverse_decisions
+from greenlane.plans.as_known import report_as_known_then
 from greenlane.plans.report import tallied_report
+from greenlane.plans.rules import RUN_AT
 from greenlane.quality.quarantine import SortedLeaves
 from greenlane.session import build_session
 from greenlane.settings import Settings, load_settings
@@ -119,6 +122,18 @@ def verdicts(call: Call) -> None:
     CurrentVerdicts(call.spark, path).merge(call.inputs.predictions)
 
 
+def versions(call: Call) -> None:
+    """Merge the leave changes into the history of every leave's states."""
+    path = call.folder("leave-versions")
+    LeaveVersions(call.spark, path).merge(call.inputs.leave_changes)
+
+
+def rebuild(call: Call) -> None:
+    """Deliver the day's report as it was known at the time of its run."""
+    run_at, policy = call.options.run_at, call.settings.policy
+    call.deliver(report_as_known_then(call.spark, call.inputs, run_at, call.run_date, policy))
+
+
 def quarantine(call: Call) -> None:
     """Sort the leaves into a clean table and a quarantine."""
     path = call.folder("leaves")
@@ -149,7 +164,7 @@ def stream(call: Call) -> None:
         read_feed(call.spark, table, f"{options.feeds}/{table}", options.files_per_batch)
         for table in job.reads
     ]
-    job.start(*feeds, every=options.every).awaitTermination()
+    job.run(*feeds, every=options.every)
 
 
 def query(call: Call) -> None:
@@ -195,10 +210,12 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(backfill)
     options.add_argument("--first", type=date.fromisoformat)
     options.add_argument("--last", type=date.fromisoformat)
-    options.add_argument("--redo", action="store_true", help="rebuild dates that are stored")
+    options.add_argument("--redo", action="store_true", help="start afresh after a stopped run")
     add(worklists)
     add(ledger, delivers=True)
     add(verdicts)
+    add(versions)
+    add(rebuild, delivers=True).add_argument("--run-at", type=time.fromisoformat, default=RUN_AT)
     add(quarantine)
     add(train).add_argument("model", help="a new folder for the model")
     add(score, delivers=True).add_argument("model", help="the folder of the model")

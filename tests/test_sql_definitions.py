@@ -16,9 +16,11 @@ NEVER_EMPTY = ["input_profile", "policy_sweep", "reference_integrity", "rule_fun
 SKEW_AWARE = [
     "adverse_chains",
     "auto_approval_recalls",
+    "claim_rule_flags",
     "claim_tenure",
     "continuation_audit",
     "contract_at_issue",
+    "leave_version_history",
     "ranked_revisions",
     "scored_claims",
     "signal_transitions",
