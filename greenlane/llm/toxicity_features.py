@@ -41,13 +41,16 @@ SECOND_PERSON = """
 # The digits and symbols that are written for letters, and those letters.
 _DISGUISES, _DISGUISED_LETTERS = b"013457@$!*", b"oieastasiu"
 
+# Of equally good splits a tree takes the first. Those that a long text does not dilute come first.
 FEATURES = (
+    "heaviest_term",
+    "strong_terms",
+    "likely_terms",
+    "term_weight",
+    "heaviest_word",
     "strong_term_density",
     "likely_term_density",
     "weak_term_density",
-    "strong_terms",
-    "heaviest_word",
-    "heaviest_stem",
     "mean_term_weight",
     "second_person_rate",
     "weight_near_second_person",
@@ -60,7 +63,7 @@ FEATURES = (
 )
 
 WEAK, LIKELY, STRONG = 0.3, 0.55, 0.8
-STEM_BYTES = 5
+STEM_BYTES = (4, 6)
 NEAR_WORDS = 4
 
 # A seed counts as if this many more toxic documents had held it.
@@ -125,10 +128,9 @@ def dense_features(strings: pa.Array, lexicon: Lexicon, editions: np.ndarray) ->
     words = plain.runs(_LETTER)
     word_count, byte_count = np.maximum(words.counts, 1), np.diff(original.offsets)
 
-    by_word = lexicon.weigh(words.hashes, editions[words.owners])
-    by_stem = lexicon.weigh(_stem_hashes(words), editions[words.owners])
-    weights = np.maximum(by_word, by_stem)
-    strong_terms = words.count_by_text(weights >= STRONG)
+    by_form = [lexicon.weigh(hashes, editions[words.owners]) for hashes in _term_hashes(words)]
+    weights = np.max(by_form, axis=0)
+    strong_terms, likely_terms = (words.count_by_text(weights >= at) for at in (STRONG, LIKELY))
     pronouns, _ = _SECOND_PERSON.find(words.hashes)
 
     def total(values: np.ndarray) -> np.ndarray:
@@ -140,12 +142,14 @@ def dense_features(strings: pa.Array, lexicon: Lexicon, editions: np.ndarray) ->
         return result
 
     features = {
+        "heaviest_term": heaviest(weights),
+        "strong_terms": strong_terms,
+        "likely_terms": likely_terms,
+        "term_weight": total(weights),
+        "heaviest_word": heaviest(by_form[0]),
         "strong_term_density": strong_terms / word_count,
-        "likely_term_density": words.count_by_text(weights >= LIKELY) / word_count,
+        "likely_term_density": likely_terms / word_count,
         "weak_term_density": words.count_by_text(weights > 0) / word_count,
-        "strong_terms": strong_terms,
-        "heaviest_word": heaviest(by_word),
-        "heaviest_stem": heaviest(by_stem),
         "mean_term_weight": total(weights) / word_count,
         "second_person_rate": words.count_by_text(pronouns) / word_count,
         "weight_near_second_person": total(weights * _near(words, pronouns)),
@@ -175,14 +179,15 @@ def _unmask(strings: pa.Array) -> tuple[Texts, np.ndarray]:
     return Texts(data, texts.offsets), runs.count_by_text(inside)
 
 
-def _stem_hashes(words: Spans) -> np.ndarray:
-    ends = np.minimum(words.ends, words.starts + STEM_BYTES)
-    return mix(span_hashes(words.data, words.starts, ends))
+def _term_hashes(words: Spans) -> list[np.ndarray]:
+    """Return the hashes of the whole words, and of their stems of each length."""
+    ends = (np.minimum(words.ends, words.starts + size) for size in STEM_BYTES)
+    return [words.hashes, *(mix(span_hashes(words.data, words.starts, end)) for end in ends)]
 
 
 def _distinct_terms(strings: pa.Array) -> pa.Array:
     words = _unmask(strings)[0].runs(_LETTER)
-    terms = np.column_stack([words.hashes, _stem_hashes(words)]).view(np.int64)
+    terms = np.column_stack(_term_hashes(words)).view(np.int64)
     by_text = [np.unique(own) for own in np.split(terms, words.bounds[1:-1])]
     return list_array(np.concatenate(by_text), offsets_of(np.array([len(t) for t in by_text])))
 
