@@ -29,8 +29,10 @@ from greenlane.session import build_session
 from greenlane.settings import Settings, load_settings
 from greenlane.sources.inputs import Inputs
 from greenlane.sources.report_files import FORMAT_OPTIONS
+from greenlane.sources.schemas import schema_of
 from greenlane.sources.scratch import materialise
 from greenlane.sources.statements import run_sql
+from greenlane.sources.stored import StoredTable
 from greenlane.streaming.bursts import DoctorBursts
 from greenlane.streaming.deadlines import ScoringDeadlines
 from greenlane.streaming.feeds import read_feed
@@ -181,6 +183,12 @@ def sql(call: Call) -> None:
     call.deliver(run_sql(call.spark, call.inputs, call.options.statement, dict(call.options.set)))
 
 
+def unused(call: Call) -> None:
+    """Print the folders of a result table that it no longer needs, for a retention job to clear."""
+    for path in StoredTable(call.spark, call.options.table, schema_of()).unused_folders():
+        print(path)
+
+
 def queries(call: Call) -> None:
     """List the named queries."""
     for name, function in QUERIES.items():
@@ -228,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(sql, delivers=True)
     options.add_argument("statement")
     options.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    add(unused).add_argument("table", help="the folder of a result table")
     add(queries)
     return parser
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import is_true, spare_name
-from greenlane.operators.joins import spread_join
+from greenlane.operators.joins import keep_keys, spread_join
 
 # The bitmap is broadcast as at most one row for every 64 bits.
 BITMAP_BITS_SETTING = "spark.greenlane.presenceBitmapBits"
@@ -61,3 +61,8 @@ def narrow_for_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     size = other._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows if size <= threshold else split_by_presence(rows, other, keys)[0]
+
+
+def keep_few_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the few rows whose key occurs in the stored table ``wanted``."""
+    return keep_keys(narrow_for_join(rows, wanted, keys), wanted, keys)

@@ -12,7 +12,8 @@ from greenlane.functions.claims import diagnosis_cap, display_folio, final_signa
 from greenlane.functions.logic import all_of, known
 from greenlane.operators.copies import tally
 from greenlane.operators.fan_out import fan_out_join
-from greenlane.operators.joins import keep_keys, spread_join
+from greenlane.operators.joins import spread_join
+from greenlane.operators.presence import keep_few_keys
 from greenlane.plans import rules
 from greenlane.policy import STANDARD_POLICY, Policy
 from greenlane.snapshot import SNAPSHOT_DATE
@@ -37,9 +38,9 @@ def match_key(policy: Policy) -> Column:
 
 
 def predictions_of(claims: DataFrame, predictions: DataFrame, policy: Policy) -> DataFrame:
-    """Keep the predictions that match one of the claims."""
+    """Keep the predictions that match one of the stored claims."""
     key = match_key(policy)
-    return keep_keys(predictions.select("*", key), claims.select(key), ["match_key"])
+    return keep_few_keys(predictions.select("*", key), claims.select(key), ["match_key"])
 
 
 def judge_predictions(predictions: DataFrame, policy: Policy, *keep: Column) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from greenlane.functions.claims import CLAIM_KEY
 from greenlane.functions.dates import month_number
 from greenlane.operators.copies import repeat_rows, tally
-from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
+from greenlane.operators.joins import exclude_keys, spread_join
+from greenlane.operators.presence import keep_few_keys
 from greenlane.plans import rules
 from greenlane.plans.claims import (
     judge_predictions,
@@ -108,8 +109,8 @@ class Screening:
         members = self.shortlist.select(either_member)
         return self.inputs.replace(
             leaves=history_around(self.shortlist, self.inputs.leaves),
-            contracts=keep_keys(self.inputs.contracts, members, ["member_id"]),
-            beneficiaries=keep_keys(self.inputs.beneficiaries, members, ["member_id"]),
+            contracts=keep_few_keys(self.inputs.contracts, members, ["member_id"]),
+            beneficiaries=keep_few_keys(self.inputs.beneficiaries, members, ["member_id"]),
         )
 
 

@@ -13,6 +13,7 @@ from greenlane.policy import Corrections, Policy
 from greenlane.quality.quarantine import SortedLeaves
 from greenlane.settings import load_settings
 from greenlane.sources.inputs import Layout
+from greenlane.sources.stored import StoredTable
 from greenlane.streaming.intake_counts import IntakeCounts
 from tests.claims import claim, leave_of, together
 from tests.support import tuples, write_tables
@@ -140,3 +141,11 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     main(["queries"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(QUERIES)
+
+
+def test_superseded_loads_are_named_and_left_in_place(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), spark.range(1).schema)
+    for rows in (spark.range(1), spark.range(2)):
+        table.replace(rows)
+    main(["unused", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [str(min(tmp_path.iterdir()))]
