@@ -16,15 +16,21 @@ SIBLING_WEIGHT = 0.75
 
 # Text counts for the element above its block in full, and by this factor less for each one higher.
 DENSITY_DECAY = 0.6
+TITLE_BONUS = 2
 TREE_REACH = 5
 LONG_BLOCK_CHARS = 400
 NOTICE_CHARS = 250
+BYLINE_CHARS = 60
 
 _SENTENCE_ENDS = tuple('.!?:"”。')
 _NOTICE = re.compile(
     r"©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|newsletter"
     r"|^(?:advertisement|sponsored|sign (?:in|up)|log in|subscribe|share this|read more)"
 )
+_OPENS_COMMENTS = re.compile(
+    r"(?:\d+ |reader |leave an? )?(?:comments?|repl(?:y|ies)|responses|related (?:articles|posts)"
+    r"|comentarios|commentaires|kommentare)[\W\d]*"
+)
 
 
 class BlockFeatures(NamedTuple):
@@ -127,9 +133,40 @@ class PageLayout:
     def _with_cue(self, *cues: Cue) -> list[Element]:
         return [element for element in self._elements if element.cue in cues]
 
+    def _openings(self) -> dict[Element, Block]:
+        """The first block of each element that holds several."""
+        firsts: dict[Element, int] = {}
+        counts = Counter(block.box for block in self.blocks)
+        for place, block in enumerate(self.blocks):
+            firsts.setdefault(block.box, place)
+        for element in reversed(self._elements[1:]):
+            if element in firsts:
+                firsts[element.parent] = min(firsts[element], firsts.get(element.parent, math.inf))
+                counts[element.parent] += counts[element]
+        return {element: self.blocks[at] for element, at in firsts.items() if counts[element] > 1}
+
+    def _unmarked_comments(self) -> Iterator[Element]:
+        """The elements that only their wording or their shape gives away as readers' comments.
+
+        Those open with a heading that says so, or are one of several alike that open with a byline.
+        """
+        in_article = self._subtrees_of(set(self._with_cue(Cue.ARTICLE)))
+        outlined = self._ancestors_of({e for e in self._elements if e.tag in ("h2", "main")})
+        records: dict[tuple, list[Element]] = {}
+        for element, opening in self._openings().items():
+            text, tag = opening.text, opening.box.tag
+            if element in self._titled or opening is self.blocks[0] or len(text) > BYLINE_CHARS:
+                continue
+            is_byline = tag in ("div", "p", "header") and not text.endswith((".", "!", "?"))
+            if _OPENS_COMMENTS.fullmatch(text.lower()):
+                yield element
+            elif is_byline and element not in in_article and element not in outlined:
+                records.setdefault((element.parent, element.tag, tag), []).append(element)
+        yield from (element for alike in records.values() if len(alike) > 1 for element in alike)
+
     def _find_furniture(self) -> set[Element]:
         """The elements that markup sets apart from the article, unless they wrap it."""
-        comments = self._subtrees_of(set(self._with_cue(Cue.COMMENTS)))
+        comments = self._subtrees_of({*self._with_cue(Cue.COMMENTS), *self._unmarked_comments()})
         sizes, page = self._prose_under(comments), self._elements[0]
         landmarks = set(self._with_cue(Cue.ARTICLE, Cue.MAIN, Cue.CONTENT))
         in_landmark, around_landmark = self._subtrees_of(landmarks), self._ancestors_of(landmarks)
@@ -157,16 +194,21 @@ class PageLayout:
         return set()
 
     def _find_densest(self) -> Element:
-        """The element that holds most prose close beneath it."""
-        scores: Counter[Element] = Counter()
+        """The element that holds most prose close beneath it, and best of all beside a title."""
+        own_prose: Counter[Element] = Counter()
         for element, count in self._prose(self._furniture):
             holder = element.box
             if holder.tag not in ("div", "td", "section", "article", "main", "body"):
                 holder = holder.parent or holder
+            own_prose[holder] += count
+        scores: Counter[Element] = Counter()
+        for holder, count in own_prose.items():
             for height in range(TREE_REACH):
                 if holder:
                     scores[holder] += count * DENSITY_DECAY**height
                     holder = holder.parent
+        for holder in {element.parent for element in self._elements if element.tag == "h1"}:
+            scores[holder] += TITLE_BONUS * own_prose[holder]
         return max(scores, key=scores.get, default=self._elements[0])
 
 

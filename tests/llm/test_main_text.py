@@ -37,6 +37,10 @@ LAYOUTS = {
         <div><ul>{LINKS}</ul></div><div>We use cookies to improve this site.</div>
         <div><div>{BODY}</div><div><b>Popular</b><ul>{LINKS}</ul></div></div>
         <div>&copy; 2020 Example. All rights reserved.</div>""",
+    "comments by their shape": f"""
+        <div>{BODY}</div><div>{f"<div><div>reader7</div><p>{OTHER * 3}</div>" * 4}</div>""",
+    "comments by their heading": f"""
+        <article>{BODY}<div><h3>2 comments</h3><p>{OTHER * 3}<p>{OTHER}</div></article>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>&copy; Example</table>",
     "in a form": f"<form><div class=menu>Home</div><div>{BODY}</div><button>Go</button></form>",
     "insets": f"""
