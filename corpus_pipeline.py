@@ -8,6 +8,8 @@ no documents in give none out.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from greenlane.llm.bpe import encode_documents
@@ -17,6 +19,7 @@ from greenlane.llm.near_duplicates import drop_near_duplicates
 from greenlane.llm.quality_classifier import KEEP_FROM_SCORE
 from greenlane.llm.queries import language_identifier_of, quality_classifier_of, round_trip_digests
 from greenlane.llm.vocabulary import Vocabulary
+from greenlane.session import build_session
 from greenlane.sources.scratch import materialise
 
 MIN_MAIN_LANGUAGE_SHARE = 0.5
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -111,13 +111,16 @@ def _windows(text: ChunkedText, reach: int) -> list[_Window]:
     """Surround each cut by ``reach`` bytes and on to a space. Windows that meet become one."""
     content, cuts = text.content, text.cuts
     ranges: list[tuple[int, int, int, int]] = []
+    end = 0
     for last, cut in enumerate(cuts[1:-1], start=1):
-        first = last
-        start = max(content.rfind(b" ", 0, max(cut - reach, 0)), 0)
-        end = content.find(b" ", cut + reach)
-        if ranges and start <= ranges[-1][3]:
+        # Neither search covers the same bytes twice, which matters in a text without spaces.
+        first, start = last, max(content.rfind(b" ", end, max(cut - reach, 0)), 0)
+        if ranges and start <= end:
             first, _, start, _ = ranges.pop()
-        ranges.append((first, last, start, len(content) if end < 0 else end))
+        if end < cut + reach:
+            space = content.find(b" ", cut + reach)
+            end = len(content) if space < 0 else space
+        ranges.append((first, last, start, end))
     return [
         _Window(
             right_chunk=last,

@@ -31,6 +31,9 @@ from greenlane.operators.ordering import top_per_group
 from greenlane.operators.presence import sparse_join, split_by_presence
 from greenlane.sources.scratch import materialise
 
+# A cell has room for this many texts, however long they are.
+MIN_CELL_TEXTS = 4
+
 # One node in so many also visits a second cell, which ties the cells of a group together.
 ENVOY_ONE_IN = 16
 
@@ -118,11 +121,11 @@ def _sketch(corpus: DataFrame, similarity: Similarity) -> DataFrame:
         rows = signatures(Shingles.of(strings, similarity.shingle_words), size)
         return list_array(band_hashes(rows, bands).ravel(), np.arange(len(strings) + 1) * bands)
 
-    least_load = F.lit(similarity.cell_bytes // similarity.cell_texts)
+    load = F.greatest(F.octet_length("text"), F.lit(similarity.cell_bytes // similarity.cell_texts))
     sketched = corpus.select(
         "doc_id",
         "digest",
-        F.greatest(F.octet_length("text"), least_load).alias("load"),
+        F.least(load, F.lit(similarity.cell_bytes // MIN_CELL_TEXTS)).alias("load"),
         text_column(buckets, "array<long>", "text").alias("buckets"),
     )
     distinct = sketched.groupBy("digest").agg(

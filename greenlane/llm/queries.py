@@ -125,8 +125,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document the lowest id among its near duplicates, and their number."""
-    return mark_near_duplicates(_texts(spark, folder)).select("doc_id", "class_id", "class_size")
+    """Give every document its class: the lowest id among its copies and near copies."""
+    return mark_near_duplicates(_texts(spark, folder)).select("doc_id", "class_id")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

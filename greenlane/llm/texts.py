@@ -104,8 +104,8 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
 
 
 def whole_text(text: Column | str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(as_column(text).cast("string"), F.lit(""))
+    """The text, with null read as empty and with a replacement for any byte that is not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
