@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterable
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -14,18 +14,24 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from greenlane.errors import require_settings
-from greenlane.llm.arrays import list_array, offsets_of
+from greenlane.llm.arrays import binary_array, list_array, offsets_of
+from greenlane.llm.texts import Texts, byte_class
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 
 # A worker forgets the newer half of the words it has encoded when they take more than this.
 WORD_MEMORY_BYTES = 48 << 20
 
-# New words are encoded many to a call, each followed by this word, which is a single token.
+# New words are encoded many to a text, each followed by this word, which is a single token.
 _DIVIDER = "\x01"
-_WORDS_PER_CALL = 64
+_WORDS_PER_TEXT = 32
+_WORDS_PER_CALL = 1_024
 
-_PROBE = " It's  a\tCafé,\n\n42\x0b(ok)\x0c'S\r\n"
+_CLOSING_MARKS = '!"#$%&)*,.:;?]'
+_ASCII_LETTER = byte_class(rb"[A-Za-z]")
+
+# A shortcut is taken only if the tokenizer gives the same ids for this text with and without it.
+_PROBE = " It's  a\tCafé,\n\n42\x0b(ok)\x0c'S\r\n" + " ".join(f"THE{m}{m}" for m in _CLOSING_MARKS)
 
 
 class Vocabulary:
@@ -62,13 +68,12 @@ class Vocabulary:
         """Return the ids of all texts end to end, and the offsets at which each text's start."""
         texts = texts.cast(pa.string())
         if self._divider_id is None:
-            encoded = self._encode_each(texts.to_pylist())
-            return self._flatten(encoded), offsets_of(np.fromiter(map(len, encoded), np.int64))
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        by_word = self._ids_of_words(coded.dictionary).take(coded.indices)
-        offsets = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
-        return by_word.flatten().to_numpy(), offsets.astype(np.int64)
+            ids = self._encode_apart(texts)
+        elif self._ignores_spelling:
+            ids = _by_words(texts, lambda words: _by_words(_respell(words), self._ids_of_words))
+        else:
+            ids = _by_words(texts, self._ids_of_words)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Return the text of each run of ids, special tokens included."""
@@ -94,21 +99,28 @@ class Vocabulary:
     @cached_property
     def _divider_id(self) -> int | None:
         """The id of the divider, if texts can be encoded word by word."""
-        whole, divider, *words = self._encode_each([_PROBE, _DIVIDER, *_PROBE.split()])
-        by_words = whole == self._flatten(words).tolist() and len(divider) == 1
-        return divider[0] if by_words else None
+        probe = pa.array([_PROBE])
+        divider = self._encode_apart(pa.array([_DIVIDER])).flatten().to_pylist()
+        by_words = _by_words(probe, self._encode_apart) == self._encode_apart(probe)
+        return divider[0] if by_words and len(divider) == 1 else None
+
+    @cached_property
+    def _ignores_spelling(self) -> bool:
+        """Whether ``_respell`` leaves the ids of words, and of added tokens, as they are."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = pa.array([*_PROBE.split(), *added, *map(str.upper, added)])
+        return self._encode_apart(_respell(words)) == self._encode_apart(words)
 
     @cached_property
     def _memory(self) -> pa.RecordBatch:
         nothing = pa.array([], pa.string())
-        return pa.record_batch({"word": nothing, "ids": self._encode_words(nothing)})
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        return pa.record_batch({"word": nothing, "ids": self._encode_apart(nothing)})
 
-    def _flatten(self, encoded: Iterable[list[int]]) -> np.ndarray:
-        return np.fromiter(itertools.chain.from_iterable(encoded), self.id_type)
+    def _encode_apart(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = itertools.chain.from_iterable(encoding.ids for encoding in encodings)
+        lengths = np.fromiter(map(len, encodings), np.int64)
+        return list_array(np.fromiter(ids, self.id_type), offsets_of(lengths))
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of distinct words, and remember those that are new."""
@@ -122,23 +134,38 @@ class Vocabulary:
 
         new = np.flatnonzero(rows < 0)
         rows[new] = memory.num_rows + np.arange(len(new))
-        new_words = words.take(new)
-        learnt = pa.record_batch({"word": new_words, "ids": self._encode_words(new_words)})
-        self._memory = pa.concat_batches([memory, learnt])
+        firsts = range(0, len(new), _WORDS_PER_CALL)
+        groups = (words.take(new[first : first + _WORDS_PER_CALL]) for first in firsts)
+        learnt = [pa.record_batch({"word": g, "ids": self._encode_together(g)}) for g in groups]
+        self._memory = pa.concat_batches([memory, *learnt])
         return self._memory["ids"].take(rows)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode each word alone. A call to the library costs more than a word, so they share."""
-        ids, lengths = [np.empty(0, self.id_type)], [np.empty(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            group = words[first : first + _WORDS_PER_CALL].to_pylist()
-            together = self._flatten(self._encode_each([f" {_DIVIDER} ".join([*group, ""])]))
-            divides = together == self._divider_id
-            if np.count_nonzero(divides) == len(group):
-                ids.append(together[~divides])
-                lengths.append(np.diff(np.flatnonzero(divides), prepend=-1) - 1)
-            else:
-                apart = self._encode_each(group)
-                ids.append(self._flatten(apart))
-                lengths.append(np.fromiter(map(len, apart), np.int64))
-        return list_array(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Return the ids of each word. A text costs the library more than a word, so they share."""
+        closed = pc.binary_join_element_wise(words, _DIVIDER, " ")
+        groups = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        texts = pc.binary_join(list_array(closed, groups), " ")
+        ids = self._encode_apart(texts).flatten().to_numpy()
+        dividers = np.flatnonzero(ids == self._divider_id)
+        if len(dividers) != len(words):
+            return self._encode_apart(words)
+        return list_array(np.delete(ids, dividers), offsets_of(np.diff(dividers, prepend=-1) - 1))
+
+
+def _by_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Return the ids of each text, having ``encode`` give those of its distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    by_word = encode(coded.dictionary).take(coded.indices)
+    return list_array(by_word.flatten(), by_word.offsets.to_numpy()[words.offsets.to_numpy()])
+
+
+def _respell(words: pa.Array) -> pa.Array:
+    """Write "Word," as "word ,", so that there are fewer distinct words. Others stay."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    lowered = Texts.of(pc.ascii_lower(words), after=" ")
+    stem_ends = lowered.offsets[:-1] + pc.binary_length(stems).to_numpy()
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), _ASCII_LETTER[lowered.data[stem_ends - 1]])
+    parted = np.insert(lowered.data, stem_ends, ord(" "))
+    respelt = binary_array(parted, lowered.offsets + np.arange(len(words) + 1)).view(pa.string())
+    return pc.if_else(is_plain, pc.ascii_rtrim(respelt, " "), words)
