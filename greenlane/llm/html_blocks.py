@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import re
 from collections import Counter
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 from html.parser import HTMLParser
@@ -42,12 +43,12 @@ _FURNITURE_ROLES = _names("""
 """)
 _FURNITURE_WORDS = _names("""
     ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    consent cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar
+    consent cookie cookies copyright foot footer ftr gdpr login masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo related share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget
 """)
-_COMMENT_WORDS = _names("comment commentlist comments disqus replies reply respond")
-_HEADER_WORDS = _names("head header")
+_COMMENT_WORDS = _names("comment commentlist comments discussion disqus replies reply respond")
+_HEADER_WORDS = _names("hdr head header")
 _CONTENT_WORDS = _names("article content entry main post story")
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -90,16 +91,50 @@ class Block:
     box: Element
     parts: list[tuple[Element, int]]
 
+    def prose(self, excluded: Container[Element] = ()) -> int:
+        """The number of its characters that are neither links nor in the excluded elements."""
+        return sum(n for element, n in self.parts if not (element.in_link or element in excluded))
 
-def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """Return a page's visible blocks, and all its elements, in page order. Any string is a page."""
+
+@dataclass(frozen=True)
+class Page:
+    """The visible blocks and all elements in page order, the root first, and the window's title."""
+
+    blocks: list[Block]
+    elements: list[Element]
+    title: str
+
+    def with_cue(self, *cues: Cue) -> list[Element]:
+        """The elements that have one of the cues."""
+        return [element for element in self.elements if element.cue in cues]
+
+    def around(self, elements: Iterable[Element]) -> set[Element]:
+        """The elements and their ancestors."""
+        found = set()
+        for element in elements:
+            while element and element not in found:
+                found.add(element)
+                element = element.parent
+        return found
+
+    def within(self, roots: Iterable[Element]) -> set[Element]:
+        """The elements and their descendants."""
+        found = set(roots)
+        for element in self.elements if found else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
+
+def read_page(html: str) -> Page:
+    """Parse any string as a page."""
     reader = _BlockReader()
     # The parser refuses overlong numbers and unknown marked sections, both of which browsers take.
     html = _LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_[")
     reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     reader.close()
     reader.end_block()
-    return reader.blocks, reader.elements
+    return Page(reader.blocks, reader.elements, " ".join(reader.title.split()))
 
 
 @functools.lru_cache(maxsize=4096)
@@ -129,6 +164,8 @@ class _BlockReader(HTMLParser):
         self._current.box = self._current
         self.elements = [self._current]
         self.blocks: list[Block] = []
+        self.title = ""
+        self._after_break = False
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[Element, str]] = []
 
@@ -138,7 +175,7 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(self._current.box.tag)
             self.end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         elif tag == "a":
             self.handle_endtag(tag)
         if tag not in _VOID:
@@ -158,6 +195,9 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.is_unseen:
             self._pieces.append((self._current, data))
+            self._after_break &= data.isspace()
+        elif self._current.tag == "title":
+            self.title = self.title or data
 
     def end_block(self) -> None:
         """Make a block of the text read since the last one, unless it is all white space."""
@@ -168,6 +208,13 @@ class _BlockReader(HTMLParser):
             parts = [(element, len(data.strip())) for element, data in pieces]
             self.blocks.append(Block(text, pieces[0][0].box, parts))
 
+    def _break_line(self) -> None:
+        """One line break is white space. A second in a row leaves a blank line and ends a block."""
+        if self._after_break:
+            self.end_block()
+        self.handle_data(" ")
+        self._after_break = True
+
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._current
         # The id of a heading repeats its words, which say nothing of its part in the page.

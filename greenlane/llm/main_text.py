@@ -45,8 +45,8 @@ def main_text(html: Column | str, weights: BlockFeatures = PRIOR_WEIGHTS) -> Col
     """The article of a whole page: its content blocks in page order, one to a line.
 
     Character references are decoded, and white space inside a block becomes one space, as does a
-    ``<br>``. Markup may be broken, of any length and nested to any depth. A page that is null or
-    has no content gives an empty text.
+    single ``<br>``. Markup may be broken, of any length and nested to any depth. A page that is
+    null or has no content gives an empty text.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -4,33 +4,24 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from greenlane.llm.html_blocks import HEADINGS, Block, Cue, Element, read_blocks
+from greenlane.llm.html_blocks import HEADINGS, Block, Element, read_page
+from greenlane.llm.page_regions import TREE_REACH, Regions
 
 # In the units of the classifier's log odds.
 ADJACENCY_WEIGHT = 1.5
 SIBLING_WEIGHT = 0.75
 
-# Text counts for the element above its block in full, and by this factor less for each one higher.
-DENSITY_DECAY = 0.6
-TITLE_BONUS = 2
-TREE_REACH = 5
 LONG_BLOCK_CHARS = 400
 NOTICE_CHARS = 250
-BYLINE_CHARS = 60
 
 _SENTENCE_ENDS = tuple('.!?:"”。')
 _NOTICE = re.compile(
     r"©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|newsletter"
     r"|^(?:advertisement|sponsored|sign (?:in|up)|log in|subscribe|share this|read more)"
 )
-_OPENS_COMMENTS = re.compile(
-    r"(?:\d+ |reader |leave an? )?(?:comments?|repl(?:y|ies)|responses|related (?:articles|posts)"
-    r"|comentarios|commentaires|kommentare)[\W\d]*"
-)
 
 
 class BlockFeatures(NamedTuple):
@@ -56,11 +47,9 @@ class PageLayout:
     """A page's blocks, and the regions of its tree in which they lie."""
 
     def __init__(self, html: str) -> None:
-        self.blocks, self._elements = read_blocks(html)
-        self._titled = self._ancestors_of({e for e in self._elements if e.tag == "h1"})
-        self._furniture = self._find_furniture()
-        self._article = self._subtrees_of(self._find_articles())
-        self._densest = self._subtrees_of({self._find_densest()})
+        page = read_page(html)
+        self.blocks = page.blocks
+        self._regions = Regions(page)
 
     def features(self) -> list[BlockFeatures]:
         """The features of each block."""
@@ -83,134 +72,24 @@ class PageLayout:
             last_sibling[kind] = place
 
     def _describe(self, block: Block) -> BlockFeatures:
-        text, box = block.text, block.box
+        text, box, regions = block.text, block.box, self._regions
         size = sum(count for _, count in block.parts)
         linked = sum(count for element, count in block.parts if element.in_link)
-        aside = sum(count for element, count in block.parts if element in self._furniture)
+        aside = sum(count for element, count in block.parts if element in regions.furniture)
         return BlockFeatures(
             constant=1,
             link_density=(linked / size) ** 2,
             length=min(math.log(len(text), LONG_BLOCK_CHARS), 1),
             is_paragraph=box.tag == "p" or box.tag in HEADINGS,
-            is_title=box.tag == "h1",
+            is_title=box in regions.titles,
             ends_sentence=text.endswith(_SENTENCE_ENDS),
             reads_as_notice=len(text) <= NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
-            in_densest_part=box in self._densest,
-            in_article=box in self._article,
-            beside_article=bool(self._article) and box not in self._article,
+            in_densest_part=box in regions.densest,
+            in_article=box in regions.article,
+            beside_article=bool(regions.article) and box not in regions.article,
             in_furniture=2 * aside > size,
         )
 
-    def _ancestors_of(self, elements: set[Element]) -> set[Element]:
-        found = set(elements)
-        for element in reversed(self._elements):
-            if element in found and element.parent:
-                found.add(element.parent)
-        return found
-
-    def _subtrees_of(self, roots: set[Element]) -> set[Element]:
-        found = set(roots)
-        for element in self._elements:
-            if element.parent in found:
-                found.add(element)
-        return found
-
-    def _prose(self, excluded: set[Element]) -> Iterator[tuple[Element, int]]:
-        """The pieces of text that are neither links nor in the excluded elements."""
-        for block in self.blocks:
-            for element, count in block.parts:
-                if not element.in_link and element not in excluded:
-                    yield element, count
-
-    def _prose_under(self, excluded: set[Element]) -> dict[Element, int]:
-        sizes = dict.fromkeys(self._elements, 0)
-        for element, count in self._prose(excluded):
-            sizes[element] += count
-        for element in reversed(self._elements[1:]):
-            sizes[element.parent] += sizes[element]
-        return sizes
-
-    def _with_cue(self, *cues: Cue) -> list[Element]:
-        return [element for element in self._elements if element.cue in cues]
-
-    def _openings(self) -> dict[Element, Block]:
-        """The first block of each element that holds several."""
-        firsts: dict[Element, int] = {}
-        counts = Counter(block.box for block in self.blocks)
-        for place, block in enumerate(self.blocks):
-            firsts.setdefault(block.box, place)
-        for element in reversed(self._elements[1:]):
-            if element in firsts:
-                firsts[element.parent] = min(firsts[element], firsts.get(element.parent, math.inf))
-                counts[element.parent] += counts[element]
-        return {element: self.blocks[at] for element, at in firsts.items() if counts[element] > 1}
-
-    def _unmarked_comments(self) -> Iterator[Element]:
-        """The elements that only their wording or their shape gives away as readers' comments.
-
-        Those open with a heading that says so, or are one of several alike that open with a byline.
-        """
-        in_article = self._subtrees_of(set(self._with_cue(Cue.ARTICLE)))
-        outlined = self._ancestors_of({e for e in self._elements if e.tag in ("h2", "main")})
-        records: dict[tuple, list[Element]] = {}
-        for element, opening in self._openings().items():
-            text, tag = opening.text, opening.box.tag
-            if element in self._titled or opening is self.blocks[0] or len(text) > BYLINE_CHARS:
-                continue
-            is_byline = tag in ("div", "p", "header") and not text.endswith((".", "!", "?"))
-            if _OPENS_COMMENTS.fullmatch(text.lower()):
-                yield element
-            elif is_byline and element not in in_article and element not in outlined:
-                records.setdefault((element.parent, element.tag, tag), []).append(element)
-        yield from (element for alike in records.values() if len(alike) > 1 for element in alike)
-
-    def _find_furniture(self) -> set[Element]:
-        """The elements that markup sets apart from the article, unless they wrap it."""
-        comments = self._subtrees_of({*self._with_cue(Cue.COMMENTS), *self._unmarked_comments()})
-        sizes, page = self._prose_under(comments), self._elements[0]
-        landmarks = set(self._with_cue(Cue.ARTICLE, Cue.MAIN, Cue.CONTENT))
-        in_landmark, around_landmark = self._subtrees_of(landmarks), self._ancestors_of(landmarks)
-        around_main = self._ancestors_of(set(self._with_cue(Cue.MAIN)))
-
-        def is_furniture(element: Element) -> bool:
-            if element.cue is Cue.HEADER:
-                return element not in in_landmark
-            is_page_like = element in self._titled or element in around_landmark
-            wraps = element in around_main or (is_page_like and 2 * sizes[element] > sizes[page])
-            return not (wraps and element.tag in ("div", "form", "section", "table"))
-
-        marked = self._with_cue(Cue.HEADER, Cue.FURNITURE)
-        return comments | self._subtrees_of(set(filter(is_furniture, marked)))
-
-    def _find_articles(self) -> set[Element]:
-        """The largest element of the most telling kind that is marked as content, if any is."""
-        sizes, page = self._prose_under(self._furniture), self._elements[0]
-        for cue in (Cue.ARTICLE, Cue.MAIN, Cue.CONTENT):
-            marked = [element for element in self._with_cue(cue) if sizes[element]]
-            titled = [element for element in marked if element in self._titled]
-            large = [element for element in marked if 4 * sizes[element] >= sizes[page]]
-            if credible := large if cue is Cue.CONTENT else titled or large:
-                return {max(credible, key=sizes.get)}
-        return set()
-
-    def _find_densest(self) -> Element:
-        """The element that holds most prose close beneath it, and best of all beside a title."""
-        own_prose: Counter[Element] = Counter()
-        for element, count in self._prose(self._furniture):
-            holder = element.box
-            if holder.tag not in ("div", "td", "section", "article", "main", "body"):
-                holder = holder.parent or holder
-            own_prose[holder] += count
-        scores: Counter[Element] = Counter()
-        for holder, count in own_prose.items():
-            for height in range(TREE_REACH):
-                if holder:
-                    scores[holder] += count * DENSITY_DECAY**height
-                    holder = holder.parent
-        for holder in {element.parent for element in self._elements if element.tag == "h1"}:
-            scores[holder] += TITLE_BONUS * own_prose[holder]
-        return max(scores, key=scores.get, default=self._elements[0])
-
 
 def _tree_distance(one: Element, other: Element) -> int:
     """The number of steps between two elements, counted no further than twice ``TREE_REACH``."""

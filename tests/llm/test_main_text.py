@@ -41,6 +41,10 @@ LAYOUTS = {
         <div>{BODY}</div><div>{f"<div><div>reader7</div><p>{OTHER * 3}</div>" * 4}</div>""",
     "comments by their heading": f"""
         <article>{BODY}<div><h3>2 comments</h3><p>{OTHER * 3}<p>{OTHER}</div></article>""",
+    "comments as articles": f"<article>{BODY}<div><article><p>{OTHER}</article></div></article>",
+    "teasers": f"<div>{BODY}</div><div><article><h3><a href=/a>A</a></h3><p>{OTHER * 2}</article>",
+    "title above the body": f"<div>{BODY[:14]}<div class=post>{BODY[14:]}</div></div>",
+    "flat": f"<ul>{LINKS}</ul>{BODY}<hr><div>{prose(3, 9)}</div><ul>{LINKS}</ul>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>&copy; Example</table>",
     "in a form": f"<form><div class=menu>Home</div><div>{BODY}</div><button>Go</button></form>",
     "insets": f"""
@@ -83,6 +87,12 @@ def test_a_link_is_kept_by_the_paragraphs_around_it():
     assert extract_page(f"<article><p>{ONE}<div>{link * 3}</div>") == ONE
 
 
+def test_the_windows_title_tells_the_headline_from_the_sites_name():
+    cells = f"<td><h1>Site</h1><ul>{LINKS}</ul><td><h2>The news</h2>{ONE}<br> <br>{TWO}"
+    page = f"<title>The news | Site</title><table><tr>{cells}</table>"
+    assert extract_page(page) == f"The news\n{ONE}\n{TWO}"
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><p> a&amp;b &lt;i&gt;\n\t<b>bo</b>ld&nbsp;&#233;<br>&#x1F642; <!-- c --><p> "
     assert extract_page(page) == "a&b <i> bold é 🙂"
