@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import total
@@ -34,6 +34,9 @@ LOOKUP_FIELDS = "log_probability double, pending array<struct<key: long, times:
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 NGRAMS_PER_ARRAY = 1_024
 
+# A task adds up its counts before Spark does, and holds no more than this many.
+_COUNTS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -56,34 +59,36 @@ class FrequentNgrams:
     def look_up(self, strings: pa.Array, languages: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         """Return the ``LOOKUP_FIELDS`` of each text; ``pending`` n-grams may be in the rest."""
         unit, order = self.settings.unit, self.settings.order
-        windows = Windows.of(strings, languages, unit, order)
-        predicted = windows.symbols.counts - order
-        keys = np.stack([windows.suffix_keys(length) for length in range(1, order + 1)])
+        by_text, pending = np.zeros(len(strings)), []
+        for windows in Windows.of(strings, languages, unit, order):
+            by_gram = np.zeros(len(windows.keys))
+            for keys, places in windows.suffixes():
+                weights, is_pending = self._weigh(keys)
+                by_gram += weights[places]
+                if is_pending.any():
+                    pending.append(_tally(windows.owners, places[windows.grams], keys, is_pending))
+            by_text += np.bincount(windows.owners, by_gram[windows.grams], len(strings))
+
         # The empty context comes before every symbol, and backs off to the uniform distribution.
+        predicted = windows.symbols.counts - order
         empty_keys = gram_keys(pa.repeat("", len(strings)), languages).to_numpy()
-        weights, empty_weights = self._weigh(keys), self._weigh(empty_keys)
-
-        by_text = np.bincount(windows.owners, np.nansum(weights, axis=0)[windows.grams])
-        by_text += predicted * (np.nan_to_num(empty_weights) - math.log(unit.value))
-        pending = np.empty((3, 0), np.int64)
-        if not self.is_whole_model:
-            empty = np.stack([np.arange(len(strings)), empty_keys, predicted])
-            parts = [empty[:, np.isnan(empty_weights)], _missing(windows, keys, np.isnan(weights))]
-            pending = np.concatenate(parts, axis=1)
-        owners, keys, times = pending[:, np.argsort(pending[0])]
+        empty_weights, is_pending = self._weigh(empty_keys)
+        pending.append(np.stack([np.arange(len(strings)), empty_keys, predicted])[:, is_pending])
+
+        unsorted = np.concatenate(pending, axis=1)
+        owners, keys, times = unsorted[:, np.argsort(unsorted[0])]
         bounds = np.searchsorted(owners, np.arange(len(strings) + 1))
         return {
-            "log_probability": by_text,
+            "log_probability": by_text + predicted * (empty_weights - math.log(unit.value)),
             "pending": list_array(struct_array(key=keys, times=times), bounds),
         }
 
-    def _weigh(self, keys: np.ndarray) -> np.ndarray:
-        """Return the weight of each key, and NaN for those that are not here."""
-        coded = pa.array(keys.ravel()).dictionary_encode()
-        found, places = self.keys.find(coded.dictionary.to_numpy())
-        weights = np.full(len(coded.dictionary), np.nan)
-        weights[found] = self.weights[places]
-        return weights[coded.indices.to_numpy()].reshape(keys.shape)
+    def _weigh(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the weight that each key has here, and whether it may have one in the rest."""
+        found, places = self.keys.find(keys)
+        weights, is_pending = np.zeros(len(keys)), np.full(len(keys), not self.is_whole_model)
+        weights[found], is_pending[found] = self.weights[places], False
+        return weights, is_pending
 
 
 @dataclass(frozen=True)
@@ -135,26 +140,45 @@ def train_kneser_ney(texts: DataFrame, settings: ModelSettings = ModelSettings()
 
 def _count_ngrams(texts: DataFrame, settings: ModelSettings) -> DataFrame:
     """Count how often each n-gram of the highest order is ``seen``."""
+    unit, order = settings.unit, settings.order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                languages = batch["language"][rows]
-                windows = Windows.of(batch["text"][rows], languages, settings.unit, settings.order)
-                predicts = np.diff(windows.owners, prepend=-1) == 0
-                yield pa.record_batch(
-                    {
-                        "language": languages.take(windows.example_owners()),
-                        "gram": windows.strings(),
-                        "seen": np.bincount(windows.grams, predicts).astype(np.int64),
-                    }
-                )
+        held = []
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            for windows in Windows.of(part["text"], part["language"], unit, order):
+                held.append(_count_windows(windows, part["language"]))
+                if sum(map(len, held)) > _COUNTS_PER_TASK:
+                    held = [_add_up(held)]
+                    if len(held[0]) > _COUNTS_PER_TASK // 2:
+                        yield held.pop().drop_columns("key")
+        if held:
+            yield _add_up(held).drop_columns("key")
 
     schema = "language string, gram string, seen long"
     partial = map_batches(texts.select("language", "text"), count, schema).where("seen > 0")
     return materialise(partial.groupBy("language", "gram").agg(F.sum("seen").alias("seen")))
 
 
+def _count_windows(windows: Windows, languages: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "key": windows.keys,
+            "language": languages.take(windows.example_owners()),
+            "gram": windows.strings(),
+            "seen": np.bincount(windows.grams, windows.predicts()).astype(np.int64),
+        }
+    )
+
+
+def _add_up(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    counts = pa.concat_batches(parts)
+    groups = counts["key"].dictionary_encode().indices.to_numpy()
+    seen = np.bincount(groups, counts["seen"].to_numpy()).astype(np.int64)
+    examples = np.empty(len(seen), np.int64)
+    examples[groups] = np.arange(len(groups))
+    return counts.drop_columns("seen").take(examples).append_column("seen", pa.array(seen))
+
+
 def _adjusted_counts(longest: DataFrame, settings: ModelSettings) -> DataFrame:
     """Add the lower orders, where an n-gram's ``count`` is that of the symbols seen before it."""
     levels = [longest.withColumns({"count": F.col("seen"), "order": F.lit(settings.order)})]
@@ -226,11 +250,10 @@ def _sorted_arrays(entries: DataFrame, settings: ModelSettings) -> DataFrame:
     return packed.withColumns(arrays).drop("entries")
 
 
-def _missing(windows: Windows, keys: np.ndarray, is_missing: np.ndarray) -> np.ndarray:
-    """Return three rows: a text, the key of a missing n-gram, and a number of its occurrences."""
-    runs = np.flatnonzero(is_missing.any(axis=0)[windows.grams])
-    pairs = windows.owners[runs] * keys.shape[1] + windows.grams[runs]
-    pairs, times = np.unique(pairs, return_counts=True)
-    owners, grams = np.divmod(pairs, keys.shape[1])
-    lengths, places = np.nonzero(is_missing[:, grams])
-    return np.stack([owners[places], keys[lengths, grams[places]], times[places]])
+def _tally(
+    owners: np.ndarray, places: np.ndarray, keys: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Count runs, given their texts and places in ``keys``. Return rows of text, key and count."""
+    runs = np.flatnonzero(wanted[places])
+    pairs, times = np.unique(owners[runs] * len(keys) + places[runs], return_counts=True)
+    return np.stack([pairs // len(keys), keys[pairs % len(keys)], times])

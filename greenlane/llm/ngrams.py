@@ -6,8 +6,10 @@ line break, which no word holds, so an n-gram is simply a stretch of that string
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ from greenlane.llm.texts import Spans, Texts, string_hashes
 
 START, END = "\t", "\n"
 
+# A longer text is worked through in several parts, which bounds a task's memory.
+RUNS_AT_A_TIME = 1_200_000
+
 
 class Unit(Enum):
     """What a model predicts. The value is the number of symbols that it provides for."""
@@ -53,30 +58,39 @@ class Unit(Enum):
 
 @dataclass(frozen=True)
 class Windows:
-    """The runs of ``order`` symbols in some texts, grouped into the distinct n-grams by language.
+    """Runs of ``order`` symbols in some texts, grouped into the distinct n-grams by language.
 
-    Each text's first run is all padding and predicts nothing. For every run, ``owners`` has its
-    text and ``grams`` its n-gram. For every n-gram, ``examples`` has the first symbol of one run.
+    For every run, ``firsts`` has its first symbol and ``grams`` its n-gram. For every n-gram,
+    ``keys`` has its ``gram_keys`` and ``examples`` the first symbol of one run.
     """
 
     order: int
     symbols: Spans
     language_keys: np.ndarray
-    owners: np.ndarray
+    firsts: np.ndarray
     grams: np.ndarray
+    keys: np.ndarray
     examples: np.ndarray
 
     @classmethod
-    def of(cls, strings: pa.Array, languages: pa.Array, unit: Unit, order: int) -> Windows:
-        """Find the runs of non-null texts in non-null languages."""
+    def of(
+        cls, strings: pa.Array, languages: pa.Array, unit: Unit, order: int
+    ) -> Iterator[Windows]:
+        """Yield all the runs of non-null texts in non-null languages, in parts."""
         symbols, language_keys = unit.symbols(strings, order), _language_keys(languages)
-        firsts = symbols.window_starts(order)
-        owners = symbols.owners[firsts]
-        keys = span_hashes(symbols.data, symbols.starts[firsts], symbols.ends[firsts + order - 1])
-        coded = pa.array(keys ^ language_keys[owners]).dictionary_encode()
-        grams, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-        examples[grams] = firsts
-        return cls(order, symbols, language_keys, owners, grams, examples)
+        runs = symbols.window_starts(order)
+        for firsts in np.split(runs, range(RUNS_AT_A_TIME, len(runs), RUNS_AT_A_TIME)):
+            grouped = _group_runs(symbols, language_keys, firsts, order)
+            yield cls(order, symbols, language_keys, firsts, *grouped)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The text of each run."""
+        return self.symbols.owners[self.firsts]
+
+    def predicts(self) -> np.ndarray:
+        """Whether each run ends in a symbol of its text. A text's first run is all padding."""
+        return self.firsts != self.symbols.bounds[self.owners]
 
     def example_owners(self) -> np.ndarray:
         """For each n-gram, a text that holds it."""
@@ -84,16 +98,29 @@ class Windows:
 
     def strings(self) -> pa.Array:
         """The n-grams spelt out."""
-        return span_strings(self.symbols.data, *self._suffixes(self.order))
-
-    def suffix_keys(self, length: int) -> np.ndarray:
-        """The ``gram_keys`` of the last ``length`` symbols of each n-gram."""
-        hashes = span_hashes(self.symbols.data, *self._suffixes(length))
-        return (hashes ^ self.language_keys[self.example_owners()]).view(np.int64)
-
-    def _suffixes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        ends = self.examples + self.order
-        return self.symbols.starts[ends - length], self.symbols.ends[ends - 1]
+        symbols, lasts = self.symbols, self.examples + self.order - 1
+        return span_strings(symbols.data, symbols.starts[self.examples], symbols.ends[lasts])
+
+    def suffixes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield for each length the keys of the distinct suffixes, and which each n-gram has."""
+        places, examples = np.arange(len(self.keys)), self.examples
+        yield self.keys, places
+        for length in range(self.order - 1, 0, -1):
+            firsts = examples + 1
+            groups, keys, examples = _group_runs(self.symbols, self.language_keys, firsts, length)
+            places = groups[places]
+            yield keys, places
+
+
+def _group_runs(
+    symbols: Spans, language_keys: np.ndarray, firsts: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the group of each run, and the key and one first symbol of each group."""
+    hashes = span_hashes(symbols.data, symbols.starts[firsts], symbols.ends[firsts + length - 1])
+    coded = pa.array(hashes ^ language_keys[symbols.owners[firsts]]).dictionary_encode()
+    groups, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    examples[groups] = firsts
+    return groups, coded.dictionary.to_numpy().view(np.int64), examples
 
 
 def gram_keys(grams: pa.Array, languages: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from greenlane.llm import ngrams
 from greenlane.llm.kneser_ney import ModelSettings
 from greenlane.llm.ngrams import Unit
 from greenlane.llm.quality_rules import COUNTS, judge_quality, text_counts, train_language_models
@@ -124,6 +125,17 @@ def test_the_band_rejects_on_both_sides_and_odd_rows_stay(spark):
     assert by_id[30].perplexity > by_id[30].max_perplexity
 
 
+@pytest.mark.parametrize("unit", Unit)
+def test_a_text_taken_in_parts_keeps_every_ngram(monkeypatch, unit):
+    monkeypatch.setattr(ngrams, "RUNS_AT_A_TIME", 37)
+    texts, found = ["", prose(1, 200) + " é🙂", "a"], Counter()
+    for windows in ngrams.Windows.of(pa.array(texts), pa.repeat("a", 3), unit, 3):
+        found.update(windows.strings().take(windows.grams[windows.predicts()]).to_pylist())
+    model = TextbookModel([], ModelSettings(unit, 3))
+    expected = Counter(gram for text in texts for gram in model.grams(text))
+    assert sorted(found.values()) == sorted(expected.values())
+
+
 def test_no_documents_give_no_verdicts(spark):
     nothing = frame(spark, [], DOCUMENTS)
     assert not bag(judge_quality(nothing, train_language_models(nothing, ModelSettings(order=2))))
