@@ -6,17 +6,19 @@ Instead, the periods that meet on a day are put in order of identifier, and each
 the best chain among those that ended before it.
 
 The first such step settles the followers of origins, and drops every period that follows none. It
-is repeated on the rest until no chain improves. Each period also keeps a pointer to a period that
+is repeated for the keys whose chains still improve. Each period also keeps a pointer to one that
 leads to it, and doubles that pointer's span with every step, so a long chain takes few steps.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import known
-from greenlane.operators.joins import spread_join
+from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.operators.ordering import with_least_before
 from greenlane.sources.scratch import materialise
 
@@ -48,11 +50,16 @@ def chain_distances(
         {"next_day": F.when(F.isnull("chain"), F.col("next_day")), "chain": F.col("offered")}
     )
     nodes = materialise(followers.select(*nodes.columns, "pointer"))
+    settled = []
     while True:
-        nodes = materialise(_step(nodes.drop("improved"), split))
-        if nodes.where("improved").isEmpty():
-            reached = nodes.where(known("chain")).select("id", "key", "chain.*")
-            return reached.toDF(identifier, key, "distance", "origin")
+        stepped = materialise(_step(nodes, split))
+        moving = stepped.where("improved").select("key")
+        if moving.isEmpty():
+            break
+        settled.append(exclude_keys(stepped, moving, ["key"]))
+        nodes = keep_keys(stepped, moving, ["key"])
+    reached = reduce(DataFrame.union, settled, stepped).where(known("chain"))
+    return reached.select("id", "key", "chain.*").toDF(identifier, key, "distance", "origin")
 
 
 def _chain(distance: Column, origin: Column) -> Column:
