@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from greenlane.functions.logic import spare_name
 from greenlane.llm.arrays import binary_array, offsets_of, struct_array
 from greenlane.llm.chunks import chunk_digest, cut_into_chunks, encode_pieces, repair_joins
-from greenlane.llm.texts import map_batches, slices, text_column, whole_text, with_fields
+from greenlane.llm.texts import (
+    map_batches,
+    prepare_workers,
+    slices,
+    text_column,
+    whole_text,
+    with_fields,
+)
 from greenlane.llm.vocabulary import Vocabulary
 from greenlane.operators.joins import spread_join
 from greenlane.operators.presence import sparse_join, split_by_presence
-from greenlane.shipping import ship_package
 from greenlane.sources.scratch import materialise
 
 # Each slice costs a pass over the remembered words, so slices are larger than usual.
@@ -64,7 +70,7 @@ def decode_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
             for rows in slices(packed):
                 yield shared_vocabulary.value.decode(*_unpack(packed[rows].to_pylist(), "<u4"))
 
-    ship_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(decode, "string")(token_ids)
 
 

@@ -20,6 +20,9 @@ from greenlane.shipping import ship_package
 # A slice holds about this much text, and always whole texts.
 SLICE_BYTES = 1 << 20
 
+# Spark's own default of 64 MB is held several times over, and outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 
 def byte_class(pattern: bytes) -> np.ndarray:
     """Tell for each byte value whether it matches the pattern."""
@@ -115,6 +118,13 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, firsts.tolist(), [*firsts[1:].tolist(), len(texts)])
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and small batches unless the session names a size."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_column(
     compute: Callable[..., pa.Array],
     result_type: str,
@@ -129,8 +139,9 @@ def text_column(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0], slice_bytes):
                 yield compute(*(column[rows] for column in columns))
+            pa.default_memory_pool().release_unused()
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     by_slices.__name__ = compute.__name__
     return F.arrow_udf(by_slices, result_type)(whole_text(text), *others)
 
@@ -141,7 +152,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Turn each partition into other rows, by a function that may use this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
