@@ -30,9 +30,6 @@ from greenlane.operators.joins import spread_join
 from greenlane.operators.presence import sparse_join, split_by_presence
 from greenlane.sources.scratch import materialise
 
-# Each slice costs a pass over the remembered words, so slices are larger than usual.
-ENCODING_SLICE_BYTES = 3 << 20
-
 
 def encode_documents(
     documents: DataFrame, vocabulary: Vocabulary, decode: bool = False
@@ -54,7 +51,7 @@ def encode_documents(
 
     fields = "token_ids binary, n_tokens long, n_chunks long, n_shared_chunks long"
     fields += ", decoded_text string" if decode else ""
-    encoded = text_column(encode, fields, "text", known, slice_bytes=ENCODING_SLICE_BYTES)
+    encoded = text_column(encode, fields, "text", known)
     supplied = sparse_join(documents.withColumn(key, _text_key()), shared, [key], "left")
     return with_fields(supplied, encoded).drop(key, known)
 
@@ -113,7 +110,7 @@ def _shared_chunks(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataF
     def encode(strings: pa.Array) -> pa.Array:
         return binary_array(*vocabulary.value.encode(strings))
 
-    ids = text_column(encode, "binary", "chunk", slice_bytes=ENCODING_SLICE_BYTES)
+    ids = text_column(encode, "binary", "chunk")
     supplied = spread_join(uses, chunks.select("digest", ids.alias("ids")), ["digest"], "left")
     return supplied.groupBy("text_key").agg(F.collect_list(F.struct("digest", "ids")))
 

@@ -84,7 +84,7 @@ class Regions:
         in_article = page.within(page.with_cue(Cue.ARTICLE))
         entries = defaultdict(list)
         for element, (first, *rest) in self._first_and_last_blocks().items():
-            if element in self._titled or first is page.blocks[0]:
+            if element in self._titled:
                 continue
             is_nested = element.cue is Cue.ARTICLE and element.parent in in_article
             if is_nested or (rest and rest[-1].text.lower() == "reply"):
