@@ -21,9 +21,15 @@ from pyspark.sql import types as T
 from greenlane.sources.files import Folder, marking_completion
 from greenlane.sources.schemas import TEXT, extended, no_rows
 
+# A table that takes a load for every batch of a stream is compacted beyond this many.
+MAX_LOADS = 32
+
 LOAD = "load"
 _LOAD_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)-(?P<extent>whole|part)-\w+")
 
+# The value of a partitioning column, or its text.
+Block = int | str
+
 
 class Load(NamedTuple):
     """A complete write. A ``whole`` one holds the entire table, and supersedes those before it."""
@@ -34,15 +40,24 @@ class Load(NamedTuple):
 
 
 class StoredTable:
-    """A table that is appended to, or replaced as a whole."""
+    """A table that is appended to, or replaced as a whole.
+
+    If appending leaves it with more than ``max_loads`` loads, it is compacted.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        max_loads: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self.max_loads = max_loads
         self._known: dict[int, Load] = {}
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -52,6 +67,8 @@ class StoredTable:
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as the load ``number``, by default the next one."""
         self._write(rows, number, whole=False)
+        if self.max_loads and len(self._live_loads(max(self._known) + 1)) > self.max_loads:
+            self.compact()
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -146,11 +163,10 @@ class KeyedTable(StoredTable):
         path: str,
         schema: T.StructType,
         keys: Sequence[str],
-        max_loads: int = 32,
+        max_loads: int = MAX_LOADS,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_loads=max_loads)
         self.keys = list(keys)
-        self.max_loads = max_loads
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return each key's latest row, narrowing the scan before the versions are compared.
@@ -170,19 +186,17 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store ``rows``, which hold each key once at most."""
         self.append(rows, number)
-        if len(self._live_loads(max(self._known) + 1)) > self.max_loads:
-            self.compact()
 
 
 class BlockedTable(StoredTable):
-    """A stream's history, divided by the integer column ``block``, such as a stretch of days.
+    """A stream's history, divided into blocks by a ``column`` of integers or dates.
 
     A batch reads only the blocks that it touches, so a late row costs its own block and no other.
     A load that adds to a block which lies in ``max_parts`` loads takes over their rows of it.
     With ``keys``, which must determine the block, a row replaces earlier ones as in ``KeyedTable``.
     """
 
-    _ADDED, _MERGED = "block=", "_merged-"
+    _MERGED = "_merged-"
 
     def __init__(
         self,
@@ -191,27 +205,29 @@ class BlockedTable(StoredTable):
         schema: T.StructType,
         keys: Sequence[str] = (),
         max_parts: int = 8,
+        column: str = "block",
     ) -> None:
-        super().__init__(spark, path, schema, ["block"])
+        super().__init__(spark, path, schema, [column])
         self.keys = keys
         self.max_parts = max_parts
+        self._added = f"{column}="
         self._contents: dict[str, set[str]] = {}
 
     @staticmethod
-    def blocks_of(rows: DataFrame, block: Column | str = "block") -> list[int]:
+    def blocks_of(rows: DataFrame, block: Column | str = "block") -> list[Block]:
         """Fetch the different blocks of some rows. The caller must keep their range bounded."""
         return sorted(value for (value,) in rows.select(block).distinct().collect())
 
-    def read(self, before: int | None = None, blocks: Iterable[int] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, blocks: Iterable[Block] | None = None) -> DataFrame:
         """Return some blocks or all, as they are or as they were before a load."""
         loads = self._live_loads(before)
         if blocks is None:
-            names = (name.partition(self._ADDED) for load in loads for name in self._names(load))
-            blocks = {int(block) for _, is_block, block in names if is_block}
+            names = (name.partition(self._added) for load in loads for name in self._names(load))
+            blocks = {block for _, is_block, block in names if is_block}
         rows = self._scan(part for block in blocks for part in self._parts(loads, block))
         return self._latest(rows, self.keys) if self.keys else rows.drop(LOAD)
 
-    def extend(self, rows: DataFrame, number: int, blocks: Iterable[int]) -> None:
+    def extend(self, rows: DataFrame, number: int, blocks: Iterable[Block]) -> None:
         """Add rows, all of which lie in ``blocks``, as the load ``number``."""
         loads = self._live_loads(number)
         merged = [block for block in blocks if len(self._parts(loads, block)) >= self.max_parts]
@@ -220,7 +236,8 @@ class BlockedTable(StoredTable):
             both = earlier.withColumn(LOAD, F.lit(0)).union(rows.select(*names, F.lit(1)))
             rows = self._latest(both, self.keys) if self.keys else both
         marks = [f"{self._MERGED}{block}" for block in merged]
-        self._write(rows.hint("rebalance", "block"), number, whole=False, subfolders=marks)
+        balanced = rows.hint("rebalance", *self.partition_by)
+        self._write(balanced, number, whole=False, subfolders=marks)
 
     def _names(self, load: Load) -> set[str]:
         if load.folder.path not in self._contents:
@@ -231,8 +248,8 @@ class BlockedTable(StoredTable):
         """Return the folders that hold the block, back to the load that last merged it."""
         parts = []
         for load in reversed(loads):
-            if f"{self._ADDED}{block}" in self._names(load):
-                parts.append(load.folder / f"{self._ADDED}{block}")
+            if f"{self._added}{block}" in self._names(load):
+                parts.append(load.folder / f"{self._added}{block}")
             if f"{self._MERGED}{block}" in self._names(load):
                 break
         return parts

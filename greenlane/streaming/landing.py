@@ -10,7 +10,7 @@ from greenlane.functions.logic import known
 from greenlane.sources.inputs import Source
 from greenlane.sources.schemas import DATE, SCHEMAS, extended
 from greenlane.sources.scratch import scratch_folder
-from greenlane.sources.stored import StoredTable
+from greenlane.sources.stored import MAX_LOADS, BlockedTable, StoredTable
 from greenlane.streaming.feeds import replay
 from greenlane.streaming.job import StreamJob
 
@@ -22,27 +22,29 @@ class IntakeLanding(StreamJob):
 
     A copy may come any time after its original, so a state store would have to hold every row for
     ever. The landed table serves as that memory instead: a copy has its original's day, and a
-    batch reads back only the days that occur in it.
+    batch lists and reads only the days that occur in it, whose files are merged as they add up.
     """
 
     reads = ("intake",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/landed", LANDED_SCHEMA, ["received_date"])
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["intake"])
+        self.table = BlockedTable(spark, f"{folder}/landed", LANDED_SCHEMA, column="received_date")
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", SCHEMAS["intake"], max_loads=MAX_LOADS
+        )
 
     def process(self, batch: DataFrame, number: int) -> None:
         is_usable = known(*CLAIM_KEY, "received_at")
         self.quarantine.append(batch.where(~is_usable), number)
 
         arrived = batch.where(is_usable).withColumn("received_date", F.to_date("received_at"))
-        days = arrived.select(F.collect_set("received_date")).scalar()
-        landed = self.table.read(number).where(F.array_contains(days, F.col("received_date")))
+        days = BlockedTable.blocks_of(arrived, F.col("received_date").cast("string"))
+        landed = self.table.read(number, days)
         # Structs compare their nulls as equal.
         row = F.struct(*LANDED_SCHEMA.names).alias("row")
         new = arrived.select(row).distinct().join(landed.select(row), "row", "left_anti")
-        self.table.append(new.select("row.*").hint("rebalance", "received_date"), number)
+        self.table.extend(new.select("row.*"), number, days)
 
 
 def stream_intake_landing(spark: SparkSession, source: Source) -> DataFrame:

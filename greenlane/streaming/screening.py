@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +17,7 @@ from greenlane.snapshot import SNAPSHOT_DATE
 from greenlane.sources.inputs import Inputs, Source, load_inputs
 from greenlane.sources.schemas import REPORT_SCHEMA, SCHEMAS
 from greenlane.sources.scratch import materialise, scratch_folder
-from greenlane.sources.stored import StoredTable
+from greenlane.sources.stored import MAX_LOADS, StoredTable
 from greenlane.streaming.feeds import replay
 from greenlane.streaming.job import StreamJob
 
@@ -43,9 +44,10 @@ class LiveReport(StreamJob):
         policy: Policy = STANDARD_POLICY,
     ) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/report", REPORT_SCHEMA)
-        self.belated = StoredTable(spark, f"{folder}/belated", REPORT_SCHEMA)
-        self.passing = StoredTable(spark, f"{folder}/predictions", SCHEMAS["predictions"])
+        compacted = partial(StoredTable, spark, max_loads=MAX_LOADS)
+        self.table = compacted(f"{folder}/report", REPORT_SCHEMA)
+        self.belated = compacted(f"{folder}/belated", REPORT_SCHEMA)
+        self.passing = compacted(f"{folder}/predictions", SCHEMAS["predictions"])
         self.policy = policy
         self.causes = inputs.causes
         self.cleared = materialise(Screening.for_run(inputs, run_date, policy).cleared())

@@ -76,6 +76,14 @@ def test_a_compacted_table_needs_no_earlier_load_and_knows_its_latest(spark, tmp
     assert len(table.unused_folders()) == 3
 
 
+def test_appending_compacts_and_a_repeated_load_still_adds_nothing(spark, tmp_path, rows):
+    for number in (0, 1, 2, 2, 3):
+        table = StoredTable(spark, tmp_path, SCHEMA, max_loads=2)
+        table.append(rows(("a", number), ("a", number)).coalesce(1), number)
+        assert len(table.read().inputFiles()) <= 2
+    assert sorted(tuples(table.read())) == [("a", number // 2) for number in range(8)]
+
+
 def test_replacing_dates_touches_no_others_and_can_empty_one(spark, tmp_path):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     table = DatedTable(spark, tmp_path, schema_of(day=DATE, v=BIGINT), "day")

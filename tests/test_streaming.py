@@ -103,6 +103,18 @@ def test_landing_drops_late_copies_and_sets_aside_what_has_no_claim(spark, tmp_p
     assert days == {"received_date=2024-01-10", "received_date=2025-01-09"}
 
 
+def test_landing_merges_a_busy_day_and_leaves_the_others_alone(spark, tmp_path):
+    job = IntakeLanding(spark, str(tmp_path))
+    job.table.max_parts = 2
+    old = {"folio_no": 9, "member_id": 2, "received_at": NOON - timedelta(365)}
+    recent = [old | {"folio_no": folio, "received_at": NOON} for folio in range(4)]
+    for number, rows in enumerate([[old], recent[:1], recent[:2], recent[:3], [*recent, old]]):
+        job.process(inputs_of(spark, intake=rows).intake, number)
+        assert len(job.table.read(blocks=["2024-01-10"]).inputFiles()) <= 2
+    assert sorted(tuples(job.read().select("folio_no"))) == [(0,), (1,), (2,), (3,), (9,)]
+    assert len(list(tmp_path.glob("landed/*/received_date=2023-01-10"))) == 1
+
+
 def test_an_alert_comes_with_the_blocker_and_only_once(spark, tmp_path):
     def leave(leave_id, issued, decision):
         period = {"approved_from": january(5), "approved_to": january(9)}
