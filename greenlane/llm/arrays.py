@@ -78,6 +78,30 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the different 64-bit hashes. Return each one's number, and a position for each number.
+
+    All write their position to the slot that their low bits name. Those that equal the slot's
+    winner follow it, and the few others try again. That is several times faster than sorting.
+    """
+    hashes, positions = hashes.view(np.int64), np.arange(len(hashes), dtype=np.int32)
+    winners = np.empty(1 << len(hashes).bit_length(), np.int32)
+
+    def contest(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = values & (len(winners) - 1)
+        winners[slots] = places
+        followed = winners.take(slots)
+        return followed, places[hashes.take(followed) != values]
+
+    leaders, pending = contest(hashes, positions)
+    while len(pending):
+        leaders[pending], pending = contest(hashes.take(pending), pending)
+    examples = np.flatnonzero(leaders == positions)
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[examples] = positions[: len(examples)]
+    return numbers.take(leaders), examples
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """View consecutive runs of ``data`` as Arrow binaries; ``offsets`` count its elements."""
     byte_offsets = (offsets * data.itemsize).astype(np.int32)
@@ -122,3 +146,22 @@ class SortedHashes:
         places = np.searchsorted(self.hashes, queries[likely])
         found = self.hashes.take(places, mode="clip") == queries[likely]
         return likely[found], places[found]
+
+
+class HashMemo:
+    """Recent numbers by their signed 64-bit hashes, in a table of ``2 ** bits`` slots."""
+
+    def __init__(self, bits: int) -> None:
+        self._slots = np.zeros(1 << bits, [("hash", np.int64), ("value", np.float64)])
+        # Only the first slot could take its zero for a hash that belongs there.
+        self._slots["hash"][0] = 1
+
+    def recall(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return a value for each hash, and the positions at which it is void for want of one."""
+        held = self._slots.take(hashes & (len(self._slots) - 1))
+        return held["value"], np.flatnonzero(held["hash"] != hashes)
+
+    def remember(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        """Store the values, each in place of whatever its slot held."""
+        entries = np.rec.fromarrays([hashes, values], self._slots.dtype)
+        self._slots[hashes & (len(self._slots) - 1)] = entries

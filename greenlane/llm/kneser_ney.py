@@ -13,7 +13,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import total
-from greenlane.llm.arrays import SortedHashes, list_array, struct_array
+from greenlane.llm.arrays import HashMemo, SortedHashes, group_hashes, list_array, struct_array
 from greenlane.llm.ngrams import Unit, Windows, gram_keys
 from greenlane.llm.texts import map_batches, slices, text_column
 from greenlane.operators.joins import spread_join
@@ -37,6 +37,9 @@ NGRAMS_PER_ARRAY = 1_024
 # A task adds up its counts before Spark does, and holds no more than this many.
 _COUNTS_PER_TASK = 1_000_000
 
+# A worker remembers the summed weights of up to 2 ** 20 n-grams of the highest order, in 16 MB.
+_MEMO_BITS = 20
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -61,13 +64,10 @@ class FrequentNgrams:
         unit, order = self.settings.unit, self.settings.order
         by_text, pending = np.zeros(len(strings)), []
         for windows in Windows.of(strings, languages, unit, order):
-            by_gram = np.zeros(len(windows.keys))
-            for keys, places in windows.suffixes():
-                weights, is_pending = self._weigh(keys)
-                by_gram += weights[places]
-                if is_pending.any():
-                    pending.append(_tally(windows.owners, places[windows.grams], keys, is_pending))
-            by_text += np.bincount(windows.owners, by_gram[windows.grams], len(strings))
+            by_run, unknown = self._memo.recall(windows.run_keys())
+            by_run[unknown], tallies = self._weigh_runs(windows.only(unknown))
+            by_text += np.bincount(windows.owners, by_run, len(strings))
+            pending += tallies
 
         # The empty context comes before every symbol, and backs off to the uniform distribution.
         predicted = windows.symbols.counts - order
@@ -83,6 +83,23 @@ class FrequentNgrams:
             "pending": list_array(struct_array(key=keys, times=times), bounds),
         }
 
+    @cached_property
+    def _memo(self) -> HashMemo:
+        return HashMemo(_MEMO_BITS)
+
+    def _weigh_runs(self, windows: Windows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Sum each run's weights over all orders, tally the pending, and remember whole sums."""
+        by_gram, tallies = np.zeros(len(windows.keys)), []
+        is_whole = np.ones(len(windows.keys), bool)
+        for keys, places in windows.suffixes():
+            weights, is_pending = self._weigh(keys)
+            by_gram += weights[places]
+            if is_pending.any():
+                is_whole &= ~is_pending[places]
+                tallies.append(_tally(windows.owners, places[windows.grams], keys, is_pending))
+        self._memo.remember(windows.keys[is_whole], by_gram[is_whole])
+        return by_gram[windows.grams], tallies
+
     def _weigh(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the weight that each key has here, and whether it may have one in the rest."""
         found, places = self.keys.find(keys)
@@ -172,10 +189,8 @@ def _count_windows(windows: Windows, languages: pa.Array) -> pa.RecordBatch:
 
 def _add_up(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     counts = pa.concat_batches(parts)
-    groups = counts["key"].dictionary_encode().indices.to_numpy()
+    groups, examples = group_hashes(counts["key"].to_numpy())
     seen = np.bincount(groups, counts["seen"].to_numpy()).astype(np.int64)
-    examples = np.empty(len(seen), np.int64)
-    examples[groups] = np.arange(len(groups))
     return counts.drop_columns("seen").take(examples).append_column("seen", pa.array(seen))
 
 

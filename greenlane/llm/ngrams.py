@@ -7,7 +7,7 @@ line break, which no word holds, so an n-gram is simply a stretch of that string
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import cached_property
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from greenlane.llm.arrays import mix, span_hashes, span_strings
+from greenlane.llm.arrays import group_hashes, mix, span_hashes, span_strings
 from greenlane.llm.texts import Spans, Texts, string_hashes
 
 START, END = "\t", "\n"
@@ -25,6 +25,9 @@ START, END = "\t", "\n"
 # A longer text is worked through in several parts, which bounds a task's memory.
 RUNS_AT_A_TIME = 1_200_000
 
+# Runs are hashed so many at a time that the interim arrays stay in the processor's cache.
+_RUNS_PER_STEP = 32_768
+
 
 class Unit(Enum):
     """What a model predicts. The value is the number of symbols that it provides for."""
@@ -60,17 +63,13 @@ class Unit(Enum):
 class Windows:
     """Runs of ``order`` symbols in some texts, grouped into the distinct n-grams by language.
 
-    For every run, ``firsts`` has its first symbol and ``grams`` its n-gram. For every n-gram,
-    ``keys`` has its ``gram_keys`` and ``examples`` the first symbol of one run.
+    ``firsts`` has the first symbol of each run. They are grouped only once that is asked for.
     """
 
     order: int
     symbols: Spans
     language_keys: np.ndarray
     firsts: np.ndarray
-    grams: np.ndarray
-    keys: np.ndarray
-    examples: np.ndarray
 
     @classmethod
     def of(
@@ -78,10 +77,31 @@ class Windows:
     ) -> Iterator[Windows]:
         """Yield all the runs of non-null texts in non-null languages, in parts."""
         symbols, language_keys = unit.symbols(strings, order), _language_keys(languages)
-        runs = symbols.window_starts(order)
-        for firsts in np.split(runs, range(RUNS_AT_A_TIME, len(runs), RUNS_AT_A_TIME)):
-            grouped = _group_runs(symbols, language_keys, firsts, order)
-            yield cls(order, symbols, language_keys, firsts, *grouped)
+        for firsts in _in_parts(symbols.window_starts(order), RUNS_AT_A_TIME):
+            yield cls(order, symbols, language_keys, firsts)
+
+    def only(self, runs: np.ndarray) -> Windows:
+        """The runs at these positions."""
+        return replace(self, firsts=self.firsts[runs])
+
+    def run_keys(self) -> np.ndarray:
+        """The ``gram_keys`` of each run."""
+        return self._hash(self.firsts, self.order)
+
+    @property
+    def grams(self) -> np.ndarray:
+        """The n-gram of each run."""
+        return self._grouped[0]
+
+    @property
+    def keys(self) -> np.ndarray:
+        """The ``gram_keys`` of each n-gram."""
+        return self._grouped[1]
+
+    @property
+    def examples(self) -> np.ndarray:
+        """For each n-gram, the first symbol of one run."""
+        return self._grouped[2]
 
     @cached_property
     def owners(self) -> np.ndarray:
@@ -106,21 +126,32 @@ class Windows:
         places, examples = np.arange(len(self.keys)), self.examples
         yield self.keys, places
         for length in range(self.order - 1, 0, -1):
-            firsts = examples + 1
-            groups, keys, examples = _group_runs(self.symbols, self.language_keys, firsts, length)
+            groups, keys, examples = self._group(examples + 1, length)
             places = groups[places]
             yield keys, places
 
-
-def _group_runs(
-    symbols: Spans, language_keys: np.ndarray, firsts: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the group of each run, and the key and one first symbol of each group."""
-    hashes = span_hashes(symbols.data, symbols.starts[firsts], symbols.ends[firsts + length - 1])
-    coded = pa.array(hashes ^ language_keys[symbols.owners[firsts]]).dictionary_encode()
-    groups, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-    examples[groups] = firsts
-    return groups, coded.dictionary.to_numpy().view(np.int64), examples
+    @cached_property
+    def _grouped(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self._group(self.firsts, self.order)
+
+    def _group(self, firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the group of each run, and the key and one first symbol of each group."""
+        keys = self._hash(firsts, length)
+        groups, examples = group_hashes(keys)
+        return groups, keys[examples], firsts[examples]
+
+    def _hash(self, firsts: np.ndarray, length: int) -> np.ndarray:
+        symbols = self.symbols
+        keys = [
+            span_hashes(symbols.data, symbols.starts[step], symbols.ends[step + (length - 1)])
+            ^ self.language_keys[symbols.owners[step]]
+            for step in _in_parts(firsts, _RUNS_PER_STEP)
+        ]
+        return np.concatenate(keys).view(np.int64)
+
+
+def _in_parts(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
 
 
 def gram_keys(grams: pa.Array, languages: pa.Array) -> pa.Array:

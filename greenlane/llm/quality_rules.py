@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import is_true
-from greenlane.llm.arrays import GOLDEN, covered, struct_array, window_hashes
+from greenlane.llm.arrays import GOLDEN, covered, group_hashes, struct_array, window_hashes
 from greenlane.llm.kneser_ney import LOOKUP_FIELDS, KneserNeyModel, ModelSettings, train_kneser_ney
 from greenlane.llm.texts import NOT_WHITE_SPACE, Spans, Texts, byte_class, text_column, whole_text
 from greenlane.operators.joins import spread_join
@@ -116,15 +116,15 @@ def text_counts(strings: pa.Array) -> dict[str, np.ndarray]:
 def _duplicate_lines(lines: Spans, words: Spans) -> np.ndarray:
     first_words, next_words = np.searchsorted(words.starts, [lines.starts, lines.ends])
     worded = np.flatnonzero(next_words > first_words)
-    _, firsts = np.unique(_within_text(lines.hashes, lines)[worded], return_index=True)
-    return lines.count_by_text(worded) - lines.count_by_text(worded[firsts])
+    _, distinct = group_hashes(_within_text(lines.hashes, lines)[worded])
+    return lines.count_by_text(worded) - lines.count_by_text(worded[distinct])
 
 
 def _repeated_words(words: Spans) -> np.ndarray:
     firsts = words.window_starts(REPEAT_WINDOW_WORDS)
     windows = window_hashes(_within_text(words.hashes, words), REPEAT_WINDOW_WORDS)[firsts]
-    _, kinds, occurrences = np.unique(windows, return_inverse=True, return_counts=True)
-    repeats = firsts[occurrences[kinds] > 1]
+    kinds, _ = group_hashes(windows)
+    repeats = firsts[np.bincount(kinds)[kinds] > 1]
     return words.count_by_text(covered(len(words), repeats, repeats + REPEAT_WINDOW_WORDS))
 
 

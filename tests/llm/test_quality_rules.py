@@ -102,7 +102,12 @@ def test_perplexities_are_those_of_the_textbook_model(spark, settings):
     expected = {doc_id: models[language].perplexity(text) for doc_id, text, language in scored}
     perplexities = dict(tuples(verdicts.select("doc_id", "perplexity")))
     assert perplexities == pytest.approx(expected, rel=1e-4)
-    assert len(model.frequent_ngrams().weights) <= settings.max_broadcast_ngrams
+
+    frequent = model.frequent_ngrams()
+    assert len(frequent.weights) <= settings.max_broadcast_ngrams
+    texts = pa.array([prose(0, 25), prose(301, 25), ""]), pa.repeat("a", 3)
+    computed, remembered = frequent.look_up(*texts), frequent.look_up(*texts)
+    assert pa.table(remembered) == pa.table(computed)
 
 
 def test_the_band_rejects_on_both_sides_and_odd_rows_stay(spark):
