@@ -18,11 +18,12 @@ from functools import cached_property, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import total
 from greenlane.llm.arrays import HashMemo, SortedHashes, group_hashes, list_array, struct_array
+from greenlane.llm.model_files import load_parameters, save_parameters
 from greenlane.llm.ngrams import Unit, Windows, gram_keys
 from greenlane.llm.texts import map_batches, slices, text_column
 from greenlane.operators.joins import spread_join
@@ -115,6 +116,18 @@ class KneserNeyModel:
     settings: ModelSettings
     arrays: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KneserNeyModel:
+        """Read what ``save`` wrote."""
+        unit, order, limit = load_parameters(spark, path, "unit", "order", "max_broadcast_ngrams")
+        settings = ModelSettings(Unit[unit.item()], order.item(), limit.item())
+        return cls(settings, spark.read.parquet(f"{path}/arrays"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Its arrays are written by the executors."""
+        self.arrays.write.parquet(f"{path}/arrays")
+        save_parameters(spark, path, **vars(self.settings) | {"unit": self.settings.unit.name})
+
     def frequent_ngrams(self) -> FrequentNgrams:
         """Fetch the arrays marked ``is_frequent``, which hold ``max_broadcast_ngrams`` at most."""
         table = self.arrays.where("is_frequent").toArrow().sort_by("shard")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from greenlane.errors import SourceError
 from greenlane.llm.arrays import list_array, offsets_of, struct_array
+from greenlane.llm.model_files import load_parameters, save_parameters
 from greenlane.llm.scripts import SCRIPTS, Words
 from greenlane.llm.texts import SLICE_BYTES, map_batches, slices, text_column, whole_text
 from greenlane.llm.viterbi import best_runs
@@ -52,6 +53,16 @@ class LanguageIdentifier:
     slot_scores: np.ndarray
     written_in: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """Read what ``save`` wrote."""
+        languages, *tables = load_parameters(spark, path, "languages", "slot_scores", "written_in")
+        return cls(tuple(languages.tolist()), *tables)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the identifier in a new folder."""
+        save_parameters(spark, path, **vars(self))
+
     def identify(self, text: Column | str, switch_penalty: float = SWITCH_PENALTY) -> Column:
         """A struct of the whole text's main ``lang``, its ``score`` and all its ``spans``.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from greenlane.llm.arrays import GOLDEN, mix, window_hashes
 from greenlane.llm.corpus import labelled_texts
+from greenlane.llm.model_files import load_parameters, save_parameters
 from greenlane.llm.texts import (
     NOT_WHITE_SPACE,
     Spans,
@@ -72,6 +73,15 @@ class QualityClassifier:
 
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """Read what ``save`` wrote."""
+        return cls(*load_parameters(spark, path, "slot_weights"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in a new folder."""
+        save_parameters(spark, path, slot_weights=self.weights)
+
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text is of good quality. Null is scored as empty."""
         weights = SparkSession.active().sparkContext.broadcast(self.weights)

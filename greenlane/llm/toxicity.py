@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import spare_name
-from greenlane.llm.arrays import list_array
+from greenlane.llm.arrays import SortedHashes, list_array
 from greenlane.llm.corpus import labelled_texts
+from greenlane.llm.model_files import load_parameters, save_parameters
 from greenlane.llm.texts import text_column
 from greenlane.llm.toxicity_features import FEATURES, Lexicon, dense_features, learn_lexicon
 from greenlane.sources.scratch import materialise
@@ -49,6 +50,29 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read what ``save`` wrote."""
+        toxic_share, has_trees = load_parameters(spark, path, "toxic_share", "has_trees")
+        if not has_trees:
+            return cls(toxic_share.item())
+        terms, weights = load_parameters(spark, path, "terms", "term_weights")
+        return cls(
+            toxic_share.item(),
+            Lexicon(SortedHashes(terms), weights),
+            GBTClassificationModel.load(f"{path}/trees"),
+            IsotonicRegressionModel.load(f"{path}/calibration"),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        has_trees, lexicon = self.trees is not None, {}
+        if has_trees:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+            lexicon = {"terms": self.lexicon.terms.hashes, "term_weights": self.lexicon.weights}
+        save_parameters(spark, path, toxic_share=self.toxic_share, has_trees=has_trees, **lexicon)
+
     def with_score(self, documents: DataFrame, name: str = "score") -> DataFrame:
         """Add, or replace, a column with the chance that the whole ``text`` is toxic.
 
