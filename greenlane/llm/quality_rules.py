@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from greenlane.functions.logic import is_true
 from greenlane.llm.arrays import GOLDEN, covered, group_hashes, struct_array, window_hashes
 from greenlane.llm.kneser_ney import LOOKUP_FIELDS, KneserNeyModel, ModelSettings, train_kneser_ney
+from greenlane.llm.near_duplicates import mark_near_duplicates
 from greenlane.llm.texts import NOT_WHITE_SPACE, Spans, Texts, byte_class, text_column, whole_text
 from greenlane.operators.joins import spread_join
 from greenlane.sources.scratch import materialise
@@ -38,8 +39,8 @@ class QualityRules:
     """The base rules, and the band of a language.
 
     On the log scale, the band reaches so many interquartile ranges below the lower quartile and
-    above the upper one. The range is taken as ``min_spread`` at least, since a corpus that is
-    mostly copies of one text has none.
+    above the upper one. The range is taken as ``min_spread`` at least, since a language with only
+    one text and its copies has none.
     """
 
     min_words: int = 20
@@ -65,7 +66,8 @@ def judge_quality(
     The columns are ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, ``perplexity`` and the
     band from ``min_perplexity`` to ``max_perplexity``, ends included. Other columns are ignored.
     A band is set by all the documents of the language that pass the base rules, and is null if
-    there are none. A null text is empty and fails. A text of any length is scored whole.
+    there are none. Each class of copies and near copies among them counts once. A null text is
+    empty and fails. A text of any length is scored whole.
     """
     frequent = documents.sparkSession.sparkContext.broadcast(model.frequent_ngrams())
 
@@ -74,14 +76,15 @@ def judge_quality(
 
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "n_letters long", LOOKUP_FIELDS])
     measures = text_column(measure, fields, "text", _language()).alias("measures")
-    measured = documents.select("doc_id", _language(), measures)
-    scored = model.resolve(measured.select("doc_id", "language", "measures.*"))
+    measured = documents.select("doc_id", _language(), _digest().alias("digest"), measures)
+    scored = model.resolve(measured.select("doc_id", "language", "digest", "measures.*"))
 
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     fails = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
     entropy = -F.col("log_probability") / (F.col("n_letters") + 1)
     scored = scored.withColumns({"base_failed": fails, "entropy": entropy})
-    bands = materialise(_bands(scored.where(~F.col("base_failed")), rules))
+    votes = _votes(scored.where(~F.col("base_failed")), documents)
+    bands = materialise(_bands(votes, rules))
     in_band = is_true(F.col("entropy").between(F.col("floor"), F.col("ceiling")))
     return spread_join(scored, bands, ["language"], "left").select(
         "doc_id",
@@ -137,9 +140,27 @@ def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language")
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2(whole_text("text"), 256), 1, 32))
+
+
+def _votes(scored: DataFrame, documents: DataFrame) -> DataFrame:
+    """Return one ``entropy`` for each class of copies and near copies in each ``language``.
+
+    The model learns a much-copied text by heart. With a vote for every copy, that text would become
+    a quartile, and stretch the band over all junk or pull it away from all other texts.
+    """
+    # Ids may be null or repeat, so the classes are named by the digests of their texts.
+    marked = mark_near_duplicates(documents.select(_digest().alias("doc_id"), "text"))
+    classes = marked.select(F.col("doc_id").alias("digest"), "class_id").distinct()
+    texts = scored.groupBy("language", "digest").agg(F.min("entropy").alias("entropy"))
+    by_class = texts.join(classes, "digest").groupBy("language", "class_id")
+    return by_class.agg(F.min_by("entropy", "digest").alias("entropy"))
+
+
+def _bands(votes: DataFrame, rules: QualityRules) -> DataFrame:
     """Return each language's ``floor`` and ``ceiling``, from a histogram of bounded size."""
-    bins = scored.groupBy("language", F.round("entropy", _DECIMALS).alias("bin")).count()
+    bins = votes.groupBy("language", F.round("entropy", _DECIMALS).alias("bin")).count()
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
     lower, upper = (F.min(F.when(F.col("share") >= q, F.col("bin"))) for q in (0.25, 0.75))

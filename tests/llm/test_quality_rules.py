@@ -130,6 +130,26 @@ def test_the_band_rejects_on_both_sides_and_odd_rows_stay(spark):
     assert by_id[30].perplexity > by_id[30].max_perplexity
 
 
+def test_a_large_group_of_copies_has_one_vote_in_the_band(spark):
+    draw = random.Random(0)
+    # The noise is made up for the test.
+    noise = " ".join(f"{draw.getrandbits(32):x}" for _ in range(50))
+    copied = prose(0, 100)
+    groups = {
+        "a third are copies": [copied] * 100,
+        "a third are near copies": [f"{copied} {prose(n, 3)}" for n in range(100)],
+        "most are copies": [copied] * 800,
+    }
+    others = [(1, noise), *((None, prose(n, 100)) for n in range(100, 300))]
+    rows = [(*row, language) for language in groups for row in others]
+    rows += [(2, text, language) for language, texts in groups.items() for text in texts]
+    documents = frame(spark, rows, DOCUMENTS)
+    verdicts = judge_quality(documents, train_language_models(documents))
+
+    expected = {(None, False, True): 600, (1, False, False): 3, (2, False, False): 1000}
+    assert bag(verdicts.select("doc_id", "base_failed", "kept")) == expected
+
+
 @pytest.mark.parametrize("unit", Unit)
 def test_a_text_taken_in_parts_keeps_every_ngram(monkeypatch, unit):
     monkeypatch.setattr(ngrams, "RUNS_AT_A_TIME", 37)
