@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenlane.functions.logic import known
+from greenlane.operators.skew import SALT, Salting
 
 
 def spread_join(
@@ -20,6 +21,7 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     also: Column | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Join on equally named keys, and on ``also``, so that a hot key can go to many tasks.
 
@@ -30,7 +32,15 @@ def spread_join(
 
     An inner join can be split on both sides. Left, semi and anti joins are split on the left
     only, so their right side should have few rows per key. Null keys match nothing.
+
+    Adaptive execution goes by compressed bytes, so it leaves many millions of narrow rows in one
+    task. With the ``salting`` of the left side, a table that has hot keys is dealt out by its
+    number of rows instead. The right side's rows of those keys are then copied for each salt.
     """
+    is_salted = salting is not None and bool(salting.salts)
+    if is_salted:
+        left, right = salting.with_own_salt(left), salting.with_every_salt(right)
+        keys = [*keys, SALT]
 
     def key_copies(side: str) -> list[str]:
         return [f"greatest({key}, NULL) AS _{side}_{key}" for key in keys]
@@ -41,9 +51,13 @@ def spread_join(
         left = left.where(known(*keys))
     left = left.selectExpr("*", *key_copies("left"))
     right = right.selectExpr(f"* EXCEPT ({', '.join(keys)})", *key_copies("right"))
+    if is_salted:
+        left = left.repartition(salting.tasks, *(f"_left_{key}" for key in keys))
+        right = right.repartition(salting.tasks, *(f"_right_{key}" for key in keys))
     same_key = F.expr(" AND ".join(f"_left_{key} = _right_{key}" for key in keys))
     joined = left.join(right, same_key if also is None else same_key & also, how)
-    return joined.drop(*(f"_{side}_{key}" for side in ("left", "right") for key in keys))
+    joined = joined.drop(*(f"_{side}_{key}" for side in ("left", "right") for key in keys))
+    return joined.drop(SALT) if is_salted else joined
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenlane.functions.dates import BLOCKED_ERA
@@ -27,6 +27,7 @@ from greenlane.operators.ordering import top_per_group
 BLOCK_DAYS = 32
 
 _FIRST_BLOCK, _LAST_BLOCK = ((day - date(1970, 1, 1)).days // BLOCK_DAYS for day in BLOCKED_ERA)
+_SHAPE = ("first_day", "last_day", "solid")
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def cut_into_pieces(rows: DataFrame, periods: Periods) -> DataFrame:
 
 def overlapped_pieces(pieces: DataFrame, blockers: DataFrame, periods: Periods) -> DataFrame:
     """Keep the pieces that overlap a piece of another blocker of the same or a lower rank."""
-    place, shape = [*periods.keys, "block"], ["first_day", "last_day", "solid"]
+    place, shape = [*periods.keys, "block"], list(_SHAPE)
     order = [periods.rank, periods.identifier]
     earliest = top_per_group(blockers, place + shape, order, 2, "_place")
     other = {column: F.col(f"_{column}") for column in shape + order}
@@ -89,6 +90,27 @@ def overlapped_pieces(pieces: DataFrame, blockers: DataFrame, periods: Periods)
     return spread_join(pieces, earliest, place, "left_semi", conflict)
 
 
+def deciding_pieces(blockers: DataFrame, periods: Periods, since: str, until: str) -> DataFrame:
+    """Thin out blocking pieces that count from ``since`` to before ``until``, or for ever if null.
+
+    The two earliest of those that share a piece on any one day are kept for that day. No more than
+    two can be among them for the same stretch of days, and none once two earlier ones are there
+    for good. What is left is bounded by the calendar, however many periods a key has.
+    """
+    piece, order = [*periods.keys, "block", *_SHAPE], [periods.rank, periods.identifier]
+    earlier = Window.partitionBy(*piece).orderBy(*order, since)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    lasting = F.isnull(until)
+    second = F.when(lasting & known("_one_since"), F.greatest(since, "_one_since"))
+    return (
+        top_per_group(blockers, [*piece, since, until], order, 2, "_place")
+        .withColumn("_one_since", F.min(F.when(lasting, F.col(since))).over(earlier))
+        .withColumn(until, F.least(until, F.min(second).over(earlier)))
+        .where(~is_true(F.col(until) <= F.col(since)))
+        .select(*blockers.columns)
+    )
+
+
 def find_overlapped(
     rows: DataFrame, blockers: DataFrame, periods: Periods, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,19 +1,78 @@
-"""Telling whether one key holds more rows than a task should take."""
+"""Finding the keys that hold more rows than a task should take, and dealing their rows out."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenlane.functions.logic import known
+from greenlane.functions.logic import is_true, known
 from greenlane.session import shuffle_partitions
 
 HARMLESS_GROUP_ROWS = 25_000
 PROBE_FRACTION = 0.005
 
+# A salted join gives each task about this many rows.
+ROWS_PER_TASK = 500_000
+
+# A key with a smaller share of the rows is not hot, so the list of hot keys stays short.
+HOT_SHARE = 0.001
+
+SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How to deal out a table's rows evenly. It only picks between plans with the same result.
+
+    Attributes:
+        key: The column that has hot values.
+        identifier: A unique column, whose hash picks a row's salt.
+        salts: The number of salts of each hot value. All others have one.
+        tasks: How many tasks the table needs.
+    """
+
+    key: str
+    identifier: str
+    salts: Mapping[object, int]
+    tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, identifier: str) -> Salting:
+        """Find the hot values in a sample. This runs jobs over the key, so give it a scan."""
+        everything = rows.count()
+        parallelism = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(everything / ROWS_PER_TASK), parallelism)
+        if everything <= HARMLESS_GROUP_ROWS:
+            return cls(key, identifier, {}, tasks)
+        sample = rows.select(key).where(known(key)).sample(PROBE_FRACTION, seed=0)
+        sizes = sample.groupBy(key).agg((F.count("*") / PROBE_FRACTION).alias("_rows"))
+        hot = sizes.where(F.col("_rows") > max(everything * HOT_SHARE, HARMLESS_GROUP_ROWS))
+        salts = {value: math.ceil(size / HARMLESS_GROUP_ROWS) for value, size in hot.collect()}
+        return cls(key, identifier, salts, tasks)
+
+    def is_hot(self) -> Column:
+        """Whether the row has a hot key; never null."""
+        return is_true(F.col(self.key).isin(list(self.salts)))
+
+    def with_own_salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one ``SALT``. Null keys match nothing, and so may go anywhere."""
+        mixed = F.xxhash64(self.identifier)
+        salt = F.when(known(self.key), F.pmod(mixed, self._count())).otherwise(mixed)
+        return rows.withColumn(SALT, salt)
+
+    def with_every_salt(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``SALT`` of its key."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)))
+
+    def _count(self) -> Column:
+        salts = F.create_map(*(F.lit(part) for entry in self.salts.items() for part in entry))
+        return F.when(self.is_hot(), F.try_element_at(salts, self.key)).otherwise(1).cast("long")
+
 
 def estimate_group_sizes(rows: DataFrame) -> tuple[float, float]:
     """Estimate from a sample the size of the largest group of equal rows, and of all together."""

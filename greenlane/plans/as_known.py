@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from greenlane.functions.dates import month_number
 from greenlane.functions.logic import is_true, known, names_where
 from greenlane.operators.copies import repeat_rows, tally
-from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
+from greenlane.operators.joins import exclude_keys, spread_join
 from greenlane.operators.ordering import first_per_group
-from greenlane.operators.overlaps import overlapped_pieces
+from greenlane.operators.overlaps import deciding_pieces, overlapped_pieces
 from greenlane.plans import history, rules
 from greenlane.plans.members import blocking_actions, credit
 from greenlane.plans.report import keep_green, report_rows, shortlist_claims
@@ -49,6 +49,7 @@ class PastRuns:
             recent = rules.recently_received(F.lit(only_date), policy)
             claims = claims.where(recent & (run_date == only_date))
         self.shortlist = shortlist_claims(claims, inputs, policy).drop(*LEAVE_STATE)
+        self.salting = history.member_salting(inputs.leaves)
         self.states = materialise(self._leave_states())
 
     def eligible(self) -> DataFrame:
@@ -92,7 +93,8 @@ class PastRuns:
 
     def _leave_states(self) -> DataFrame:
         """Return the leaves of the shortlist's members, once for each state that some run saw."""
-        leaves = keep_keys(self.inputs.leaves, self.shortlist, ["member_id"])
+        members = self.shortlist.select("member_id").distinct()
+        leaves = spread_join(self.inputs.leaves, members, ["member_id"], salting=self.salting)
         changes = self.inputs.leave_changes.where(known("leave_id", "known_at"))
         changes = changes.select("*", self._known_from("known_at"))
         latest_first = [F.desc("known_at"), F.desc("change_id")]
@@ -103,7 +105,13 @@ class PastRuns:
         return leaves.drop(*LEAVE_STATE, "remark").join(states, "leave_id")
 
     def _blockers(self) -> DataFrame:
-        return history.blocking_pieces(self.states, self.policy, *_VALIDITY)
+        """Return the blocking pieces; of a hot member, only those that can decide some run."""
+        pieces = history.blocking_pieces(self.states, self.policy, *_VALIDITY)
+        if not self.salting.salts:
+            return pieces
+        is_hot = self.salting.is_hot()
+        deciding = deciding_pieces(pieces.where(is_hot), history.RULE_PERIODS, *_VALIDITY)
+        return pieces.where(~is_hot).union(deciding)
 
     def _faults(self, pieces: DataFrame) -> DataFrame:
         """Judge each piece by the states of its ``run_date``, copying only those asked about."""

@@ -20,6 +20,7 @@ from greenlane.operators.overlaps import (
     overlapped_pieces,
 )
 from greenlane.operators.presence import narrow_for_join
+from greenlane.operators.skew import Salting
 from greenlane.plans.rules import employer_accepted
 from greenlane.policy import Policy
 from greenlane.sources.inputs import Inputs, Source, load_inputs
@@ -45,6 +46,11 @@ RULE_PERIODS = Periods(
 )
 
 
+def member_salting(leaves: DataFrame) -> Salting:
+    """Find the members with more leaves than a task should take. This runs jobs."""
+    return Salting.of(leaves, "member_id", "leave_id")
+
+
 def mark_adverse_successors(subjects: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``follows_adverse``: an earlier rejected or reduced leave ended the day before."""
     return mark_adjacent_successors(
