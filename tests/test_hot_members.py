@@ -84,3 +84,9 @@ def test_past_reports_do_not_copy_a_crowd_for_each_run(spark, crowded, copied_bl
     report = as_known.report_as_known_then(spark, crowded).select("run_date", "first_leave_id")
     assert sorted(tuples(report)) == [(january(29), leave_of(1)), (january(29), leave_of(2))]
     assert max(copied_blockers) < 20
+
+
+def test_retractions_find_the_one_change_in_a_crowd(spark, crowded, copied_blockers):
+    retractions = tuples(as_known.report_retractions(spark, crowded))
+    assert retractions == [(leave_of(1), january(29), january(31), "no_overlap")]
+    assert max(copied_blockers) < 20
