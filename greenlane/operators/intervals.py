@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from greenlane.functions.logic import is_true, known
 from greenlane.operators.joins import spread_join
+from greenlane.operators.skew import Salting
 
 
 def merge_intervals(
@@ -76,15 +77,17 @@ def mark_within_any_interval(
     start: str,
     end: str,
     name: str,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Add the flag ``name``: does some interval of the row's key contain its ``day``?
 
     The intervals are merged first. Merged spans are disjoint, so no row is ever repeated.
+    ``salting`` deals out the rows of hot keys; see ``spread_join``.
     """
     spans = merge_intervals(intervals, keys, start, end)
     spans = spans.withColumnsRenamed({start: "_start", end: "_end"})
     inside = F.col(day).between(F.col("_start"), F.col("_end"))
-    joined = spread_join(rows, spans, keys, "left", inside)
+    joined = spread_join(rows, spans, keys, "left", inside, salting)
     return joined.withColumn(name, known("_start")).drop("_start", "_end")
 
 

@@ -64,7 +64,9 @@ def mark_adverse_successors(subjects: DataFrame, history: DataFrame) -> DataFram
     )
 
 
-def mark_covered(subjects: DataFrame, contracts: DataFrame, name: str) -> DataFrame:
+def mark_covered(
+    subjects: DataFrame, contracts: DataFrame, name: str, salting: Salting | None = None
+) -> DataFrame:
     """Add the flag ``name``: the leave was issued while one of the contracts ran."""
     return mark_within_any_interval(
         subjects,
@@ -74,6 +76,7 @@ def mark_covered(subjects: DataFrame, contracts: DataFrame, name: str) -> DataFr
         start="valid_from",
         end="valid_to",
         name=name,
+        salting=salting,
     )
 
 
@@ -145,7 +148,8 @@ def judge_leaves(inputs: Inputs, policy: Policy) -> DataFrame:
     """Return one narrow row per leave: its ``decision_code`` and its four rules."""
     leaves, own_columns = inputs.leaves, ("decision_code", "employer_accepted", "contract_in_force")
     remarked = leaves.withColumn("employer_accepted", employer_accepted(policy))
-    own = mark_covered(remarked, covering_contracts(inputs.contracts, policy), "contract_in_force")
+    contracts = covering_contracts(inputs.contracts, policy)
+    own = mark_covered(remarked, contracts, "contract_in_force", member_salting(leaves))
     findings = own.select("leave_id", *own_columns).unionByName(
         history_faults(leaves, leaves, policy), allowMissingColumns=True
     )
@@ -214,8 +218,9 @@ def contract_cover(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = load_inputs(spark, source)
     endless = running_for_ever(inputs.contracts.where(F.isnull("valid_to")))
-    marked = mark_covered(inputs.leaves, inputs.contracts, "covered")
-    marked = mark_covered(marked, endless, "open_ended")
+    salting = member_salting(inputs.leaves)
+    marked = mark_covered(inputs.leaves, inputs.contracts, "covered", salting)
+    marked = mark_covered(marked, endless, "open_ended", salting)
     cover = (
         F.when(F.col("covered"), "covered")
         .when(F.col("open_ended"), "open_ended")
