@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from greenlane.models.rule_discovery import screening_rule_discovery
 from greenlane.operators.joins import spread_join
 from greenlane.operators.overlaps import Periods, deciding_pieces
 from greenlane.operators.skew import Salting
@@ -119,3 +120,9 @@ def test_contract_cover_deals_a_crowd_out_to_several_tasks(spark, crowded, cover
     covers = history.contract_cover(spark, crowded).groupBy("cover").count()
     assert tuples(covers) == [("covered", len(CROWD) + 2)]
     assert 0 < max(cover_loads) < len(CROWD) * 0.7
+
+
+def test_rule_discovery_deals_a_crowd_out_to_several_tasks(spark, crowded, cover_loads):
+    # No leave is adverse, so there is no rule to find.
+    assert screening_rule_discovery(spark, crowded, RUN_DATE).isEmpty()
+    assert 0 < max(cover_loads) < len(CROWD) * 0.7
