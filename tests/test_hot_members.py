@@ -122,6 +122,14 @@ def test_contract_cover_deals_a_crowd_out_to_several_tasks(spark, crowded, cover
     assert 0 < max(cover_loads) < len(CROWD) * 0.7
 
 
+def test_missing_data_is_found_beside_a_crowd(spark, crowded, cover_loads):
+    remark = F.when(F.col("leave_id") != leave_of(1), F.col("remark"))
+    inputs = crowded.replace(leaves=crowded.leaves.withColumn("remark", remark))
+    (rejected,) = verdicts.missing_data_rejections(spark, inputs, RUN_DATE).collect()
+    assert (rejected.first_leave_id, rejected.unknown_rules) == (leave_of(1), "employer_accepted")
+    assert 0 < max(cover_loads) < len(CROWD) * 0.7
+
+
 def test_rule_discovery_deals_a_crowd_out_to_several_tasks(spark, crowded, cover_loads):
     # No leave is adverse, so there is no rule to find.
     assert screening_rule_discovery(spark, crowded, RUN_DATE).isEmpty()
