@@ -25,7 +25,7 @@ from greenlane.functions.logic import total
 from greenlane.llm.arrays import HashMemo, SortedHashes, group_hashes, list_array, struct_array
 from greenlane.llm.model_files import load_parameters, save_parameters
 from greenlane.llm.ngrams import Unit, Windows, gram_keys
-from greenlane.llm.texts import map_batches, slices, text_column
+from greenlane.llm.texts import map_batches, release_memory, slices, text_column
 from greenlane.operators.joins import spread_join
 from greenlane.sources.scratch import materialise
 
@@ -35,10 +35,13 @@ LOOKUP_FIELDS = "log_probability double, pending array<struct<key: long, times:
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 NGRAMS_PER_ARRAY = 1_024
 
+# Every byte of text starts an n-gram and takes over a hundred bytes of arrays, so slices are short.
+NGRAM_SLICE_BYTES = 1 << 18
+
 # A task adds up its counts before Spark does, and holds no more than this many.
 _COUNTS_PER_TASK = 1_000_000
 
-# A worker remembers the summed weights of up to 2 ** 20 n-grams of the highest order, in 16 MB.
+# A worker remembers a number for each of up to 2 ** 20 n-grams of the highest order, in 16 MB.
 _MEMO_BITS = 20
 
 
@@ -173,38 +176,60 @@ def _count_ngrams(texts: DataFrame, settings: ModelSettings) -> DataFrame:
     unit, order = settings.unit, settings.order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            for windows in Windows.of(part["text"], part["language"], unit, order):
-                held.append(_count_windows(windows, part["language"]))
-                if sum(map(len, held)) > _COUNTS_PER_TASK:
-                    held = [_add_up(held)]
-                    if len(held[0]) > _COUNTS_PER_TASK // 2:
-                        yield held.pop().drop_columns("key")
-        if held:
-            yield _add_up(held).drop_columns("key")
+        held = _HeldCounts()
+        for batch in batches:
+            for part in (batch[rows] for rows in slices(batch["text"], NGRAM_SLICE_BYTES)):
+                for windows in Windows.of(part["text"], part["language"], unit, order):
+                    held.add(windows, part["language"])
+                    if len(held) > _COUNTS_PER_TASK:
+                        yield from held.batches()
+                        held = _HeldCounts()
+            release_memory()
+        yield from held.batches()
+        del held
+        release_memory()
 
     schema = "language string, gram string, seen long"
-    partial = map_batches(texts.select("language", "text"), count, schema).where("seen > 0")
+    partial = map_batches(texts.select("language", "text"), count, schema)
     return materialise(partial.groupBy("language", "gram").agg(F.sum("seen").alias("seen")))
 
 
-def _count_windows(windows: Windows, languages: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "key": windows.keys,
-            "language": languages.take(windows.example_owners()),
-            "gram": windows.strings(),
-            "seen": np.bincount(windows.grams, windows.predicts()).astype(np.int64),
-        }
-    )
-
-
-def _add_up(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    counts = pa.concat_batches(parts)
-    groups, examples = group_hashes(counts["key"].to_numpy())
-    seen = np.bincount(groups, counts["seen"].to_numpy()).astype(np.int64)
-    return counts.drop_columns("seen").take(examples).append_column("seen", pa.array(seen))
+class _HeldCounts:
+    """The counts of a task, added up in place. Only n-grams that it does not recall are spelt."""
+
+    def __init__(self) -> None:
+        self._places = HashMemo(_MEMO_BITS)
+        self._spelt: list[pa.RecordBatch] = []
+        self._keys: list[np.ndarray] = []
+        self._seen = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._seen)
+
+    def add(self, windows: Windows, languages: pa.Array) -> None:
+        """Count the runs that predict a symbol."""
+        places, unknown = self._places.recall(windows.run_keys())
+        if len(unknown):
+            new = windows.only(unknown)
+            new_places = len(self) + np.arange(len(new.keys))
+            places[unknown] = new_places[new.grams]
+            self._places.remember(new.keys, new_places)
+            spelt = {"language": languages.take(new.example_owners()), "gram": new.strings()}
+            self._spelt.append(pa.record_batch(spelt))
+            self._keys.append(new.keys)
+            self._seen = np.pad(self._seen, (0, len(new.keys)))
+        np.add.at(self._seen, places[windows.predicts()].astype(np.int64), 1)
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """Yield each n-gram once, even if it was forgotten in between and spelt again."""
+        if not self._spelt:
+            return
+        groups, examples = group_hashes(np.concatenate(self._keys))
+        totals = np.zeros_like(self._seen)
+        np.add.at(totals, examples[groups], self._seen)
+        ends = np.cumsum([len(spelt) for spelt in self._spelt])
+        for spelt, seen in zip(self._spelt, np.split(totals, ends[:-1]), strict=True):
+            yield spelt.append_column("seen", pa.array(seen)).filter(seen > 0)
 
 
 def _adjusted_counts(longest: DataFrame, settings: ModelSettings) -> DataFrame:

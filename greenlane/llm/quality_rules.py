@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from greenlane.functions.logic import is_true
 from greenlane.llm.arrays import GOLDEN, covered, group_hashes, struct_array, window_hashes
-from greenlane.llm.kneser_ney import LOOKUP_FIELDS, KneserNeyModel, ModelSettings, train_kneser_ney
+from greenlane.llm.kneser_ney import (
+    LOOKUP_FIELDS,
+    NGRAM_SLICE_BYTES,
+    KneserNeyModel,
+    ModelSettings,
+    train_kneser_ney,
+)
 from greenlane.llm.near_duplicates import mark_near_duplicates
 from greenlane.llm.texts import NOT_WHITE_SPACE, Spans, Texts, byte_class, text_column, whole_text
 from greenlane.operators.joins import spread_join
@@ -75,8 +81,9 @@ def judge_quality(
         return struct_array(**text_counts(strings), **frequent.value.look_up(strings, languages))
 
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "n_letters long", LOOKUP_FIELDS])
-    measures = text_column(measure, fields, "text", _language()).alias("measures")
-    measured = documents.select("doc_id", _language(), _digest().alias("digest"), measures)
+    measures = text_column(measure, fields, "text", _language(), slice_bytes=NGRAM_SLICE_BYTES)
+    digest = _digest().alias("digest")
+    measured = documents.select("doc_id", _language(), digest, measures.alias("measures"))
     scored = model.resolve(measured.select("doc_id", "language", "digest", "measures.*"))
 
     words, repeated = F.col("n_words"), F.col("n_repeat_words")

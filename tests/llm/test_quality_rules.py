@@ -3,13 +3,16 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from greenlane.llm import ngrams
+from greenlane.llm import kneser_ney, ngrams
 from greenlane.llm.kneser_ney import ModelSettings
 from greenlane.llm.ngrams import Unit
 from greenlane.llm.quality_rules import COUNTS, judge_quality, text_counts, train_language_models
@@ -161,6 +164,53 @@ def test_a_text_taken_in_parts_keeps_every_ngram(monkeypatch, unit):
     assert sorted(found.values()) == sorted(expected.values())
 
 
+@pytest.fixture(scope="module")
+def task_functions(spark):
+    """The functions, by name, that tasks run to train a model and to judge by it."""
+    documents = frame(spark, [(n, prose(n, 30), "a") for n in range(5)], DOCUMENTS)
+    with (
+        patch.object(kneser_ney, "map_batches", wraps=kneser_ney.map_batches) as maps,
+        patch.object(F, "arrow_udf", wraps=F.arrow_udf) as columns,
+    ):
+        judge_quality(documents, train_language_models(documents))
+    functions = [maps.call_args.args[1], *(call.args[0] for call in columns.call_args_list)]
+    return {function.__name__: function for function in functions}
+
+
+@pytest.mark.parametrize("name", ["count", "measure"])
+def test_a_task_works_through_a_large_batch_in_little_memory(task_functions, name):
+    texts = pa.array([prose(n, 300) for n in range(50)] * 40)
+    batch = pa.record_batch({"text": texts, "language": pa.repeat("a", len(texts))})
+    assert texts.nbytes > 2 << 20
+    tracemalloc.start()
+    try:
+        given = batch if name == "count" else tuple(batch.columns)
+        assert sum(map(len, task_functions[name](iter([given])))) > 0
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 << 20
+
+
+@pytest.mark.parametrize("held", [300, 100_000])
+def test_counts_stay_exact_when_a_task_forgets_ngrams(task_functions, monkeypatch, held):
+    monkeypatch.setattr(kneser_ney, "_MEMO_BITS", 6)
+    monkeypatch.setattr(kneser_ney, "_COUNTS_PER_TASK", held)
+    monkeypatch.setattr(ngrams, "RUNS_AT_A_TIME", 37)
+    texts = ["", "é🙂 " * 90, "a" * 200, *(prose(n, 60) for n in range(8))] * 3
+    languages = ["ab"[n % 2] for n in range(len(texts))]
+    batch, found = pa.record_batch({"language": languages, "text": texts}), Counter()
+    for language, gram, seen in tuples(pa.Table.from_batches(task_functions["count"]([batch]))):
+        found[language, gram] += seen
+
+    model, marks = TextbookModel([], ModelSettings()), {"<s>": ngrams.START, "</s>": ngrams.END}
+    assert found == Counter(
+        (language, "".join(marks.get(symbol, symbol) for symbol in gram))
+        for language, text in zip(languages, texts, strict=True)
+        for gram in model.grams(text)
+    )
+
+
 def test_no_documents_give_no_verdicts(spark):
     nothing = frame(spark, [], DOCUMENTS)
     assert not bag(judge_quality(nothing, train_language_models(nothing, ModelSettings(order=2))))
