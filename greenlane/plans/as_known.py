@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from greenlane.functions.dates import month_number
 from greenlane.functions.logic import is_true, known, names_where
 from greenlane.operators.copies import repeat_rows, tally
-from greenlane.operators.joins import exclude_keys, spread_join
+from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.operators.ordering import first_per_group
 from greenlane.operators.overlaps import deciding_pieces, overlapped_pieces
+from greenlane.operators.presence import narrow_for_join
 from greenlane.plans import history, rules
 from greenlane.plans.members import blocking_actions, credit
 from greenlane.plans.report import keep_green, report_rows, shortlist_claims
@@ -57,7 +58,8 @@ class PastRuns:
         own_states = self.states.select("leave_id", *LEAVE_STATE, *_VALIDITY)
         subjects = spread_join(self.shortlist, own_states, ["leave_id"], also=_is_current())
         subjects = materialise(self._keep_covered(subjects.drop(*_VALIDITY)))
-        faults = self._faults(history.judged_pieces(subjects, self.policy, "run_date"))
+        pieces = history.judged_pieces(subjects, self.policy, "run_date")
+        faults = _faults(pieces, self._blockers(pieces))
         claims = history.as_claims(exclude_keys(subjects, faults, ["leave_id", "run_date"]))
         claims = spread_join(claims, self._blocks(), ["member_id"], "left_anti", _is_known())
 
@@ -79,14 +81,15 @@ class PastRuns:
 
         leaves = reported.select("leave_id", "reported_on").distinct()
         states = spread_join(self.states, leaves, ["leave_id"])
-        pieces = history.judged_pieces(states, self.policy, "reported_on", *_VALIDITY)
+        pieces = materialise(history.judged_pieces(states, self.policy, "reported_on", *_VALIDITY))
+        blockers = materialise(keep_keys(self._blockers(pieces), pieces, _PLACE))
         # A fault begins at a run that sees a new state, of the leave or of one that blocks it.
-        news = self._blockers().select(*_PLACE, F.col("known_from").alias("run_date")).distinct()
+        news = blockers.select(*_PLACE, F.col("known_from").alias("run_date")).distinct()
         tests = spread_join(pieces, news, _PLACE).unionByName(
             pieces.withColumn("run_date", F.col("known_from"))
         )
         due = tests.where(_is_current() & (F.col("run_date") > F.col("reported_on")))
-        return self._faults(materialise(due.drop(*_VALIDITY))).union(blocked)
+        return _faults(materialise(due.drop(*_VALIDITY)), blockers).union(blocked)
 
     def _known_from(self, moment: Column | str) -> Column:
         return rules.first_run_knowing(moment, self.run_at).alias("known_from")
@@ -104,22 +107,19 @@ class PastRuns:
         states = seen.select("leave_id", *LEAVE_STATE, "known_from", following.alias("known_until"))
         return leaves.drop(*LEAVE_STATE, "remark").join(states, "leave_id")
 
-    def _blockers(self) -> DataFrame:
-        """Return the blocking pieces; of a hot member, only those that can decide some run."""
+    def _blockers(self, judged: DataFrame) -> DataFrame:
+        """Return the pieces that may block the ``judged`` ones, so that few others are sorted.
+
+        Of a hot member, these are only the pieces that can decide some run.
+        """
         pieces = history.blocking_pieces(self.states, self.policy, *_VALIDITY)
+        pieces = narrow_for_join(pieces, judged, _PLACE)
         if not self.salting.salts:
             return pieces
         is_hot = self.salting.is_hot()
         deciding = deciding_pieces(pieces.where(is_hot), history.RULE_PERIODS, *_VALIDITY)
         return pieces.where(~is_hot).union(deciding)
 
-    def _faults(self, pieces: DataFrame) -> DataFrame:
-        """Judge each piece by the states of its ``run_date``, copying only those asked about."""
-        asked = pieces.select(*_PLACE, "run_date").distinct()
-        blockers = spread_join(self._blockers(), asked, _PLACE, also=_is_current())
-        faults = overlapped_pieces(pieces, blockers, _PERIODS_BY_RUN)
-        return faults.select("leave_id", "rule", "run_date")
-
     def _blocks(self) -> DataFrame:
         """Return each blocked member with the first run that knew of it."""
         actions = blocking_actions(self.inputs.actions, self.policy).where(known("recorded_at"))
@@ -202,6 +202,14 @@ def report_retractions(
     return firsts.join(retractions, "leave_id").withColumnRenamed("leave_id", "first_leave_id")
 
 
+def _faults(pieces: DataFrame, blockers: DataFrame) -> DataFrame:
+    """Judge each piece by the blockers of its ``run_date``, copying only those asked about."""
+    asked = pieces.select(*_PLACE, "run_date").distinct()
+    current = spread_join(blockers, asked, _PLACE, also=_is_current())
+    faults = overlapped_pieces(pieces, current, _PERIODS_BY_RUN)
+    return faults.select("leave_id", "rule", "run_date")
+
+
 def _is_known() -> Column:
     return F.col("known_from") <= F.col("run_date")
 

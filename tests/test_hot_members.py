@@ -134,3 +134,22 @@ def test_rule_discovery_deals_a_crowd_out_to_several_tasks(spark, crowded, cover
     # No leave is adverse, so there is no rule to find.
     assert screening_rule_discovery(spark, crowded, RUN_DATE).isEmpty()
     assert 0 < max(cover_loads) < len(CROWD) * 0.7
+
+
+def test_retractions_do_not_sort_the_distant_part_of_a_crowd(spark, crowded, monkeypatch):
+    sizes = []
+
+    def counting(left, right, keys, *args, **kwargs):
+        if "block" in keys:
+            sizes.extend([left.count(), right.count()])
+        return spread_join(left, right, keys, *args, **kwargs)
+
+    number = F.col("leave_id") - CROWD[0]
+    back = F.when(number.between(1, 200), number * 33).otherwise(0).cast("int")
+    moved = {day: F.date_sub(day, back) for day in ("approved_from", "approved_to")}
+    inputs = crowded.replace(leave_changes=crowded.leave_changes.withColumns(moved))
+    monkeypatch.setattr(as_known, "spread_join", counting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        retractions = tuples(as_known.report_retractions(spark, inputs))
+    assert retractions == [(leave_of(1), january(29), january(31), "no_overlap")]
+    assert 0 < max(sizes) < 20
