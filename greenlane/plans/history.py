@@ -19,11 +19,12 @@ from greenlane.operators.overlaps import (
     find_overlapped,
     overlapped_pieces,
 )
-from greenlane.operators.presence import narrow_for_join
+from greenlane.operators.presence import keep_few_keys, narrow_for_join
 from greenlane.operators.skew import Salting
 from greenlane.plans.rules import employer_accepted
 from greenlane.policy import Policy
 from greenlane.sources.inputs import Inputs, Source, load_inputs
+from greenlane.sources.scratch import materialise
 
 HISTORY_RULES = NO_ADVERSE_PREDECESSOR, NO_OVERLAP = "no_adverse_predecessor", "no_overlap"
 
@@ -106,7 +107,9 @@ def as_claims(leaves: DataFrame) -> DataFrame:
     return leaves.withColumnRenamed("member_id", "leave_member_id").withColumnsRenamed(names)
 
 
-def history_around(subjects: DataFrame, leaves: DataFrame) -> DataFrame:
+def history_around(
+    subjects: DataFrame, leaves: DataFrame, salting: Salting | None = None
+) -> DataFrame:
     """Keep the leaves near enough to a stored subject of their member to precede or overlap it.
 
     The reach of all subjects together is fetched first, so that the scan can skip the files beyond.
@@ -123,7 +126,7 @@ def history_around(subjects: DataFrame, leaves: DataFrame) -> DataFrame:
     likely = narrow_for_join(recent, subjects.select("member_id"), ["member_id"])
     reach = subjects.groupBy("member_id").agg(*bounds)
     within_reach = is_near(F.col("since"), F.col("until"))
-    return spread_join(likely, reach, ["member_id"], "left_semi", within_reach)
+    return spread_join(likely, reach, ["member_id"], "left_semi", within_reach, salting)
 
 
 def judged_pieces(subjects: DataFrame, policy: Policy, *keep: str) -> DataFrame:
@@ -144,14 +147,22 @@ def history_faults(subjects: DataFrame, history: DataFrame, policy: Policy) -> D
     return overlapped_pieces(pieces, blockers, RULE_PERIODS).select("leave_id", "rule")
 
 
-def judge_leaves(inputs: Inputs, policy: Policy) -> DataFrame:
-    """Return one narrow row per leave: its ``decision_code`` and its four rules."""
+def judge_leaves(inputs: Inputs, policy: Policy, wanted: DataFrame | None = None) -> DataFrame:
+    """Return one narrow row per leave: its ``decision_code`` and its four rules.
+
+    Given a stored table of the ``leave_id`` values that are ``wanted``, it returns only those. Any
+    leave can still make them fail, but the ones that are too far away are never sorted.
+    """
     leaves, own_columns = inputs.leaves, ("decision_code", "employer_accepted", "contract_in_force")
-    remarked = leaves.withColumn("employer_accepted", employer_accepted(policy))
+    salting, history = member_salting(leaves), leaves
+    subjects = leaves.withColumn("employer_accepted", employer_accepted(policy)).drop("remark")
+    if wanted is not None:
+        subjects = materialise(keep_few_keys(subjects, wanted, ["leave_id"]))
+        history = history_around(subjects, leaves, salting)
     contracts = covering_contracts(inputs.contracts, policy)
-    own = mark_covered(remarked, contracts, "contract_in_force", member_salting(leaves))
+    own = mark_covered(subjects, contracts, "contract_in_force", salting)
     findings = own.select("leave_id", *own_columns).unionByName(
-        history_faults(leaves, leaves, policy), allowMissingColumns=True
+        history_faults(subjects, history, policy), allowMissingColumns=True
     )
     return findings.groupBy("leave_id").agg(
         *(F.max(column).alias(column) for column in own_columns),
