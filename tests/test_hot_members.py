@@ -184,3 +184,8 @@ def test_choosing_claims_first_changes_no_verdict(spark, messy, monkeypatch):
     monkeypatch.setattr(history, "member_salting", lambda leaves: salting)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert salts and expected and bag(judge(among=chosen)) == expected
+
+
+def test_rules_are_sought_without_judging_unclaimed_leaves(spark, crowded, compared_pieces):
+    assert screening_rule_discovery(spark, crowded, RUN_DATE).isEmpty()
+    assert 0 < max(compared_pieces) < 20
