leave_version_history: work from each load's stored news

Symptom: Every merge scanned its load up to four times and each stored table twice, and a replayed load rebuilt all of its leaves' versions to write nothing.
Evidence: On 2.9M changes: 58.4M rows read, 31 scans, 36 exchanges, 789 MB of shuffle, 81 CPU s, at most 130 MB in a task.
Fix: Find the news in one pass over the load, rebuild only their leaves from the stored news, and compare with the stored versions in one join. After a merge that stopped midway, the next one goes over all leaves once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1459 -> 760 s, shuffle 8.09 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 2.90 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 6834 -> 3062 s, shuffle 48.12 -> 23.26 GB, spill 8.28 -> 3.44 GB, read 37.15 -> 17.29 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1174 -> 1208 MB; with hot keys, at 1 GB of input CPU 1476 -> 698 s, shuffle 8.09 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 2.90 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenlane.functions.dates import wall_clock
-from greenlane.functions.logic import known
+from greenlane.functions.logic import all_of, known
+from greenlane.operators.joins import fits_broadcast, keep_keys
 from greenlane.operators.ordering import first_per_group, number_rows, with_previous
 from greenlane.operators.skew import has_hot_key
 from greenlane.sources.inputs import Source, load_inputs
@@ -23,11 +24,18 @@ VERSION_SCHEMA = schema_of(
 )
 
 
+def counted_changes(changes: DataFrame) -> DataFrame:
+    """Keep the highest ``change_id`` of each leave and moment."""
+    return first_per_group(changes, CHANGE_KEY, [F.desc("change_id")])
+
+
 def versions_of(changes: DataFrame) -> DataFrame:
-    """Turn stored changes, one per leave and moment, into numbered runs of an equal state."""
+    """Turn stored changes into numbered runs of an equal state."""
     leave, state = ["leave_id"], F.struct(*LEAVE_STATE)
     split = has_hot_key(leave, changes)
-    compared = with_previous(changes, leave, ["known_at"], {"before": state}, split)
+    # Unless a leave is hot, one shuffle serves all the windows.
+    counted = counted_changes(changes if split else changes.repartition(*leave))
+    compared = with_previous(counted, leave, ["known_at"], {"before": state}, split)
     openings = compared.where(~state.eqNullSafe(F.col("before")))
     numbered = number_rows(openings, leave, ["known_at"], "version_no", split)
     following = {"known_until": F.col("known_at")}
@@ -36,6 +44,16 @@ def versions_of(changes: DataFrame) -> DataFrame:
     return closed.withColumns(columns).select(*VERSION_SCHEMA.names)
 
 
+def corrections(due: DataFrame, present: DataFrame) -> DataFrame:
+    """Return the rows that turn the ``present`` versions into those that are ``due``.
+
+    A row with nothing but its key retires a version that no longer exists.
+    """
+    values = F.struct(*(name for name in VERSION_SCHEMA.names if name not in VERSION_KEY))
+    paired = due.join(present.select(*VERSION_KEY, values.alias("present")), VERSION_KEY, "full")
+    return paired.where(~values.eqNullSafe(F.col("present"))).drop("present")
+
+
 class LeaveVersions:
     """The history of all leaves. The same rows result however the loads are split or ordered.
 
@@ -52,21 +70,33 @@ class LeaveVersions:
         return self.versions.read(matching=leaves).where(known("known_from"))
 
     def merge(self, load: DataFrame) -> None:
-        """Store the load's news, then correct the versions of its leaves. This can be run again."""
-        load = load.where(known(*CHANGE_KEY))
-        stored = self.changes.read(matching=load.select(*CHANGE_KEY))
-        rivals = load.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False))
-        )
-        winners = first_per_group(rivals, CHANGE_KEY, [F.desc("change_id"), "is_new"])
-        self.changes.upsert(winners.where("is_new"))
-
-        leaves = load.select("leave_id")
-        due = materialise(versions_of(materialise(self.changes.read(matching=leaves))))
-        present = self.read(leaves)
-        # A row with nothing but its key retires a version that no longer exists.
-        retired = present.select(*VERSION_KEY).join(due, VERSION_KEY, "left_anti")
-        self.versions.upsert(due.exceptAll(present).unionByName(retired, allowMissingColumns=True))
+        """Store the load's news, then correct the versions of their leaves. This can be run again.
+
+        Both tables take the same load number. If they are out of step, an earlier merge stopped
+        between them, and this one goes over all leaves.
+        """
+        number = self.changes.next_number()
+        since = number if self.versions.next_number() == number else 0
+        self.changes.make_room()
+        self.changes.upsert(self._news(load.where(known(*CHANGE_KEY))), number)
+
+        news = self.changes.written(since)
+        leaves = news.select("leave_id")
+        earlier = materialise(self.changes.read(before=since, matching=leaves))
+        due = versions_of(news.unionByName(earlier))
+        self.versions.upsert(corrections(due, self.read(leaves)), number)
+
+    def _news(self, load: DataFrame) -> DataFrame:
+        """Keep the changes that outrank all others of their leave and moment, stored ones too."""
+        stored, keys = self.changes.written(), load.select(*CHANGE_KEY)
+        if fits_broadcast(keys):
+            # Reading a small load twice is cheaper than shuffling the whole table.
+            stored = keep_keys(stored, keys, CHANGE_KEY)
+        same_moment = all_of(F.col(f"new.{key}") == F.col(f"stored.{key}") for key in CHANGE_KEY)
+        change_id = F.col("new.change_id")
+        no_higher = change_id.isNull() | (change_id <= F.col("stored.change_id"))
+        counted = counted_changes(load).alias("new")
+        return counted.join(stored.alias("stored"), same_moment & no_higher, "left_anti")
 
 
 def leave_version_history(

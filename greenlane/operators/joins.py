@@ -68,3 +68,10 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def exclude_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose key occurs in ``unwanted``. As with ``NOT EXISTS``, null keys stay."""
     return spread_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark expects so few rows that a join with them need not shuffle its other side."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()

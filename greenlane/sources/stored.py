@@ -183,6 +183,16 @@ class KeyedTable(StoredTable):
             return self._latest(versions, self.keys)
         return versions.select(*self.schema.names)
 
+    def written(self, since: int = 0) -> DataFrame:
+        """Scan the loads from number ``since`` on, with the rows that later ones have replaced."""
+        loads = (load for load in self._live_loads() if load.number >= since)
+        return self._scan(load.folder for load in loads).drop(LOAD)
+
+    def make_room(self) -> None:
+        """Compact a full table now, so that its next load can be scanned apart from the others."""
+        if len(self._live_loads()) >= self.max_loads:
+            self.compact()
+
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store ``rows``, which hold each key once at most."""
         self.append(rows, number)
