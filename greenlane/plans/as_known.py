@@ -19,7 +19,7 @@ from greenlane.operators.copies import repeat_rows, tally
 from greenlane.operators.joins import exclude_keys, keep_keys, spread_join
 from greenlane.operators.ordering import first_per_group
 from greenlane.operators.overlaps import deciding_pieces, overlapped_pieces
-from greenlane.operators.presence import narrow_for_join
+from greenlane.operators.presence import keep_few_keys, narrow_for_join
 from greenlane.plans import history, rules
 from greenlane.plans.members import blocking_actions, credit
 from greenlane.plans.report import keep_green, report_rows, shortlist_claims
@@ -36,7 +36,15 @@ _PERIODS_BY_RUN = replace(history.RULE_PERIODS, keys=(*history.RULE_PERIODS.keys
 
 
 class PastRuns:
-    """The runs of all working days, or of one. Creating it computes their shortlist."""
+    """The runs of all working days, or of one.
+
+    Creating it stores what their reports and the follow-up of those both work from.
+
+    Attributes:
+        candidates: The shortlisted claims that were green, covered and not blocked at their run.
+        own_states: Every state of the candidates' leaves.
+        blockers: The pieces of history that lie in a block with one of those states.
+    """
 
     def __init__(
         self, inputs: Inputs, run_at: time, policy: Policy, only_date: date | None = None
@@ -51,49 +59,63 @@ class PastRuns:
             claims = claims.where(recent & (run_date == only_date))
         self.shortlist = shortlist_claims(claims, inputs, policy).drop(*LEAVE_STATE)
         self.salting = history.member_salting(inputs.leaves)
-        self.states = materialise(self._leave_states())
+        self.candidates = materialise(self._candidates())
+        states = materialise(self._leave_states())
+        self.own_states = materialise(keep_few_keys(states, self.candidates, ["leave_id"]))
+        self.blockers = materialise(self._blockers(states))
 
     def eligible(self) -> DataFrame:
         """Return the claims that each ``run_date`` reported, with ``copies``."""
-        own_states = self.states.select("leave_id", *LEAVE_STATE, *_VALIDITY)
-        subjects = spread_join(self.shortlist, own_states, ["leave_id"], also=_is_current())
-        subjects = materialise(self._keep_covered(subjects.drop(*_VALIDITY)))
+        own_states = self.own_states.select("leave_id", *LEAVE_STATE, *_VALIDITY)
+        subjects = spread_join(self.candidates, own_states, ["leave_id"], also=_is_current())
+        subjects = materialise(subjects.drop(*_VALIDITY))
         pieces = history.judged_pieces(subjects, self.policy, "run_date")
-        faults = _faults(pieces, self._blockers(pieces))
+        faults = _faults(pieces, self.blockers)
         claims = history.as_claims(exclude_keys(subjects, faults, ["leave_id", "run_date"]))
-        claims = spread_join(claims, self._blocks(), ["member_id"], "left_anti", _is_known())
 
         months = month_number("run_date") - F.col("origin_month")
         tenured = _is_current() & rules.enough_tenure(months, self.policy)
-        claims = spread_join(claims, self._cover_origins(), ["member_id"], also=tenured)
-        claims = claims.withColumn("copies", F.col("copies") * F.col("combinations"))
-        scored = self._known_from("scored_at")
-        green = keep_green(claims.drop(*_VALIDITY), self.inputs.predictions, self.policy, scored)
-        return green.where(_is_known())
+        origins = self._cover_origins(history.as_claims(subjects).select("member_id"))
+        claims = spread_join(claims, origins, ["member_id"], also=tenured)
+        return claims.withColumn("copies", F.col("copies") * F.col("combinations"))
 
     def later_faults(self, reported: DataFrame) -> DataFrame:
         """Return ``leave_id``, ``rule`` and ``run_date`` for at least the first runs of each fault.
 
-        ``reported`` has each ``leave_id`` with its one ``reported_on`` and its claims' members.
+        ``reported`` has each ``leave_id`` once, with its ``blocked_from`` and its ``reported_on``.
+        The result keeps the latter.
         """
-        blocked = spread_join(reported, self._blocks(), ["member_id"])
-        blocked = blocked.select("leave_id", F.lit("no_blocking_action"), "known_from")
+        blocked = reported.where(known("blocked_from")).select(
+            "leave_id", F.lit("no_blocking_action"), "blocked_from", "reported_on"
+        )
 
-        leaves = reported.select("leave_id", "reported_on").distinct()
-        states = spread_join(self.states, leaves, ["leave_id"])
+        states = spread_join(self.own_states, reported, ["leave_id"])
         pieces = materialise(history.judged_pieces(states, self.policy, "reported_on", *_VALIDITY))
-        blockers = materialise(keep_keys(self._blockers(pieces), pieces, _PLACE))
         # A fault begins at a run that sees a new state, of the leave or of one that blocks it.
-        news = blockers.select(*_PLACE, F.col("known_from").alias("run_date")).distinct()
+        news = self.blockers.select(*_PLACE, F.col("known_from").alias("run_date")).distinct()
         tests = spread_join(pieces, news, _PLACE).unionByName(
             pieces.withColumn("run_date", F.col("known_from"))
         )
         due = tests.where(_is_current() & (F.col("run_date") > F.col("reported_on")))
-        return _faults(materialise(due.drop(*_VALIDITY)), blockers).union(blocked)
+        faults = _faults(materialise(due.drop(*_VALIDITY)), self.blockers, "reported_on")
+        return faults.union(blocked)
 
     def _known_from(self, moment: Column | str) -> Column:
         return rules.first_run_knowing(moment, self.run_at).alias("known_from")
 
+    def _candidates(self) -> DataFrame:
+        """Apply the rules on predictions, actions and cover, so that fewer claims need history.
+
+        A claim whose member is blocked only after its run stays, with that ``blocked_from``.
+        """
+        claims, scored = history.as_claims(self.shortlist), self._known_from("scored_at")
+        green = keep_green(claims, self.inputs.predictions, self.policy, scored)
+        claims = green.where(_is_known()).select(*claims.columns, "scored_member_id")
+        blocks = self._blocks().withColumnRenamed("known_from", "blocked_from")
+        claims = spread_join(claims, blocks, ["member_id"], "left")
+        claims = claims.where(~is_true(F.col("blocked_from") <= F.col("run_date")))
+        return self._keep_covered(history.as_leaves(claims))
+
     def _leave_states(self) -> DataFrame:
         """Return the leaves of the shortlist's members, once for each state that some run saw."""
         members = self.shortlist.select("member_id").distinct()
@@ -107,18 +129,19 @@ class PastRuns:
         states = seen.select("leave_id", *LEAVE_STATE, "known_from", following.alias("known_until"))
         return leaves.drop(*LEAVE_STATE, "remark").join(states, "leave_id")
 
-    def _blockers(self, judged: DataFrame) -> DataFrame:
-        """Return the pieces that may block the ``judged`` ones, so that few others are sorted.
+    def _blockers(self, states: DataFrame) -> DataFrame:
+        """Return the pieces that may block one of ``own_states``, so that few others are sorted.
 
         Of a hot member, these are only the pieces that can decide some run.
         """
-        pieces = history.blocking_pieces(self.states, self.policy, *_VALIDITY)
+        judged = history.judged_pieces(self.own_states, self.policy)
+        pieces = history.blocking_pieces(states, self.policy, *_VALIDITY)
         pieces = narrow_for_join(pieces, judged, _PLACE)
-        if not self.salting.salts:
-            return pieces
-        is_hot = self.salting.is_hot()
-        deciding = deciding_pieces(pieces.where(is_hot), history.RULE_PERIODS, *_VALIDITY)
-        return pieces.where(~is_hot).union(deciding)
+        if self.salting.salts:
+            pieces, is_hot = materialise(pieces), self.salting.is_hot()
+            deciding = deciding_pieces(pieces.where(is_hot), history.RULE_PERIODS, *_VALIDITY)
+            pieces = pieces.where(~is_hot).union(deciding)
+        return keep_keys(pieces, judged, _PLACE)
 
     def _blocks(self) -> DataFrame:
         """Return each blocked member with the first run that knew of it."""
@@ -132,29 +155,35 @@ class PastRuns:
         covers = F.col("issue_date").between(F.col("valid_from"), F.col("valid_to"))
         return spread_join(subjects, arrivals, ["member_id"], "left_semi", covers & _is_known())
 
-    def _cover_origins(self) -> DataFrame:
+    def _cover_origins(self, claimants: DataFrame) -> DataFrame:
         """Count the (beneficiary, contract) pairs by ``origin_month`` and the runs that saw them.
 
-        A contract counts alone until its member's first beneficiary is known.
+        A contract counts alone until its member's first beneficiary is known. Members who are not
+        among the stored ``claimants`` may be left out.
         """
         contracts = self.inputs.contract_arrivals.where(known("valid_from", "known_at"))
         people = self.inputs.beneficiary_arrivals.where(known("known_at"))
+        contracts = narrow_for_join(contracts, claimants, ["member_id"])
+        people = narrow_for_join(people, claimants, ["member_id"])
         arrival, start = self._known_from("known_at"), month_number("valid_from")
         starts = tally(contracts, "member_id", start.alias("origin_month"), arrival, name="n")
-        credits = tally(people, "member_id", credit().alias("credit"), arrival.alias("joined"))
-
-        pairs = spread_join(starts, credits, ["member_id"]).select(
-            "member_id",
-            (F.col("origin_month") - F.col("credit")).alias("origin_month"),
-            F.greatest("known_from", "joined").alias("known_from"),
-            (F.col("n") * F.col("copies")).alias("n"),
+        people = people.select("member_id", credit().alias("credit"), arrival.alias("joined"))
+        # A member's subtotal has no ``joined``, and stands for the time before the first arrival.
+        credits = people.groupingSets([people.columns, ["member_id"]], *people.columns).agg(
+            F.count("*").alias("people"), F.min("joined").alias("first_joined")
         )
-        firsts = credits.groupBy("member_id").agg(F.min("joined").alias("known_until"))
-        alone = starts.join(firsts, "member_id", "left")
+
+        alone = F.isnull("joined")
+        pairs = F.col("n") * F.when(alone, 1).otherwise(F.col("people"))
         return (
-            alone.unionByName(pairs, allowMissingColumns=True)
-            .groupBy("member_id", "origin_month", *_VALIDITY)
-            .agg(F.sum("n").alias("combinations"))
+            spread_join(starts, credits, ["member_id"], "left")
+            .groupBy(
+                "member_id",
+                (F.col("origin_month") - credit("credit")).alias("origin_month"),
+                F.greatest("known_from", "joined").alias("known_from"),
+                F.when(alone, F.col("first_joined")).alias("known_until"),
+            )
+            .agg(F.sum(pairs).alias("combinations"))
         )
 
 
@@ -187,27 +216,28 @@ def report_retractions(
     listed if it passes again afterwards.
     """
     runs = PastRuns(load_inputs(spark, source), run_at, policy)
-    reports = runs.eligible().groupBy(F.col("first_leave_id").alias("leave_id"), "member_id")
-    reports = materialise(reports.agg(F.min("run_date").alias("reported_on")))
-    firsts = reports.groupBy("leave_id").agg(F.min("reported_on").alias("reported_on"))
-    reported = materialise(spread_join(reports, firsts, firsts.columns, "left_semi"))
+    names = {"first_leave_id": "leave_id", "run_date": "reported_on"}
+    reports = runs.eligible().select(*names, "blocked_from").withColumnsRenamed(names)
+    # Of the claims that first put a leave on a report, only the one blocked soonest matters.
+    earliest = ["reported_on", F.asc_nulls_last("blocked_from")]
+    reported = materialise(first_per_group(reports, ["leave_id"], earliest))
 
     def first_run_failing(rule: str) -> Column:
         return F.min(F.when(F.col("rule") == rule, F.col("run_date")))
 
     failing = {rule: first_run_failing(rule) == F.min("run_date") for rule in RETRACTING_RULES}
-    retractions = runs.later_faults(reported).groupBy("leave_id").agg(
+    retractions = runs.later_faults(reported).groupBy("leave_id", "reported_on").agg(
         F.min("run_date").alias("retracted_on"), names_where(failing).alias("failed_rules")
     )
-    return firsts.join(retractions, "leave_id").withColumnRenamed("leave_id", "first_leave_id")
+    return retractions.withColumnRenamed("leave_id", "first_leave_id")
 
 
-def _faults(pieces: DataFrame, blockers: DataFrame) -> DataFrame:
+def _faults(pieces: DataFrame, blockers: DataFrame, *keep: str) -> DataFrame:
     """Judge each piece by the blockers of its ``run_date``, copying only those asked about."""
     asked = pieces.select(*_PLACE, "run_date").distinct()
     current = spread_join(blockers, asked, _PLACE, also=_is_current())
     faults = overlapped_pieces(pieces, current, _PERIODS_BY_RUN)
-    return faults.select("leave_id", "rule", "run_date")
+    return faults.select("leave_id", "rule", "run_date", *keep)
 
 
 def _is_known() -> Column:

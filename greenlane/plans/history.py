@@ -107,6 +107,12 @@ def as_claims(leaves: DataFrame) -> DataFrame:
     return leaves.withColumnRenamed("member_id", "leave_member_id").withColumnsRenamed(names)
 
 
+def as_leaves(claims: DataFrame) -> DataFrame:
+    """Undo ``as_claims``."""
+    names = {"member_id": "claimant_id", "first_leave_id": "leave_id"}
+    return claims.withColumnsRenamed(names).withColumnRenamed("leave_member_id", "member_id")
+
+
 def history_around(
     subjects: DataFrame, leaves: DataFrame, salting: Salting | None = None
 ) -> DataFrame:

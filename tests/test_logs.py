@@ -7,9 +7,21 @@ import pytest
 from greenlane.analytics.backlog import review_backlog
 from greenlane.jobs.leave_versions import LeaveVersions
 from greenlane.plans.as_known import report_as_known_then, report_retractions
+from greenlane.plans.history import blocking_pieces
+from greenlane.sources.inputs import load_inputs
 from greenlane.sources.stored import KeyedTable
 from tests.claims import claim, january, leave_of, member_of, together
-from tests.support import Stopped, bag, inputs_of, records, stop_at_call, tuples, write_tables
+from tests.support import (
+    Stopped,
+    bag,
+    counting_reads,
+    inputs_of,
+    records,
+    session_settings,
+    stop_at_call,
+    tuples,
+    write_tables,
+)
 
 LONG_AGO = datetime(2023, 1, 1)
 MONDAY_RUN = datetime(2024, 1, 29, 7)
@@ -78,6 +90,58 @@ def test_a_leave_is_retracted_at_the_first_run_that_sees_a_fault(spark, historie
     ]
 
 
+def test_the_follow_up_reuses_what_the_reports_worked_out(spark, histories, monkeypatch):
+    inputs, expected, reads, passes = load_inputs(spark, histories), {}, {}, []
+    for name in ("actions", "beneficiary_arrivals"):
+        expected[name] = inputs.table(name).count()
+        counted, reads[name] = counting_reads(inputs.table(name))
+        inputs = inputs.replace(**{name: counted})
+
+    def recording(*args):
+        passes.append(args)
+        return blocking_pieces(*args)
+
+    monkeypatch.setattr("greenlane.plans.history.blocking_pieces", recording)
+    assert len(tuples(report_retractions(spark, inputs))) == 3
+    assert {name: count.value for name, count in reads.items()} == expected
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_retractions_of_shared_repeated_and_incomplete_rows(spark, tmp_path, broadcast_limit):
+    shared = {"first_leave_id": leave_of(1)}
+    tables = together(
+        claim(1, credits=(None,)),
+        claim(2, intake=shared),
+        claim(3, intake=shared | {"received_at": JUST_AFTER}),
+        claim(4),
+        claim(4),
+        claim(5, leave={"member_id": None}),
+        claim(6, intake={"first_leave_id": None}),
+    )
+    changes = [leave | {"known_at": LONG_AGO} for leave in tables["leaves"]]
+    tables["leave_changes"] = [row | {"change_id": n} for n, row in enumerate([*changes, {}])]
+    tables["predictions"] = [row | {"scored_at": LONG_AGO} for row in tables["predictions"]]
+    logs = {"contract_arrivals": "contracts", "beneficiary_arrivals": "beneficiaries"}
+    for log, name in logs.items():
+        tables[log] = [row | {"known_at": LONG_AGO} for row in [*tables[name], {}]]
+    blocks = {None: at(1), member_of(2): at(31)} | {member_of(n): at(30) for n in (3, 4, 5, 6)}
+    actions = records("member_id recorded_at", *blocks.items())
+    tables["actions"] = [row | {"action_code": 27} for row in actions]
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        retractions = tuples(report_retractions(spark, write_tables(tmp_path, **tables)))
+    # The third member is blocked sooner, but was not on the first report of the shared leave.
+    assert sorted(retractions) == [
+        (leave_of(1), january(29), date(2024, 2, 1), "no_blocking_action"),
+        (leave_of(4), january(29), january(31), "no_blocking_action"),
+    ]
+
+
+def test_empty_tables_give_no_retractions(spark, empty):
+    assert tuples(report_retractions(spark, empty)) == []
+
+
 def test_late_changes_split_and_retire_versions_across_a_stop(spark, tmp_path, monkeypatch):
     def merged(*changes):
         history = LeaveVersions(spark, str(tmp_path))
