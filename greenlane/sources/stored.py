stream_overlap_alerts: shuffle earlier history once per batch

Symptom: Each batch scanned and shuffled the growing history of its blocks twice, once for each side of the overlap join, and sent its own rows through both lookups.
Evidence: From 0.2M to 2M leaves, shuffle grew from 44 to 496 MB and CPU from 6 to 33 s. The larger run read 15.3M rows, with at most 84 MB in a task.
Fix: Look the batch's members up only in earlier loads, keep the matches for both sides of the join, and add the batch's stored pieces without a lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 783 -> 614 s, shuffle 5.45 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.53 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 386 -> 302 MB; at 6 GB of input CPU 2950 -> 2200 s, shuffle 32.53 -> 20.47 GB, spill 0.00 -> 0.00 GB, read 11.64 -> 9.19 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 792 -> 658 s, shuffle 5.08 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 411 -> 470 MB.

@@ -249,6 +249,16 @@ class BlockedTable(StoredTable):
         balanced = rows.hint("rebalance", *self.partition_by)
         self._write(balanced, number, whole=False, subfolders=marks)
 
+    def read_back(self, rows: DataFrame, number: int) -> DataFrame:
+        """Return the ``rows`` just added as the load ``number``, without computing them again.
+
+        If that load took over earlier rows, it cannot tell its own apart and they stay as given.
+        """
+        load = self._loads(number + 1)[number]
+        if any(name.startswith(self._MERGED) for name in self._names(load)):
+            return rows
+        return self._scan([load.folder]).drop(LOAD)
+
     def _names(self, load: Load) -> set[str]:
         if load.folder.path not in self._contents:
             self._contents[load.folder.path] = set(load.folder.names())

@@ -51,7 +51,10 @@ class OverlapAlerts(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         touched = BlockedTable.blocks_of(batch)
         self.history.extend(batch, number, touched)
-        nearby = keep_keys(self.history.read(number + 1, touched), batch, ["member_id", "block"])
+        arrived = self.history.read_back(batch, number)
+        # The history grows with every batch, so it is cut down once for both sides of the overlap.
+        earlier = keep_keys(self.history.read(number, touched), arrived, ["member_id", "block"])
+        nearby = arrived.unionByName(checkpoint(earlier))
         overlapped = overlapped_pieces(nearby, nearby.where("is_standing"), MEMBER_PERIODS)
         issued_in = block_of(F.unix_date("issue_date")).alias("block")
         alerts = checkpoint(overlapped.select(*ALERT_SCHEMA.names, issued_in).distinct())

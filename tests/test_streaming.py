@@ -22,7 +22,9 @@ from tests.claims import RUN_DATE, claim, january, leave_of, together
 from tests.support import (
     arrow_table,
     assert_same_table,
+    counting_reads,
     inputs_of,
+    records,
     run_duckdb,
     stop_at_call,
     tuples,
@@ -127,6 +129,43 @@ def test_an_alert_comes_with_the_blocker_and_only_once(spark, tmp_path):
     assert inbox.deliver(leaves=[leave(3, issued=3, decision=1)]) == [(1, 8), (2, 8)]
 
 
+def alerts_after(job, number, *leaves):
+    """Process standing leaves, given as id, member and the days of their period in January."""
+    columns = "leave_id member_id approved_from approved_to"
+    dated = [(*leave[:2], *(day and january(day) for day in leave[2:])) for leave in leaves]
+    standing = {"issue_date": january(1), "decision_code": 1, "status_code": 1}
+    rows = [row | standing for row in records(columns, *dated)]
+    job.process(job.prepare(inputs_of(job.spark, leaves=rows).leaves), number)
+    return sorted(tuples(job.read()))
+
+
+def test_alerts_take_one_pass_over_the_earlier_history(spark, tmp_path, monkeypatch):
+    job, counts = OverlapAlerts(spark, str(tmp_path)), []
+    read = job.history.read
+
+    def counting(*args):
+        rows, reads = counting_reads(read(*args))
+        counts.append(reads)
+        return rows
+
+    assert alerts_after(job, 0, *((n, n, 5, 5) for n in range(6))) == []
+    monkeypatch.setattr(job.history, "read", counting)
+    assert alerts_after(job, 1, (9, 2, 5, 5)) == [(2, 2), (9, 2)]
+    assert sum(reads.value for reads in counts) == 6
+
+
+@pytest.mark.parametrize("max_parts", [1, 8])
+def test_alerts_on_repeated_incomplete_and_missing_leaves(spark, tmp_path, max_parts):
+    job = OverlapAlerts(spark, str(tmp_path))
+    job.history.max_parts = max_parts
+    leaves = [(1, 8, 5, 9), (2, None, 5, 9), (3, 8, None, None), (4, 7, None, 6)]
+    assert alerts_after(job, 0, *leaves, *leaves) == []
+    assert alerts_after(job, 1) == []
+    assert alerts_after(job, 2, *leaves) == []
+    later = [(5, None, 5, 9), (6, 8, 20, 7), (7, 7, 5, 9)]
+    assert alerts_after(job, 3, *later, *later) == [(1, 8), (4, 7), (6, 8), (7, 7)]
+
+
 def test_a_late_row_joins_two_bursts(spark, tmp_path):
     def scorings(*minutes):
         signed = {"doctor_id": 1, "member_id": 2}
